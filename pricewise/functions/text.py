@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.arithmetic import as_col
 
-# A plain decimal number, optionally signed: 12, 12.5, .5, 12.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Characters a plain decimal number is written with: digits, one point, a sign.
+NUMBER_CHARS = "0123456789.+-"
+
+# White space that may surround a value.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Texts a feed uses for "no price".
 MISSING_MARKERS = ("", ".", "NA")
@@ -31,30 +34,42 @@ SECTORS = (
 
 def strip_spaces(c: str | Column) -> Column:
     """Remove surrounding white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def normalized_price_text(c: str | Column) -> Column:
     """Price text without surrounding white space and without thousands commas."""
-    return F.regexp_replace(strip_spaces(c), ",", "")
+    return F.replace(strip_spaces(c), F.lit(","), F.lit(""))
+
+
+def _decimal_value(t: Column) -> Column:
+    """The number written in ``t`` if it is a plain decimal (digits, point, sign only), else NULL.
+
+    Plain string functions instead of a regular expression keep the check
+    cheap, and both tests are evaluated unconditionally so that generated code
+    computes the normalised text once per row.
+    """
+    plain = F.translate(t, NUMBER_CHARS, "") == F.lit("")
+    value = t.try_cast("double")
+    return F.when(plain, value)
 
 
 def price_reason(price_text: str | Column) -> Column:
     """Why a price text is unusable: 'missing', 'not_numeric', 'not_positive', or NULL if valid."""
     t = normalized_price_text(price_text)
-    numeric = t.rlike(DECIMAL_PATTERN)
+    v = _decimal_value(t)
     return (
         F.when(as_col(price_text).isNull() | t.isin(*MISSING_MARKERS), F.lit("missing"))
-        .when(~numeric, F.lit("not_numeric"))
-        .when(t.try_cast("double") <= 0, F.lit("not_positive"))
+        .when(v.isNull(), F.lit("not_numeric"))
+        .when(v <= 0, F.lit("not_positive"))
     )
 
 
 def parsed_price(price_text: str | Column) -> Column:
     """The price as a double when the text is a decimal number above zero, else NULL."""
     t = normalized_price_text(price_text)
-    v = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & (v > 0), v)
+    value = t.try_cast("double")
+    return F.when((F.translate(t, NUMBER_CHARS, "") == F.lit("")) & (value > 0), value)
 
 
 def lenient_double(c: str | Column) -> Column:

@@ -30,10 +30,12 @@ def csv_layout_scan(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or fresh_dir(spark, "csv_layout_scan")
 
-    bars = quote_bars(spark, base_dir).select("symbol", "period", "price")
+    # Bars are one row per symbol and month: small enough to keep for the count check.
+    bars = quote_bars(spark, base_dir).select("symbol", "period", "price").persist()
     csv.write_daily_csv(bars, f"{out_dir}/daily")
     daily = csv.read_daily_csv(spark, f"{out_dir}/daily")
     _check("daily prices", bars.count(), daily.count())
+    bars.unpersist()
 
     monthly = read_monthly_prices(spark, base_dir)
     csv.write_period_csv(monthly, f"{out_dir}/year_month")

@@ -16,7 +16,7 @@ from pricewise.functions.arithmetic import safe_div
 from pricewise.operators import bars as bar_ops
 from pricewise.operators import comparison, momentum, quotes as quote_ops, ranking
 from pricewise.operators.returns import simple_returns
-from pricewise.sources.tables import read_quotes
+from pricewise.sources.tables import read_quotes, read_table, spread_if_narrow
 from pricewise.sources.workspace import fresh_dir, write_table
 
 KEYS = ["symbol"]
@@ -52,7 +52,7 @@ def month_end_bars(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Month-end bars of clean quotes, written partitioned by month and returned from storage."""
     out_dir = out_dir or fresh_dir(spark, "month_end_bars")
     bars = quote_bars(spark, base_dir).select("symbol", "period", "price", "last_obs_ts", "n_obs")
-    return write_table(bars, f"{out_dir}/bars", partition_by=["period"])
+    return write_table(bars, f"{out_dir}/bars", partition_by=["period"], cluster=True)
 
 
 def quote_monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +89,8 @@ def top_momentum_edge(spark: SparkSession, base_dir: str, top: int = 10) -> Data
 
 def hot_index_month_end(spark: SparkSession, base_dir: str, symbol: str = HOT_INDEX) -> DataFrame:
     """Month-end close, high, low and return of one heavily quoted symbol from intraday snapshots."""
-    raw = read_quotes(spark, base_dir).where(F.col("symbol") == F.lit(symbol))
+    only = read_table(spark, base_dir, "quotes").where(F.col("symbol") == F.lit(symbol))
+    raw = spread_if_narrow(only)
     clean = quote_ops.clean_observations(raw)
     monthly = clean.groupBy("symbol", bar_ops.month_start("obs_ts").alias("period")).agg(
         F.max_by("price", "obs_ts").alias("close"),

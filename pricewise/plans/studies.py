@@ -24,25 +24,44 @@ ANNUAL_COLUMNS = ["strategy", "year", "annual_return", "volatility", "sharpe"]
 
 
 def strategy_curves(positions: DataFrame, keys: list[str]) -> DataFrame:
-    """Whole-history equity, peak and drawdown of both strategies in long form."""
-    parts = []
-    for name, column in metrics.STRATEGY_COLUMNS.items():
-        curve = metrics.equity_curve(positions, keys, column)
-        parts.append(curve.select(*keys, F.lit(name).alias("strategy"), "period", "equity", "peak", "drawdown"))
-    return parts[0].unionByName(parts[1])
+    """Whole-history equity, peak and drawdown of both strategies in long form.
+
+    Both curves come from one pass of the same windows; the long form is a
+    projection of that pass, not a second one.
+    """
+    wide = metrics.equity_curve(
+        metrics.equity_curve(positions, keys, "ret", prefix="bh_"), keys, "strategy_ret", prefix="mom_"
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("strategy"),
+                F.col(f"{tag}_equity").alias("equity"),
+                F.col(f"{tag}_peak").alias("peak"),
+                F.col(f"{tag}_drawdown").alias("drawdown"),
+            )
+            for name, tag in (("buy_and_hold", "bh"), ("momentum", "mom"))
+        ]
+    )
+    return wide.select(*keys, "period", F.inline(rows)).select(*keys, "strategy", "period", "equity", "peak", "drawdown")
 
 
 def write_strategy_tables(positions: DataFrame, keys: list[str], out_dir: str) -> dict[str, DataFrame]:
-    """Write curves, maximum drawdowns, rebased comparison, t-test and long equity of a positions table."""
-    out = {
-        "curves": write_table(strategy_curves(positions, keys), f"{out_dir}/curves"),
-        "max_drawdowns": write_table(comparison.max_drawdowns(positions, keys), f"{out_dir}/max_drawdowns"),
-    }
+    """Write curves, maximum drawdowns, rebased comparison, t-test and long equity of a positions table.
+
+    Maximum drawdowns are read off the stored curves and the t-test and long
+    equity off the stored comparison, so only two of the five tables run windows.
+    """
+    curves = write_table(strategy_curves(positions, keys), f"{out_dir}/curves")
+    worst = curves.groupBy(*keys, "strategy").agg(*metrics.max_drawdown_aggregates("drawdown"))
     comp = write_table(comparison.rebased_comparison(positions, keys), f"{out_dir}/comparison")
-    out["comparison"] = comp
-    out["t_test"] = write_table(comparison.paired_t_test(comp, keys, "ret_bh", "ret_mom"), f"{out_dir}/t_test")
-    out["long_equity"] = write_table(comparison.long_equity(comp, keys), f"{out_dir}/long_equity")
-    return out
+    return {
+        "curves": curves,
+        "max_drawdowns": write_table(worst, f"{out_dir}/max_drawdowns"),
+        "comparison": comp,
+        "t_test": write_table(comparison.paired_t_test(comp, keys, "ret_bh", "ret_mom"), f"{out_dir}/t_test"),
+        "long_equity": write_table(comparison.long_equity(comp, keys), f"{out_dir}/long_equity"),
+    }
 
 
 def run_period_price_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +106,7 @@ def run_daily_quote_study(spark: SparkSession, base_dir: str, out_dir: str | Non
     keys = ["symbol"]
     out_dir = out_dir or fresh_dir(spark, "daily_quote_study")
     bars = write_table(
-        bar_ops.month_end_bars(clean_observations(read_quotes(spark, base_dir))), f"{out_dir}/bars", ["period"]
+        bar_ops.month_end_bars(clean_observations(read_quotes(spark, base_dir))), f"{out_dir}/bars", ["period"], cluster=True
     )
     positions = write_table(
         momentum.momentum_positions(simple_returns(bars, keys), keys, basis="return"), f"{out_dir}/positions"

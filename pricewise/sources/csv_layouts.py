@@ -43,7 +43,7 @@ def write_daily_csv(bars: DataFrame, path: str, key: str = "symbol") -> None:
     """One folder per series with ``observation_date,VALUE`` files; NULL prices stay blank."""
     bars.select(
         key, F.date_format("period", "yyyy-MM-dd").alias("observation_date"), F.col("price").cast("string").alias("VALUE")
-    ).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    ).repartition(key).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
 
 
 def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol") -> DataFrame:
@@ -57,9 +57,9 @@ def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol") -> DataF
 
 def write_period_csv(prices: DataFrame, path: str, key: str = "series_code") -> None:
     """One folder per series with ``Date,Price`` files and ``yyyy-MM`` dates."""
-    prices.select(key, F.col("period_label").alias("Date"), F.col("price").cast("string").alias("Price")).write.mode(
-        "overwrite"
-    ).partitionBy(key).option("header", True).csv(path)
+    prices.select(key, F.col("period_label").alias("Date"), F.col("price").cast("string").alias("Price")).repartition(
+        key
+    ).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
 
 
 def read_period_csv(spark: SparkSession, path: str, key: str = "series_code") -> DataFrame:
@@ -73,7 +73,7 @@ def write_constituents_csv(tidy: DataFrame, path: str) -> None:
     """``;``-separated list per panel; the ordinal column has an empty header cell."""
     tidy.select(
         "panel_code", F.col("ordinal").cast("string").alias(""), "name", "ticker", "sector"
-    ).write.mode("overwrite").partitionBy("panel_code").option("header", True).option("sep", ";").csv(path)
+    ).repartition("panel_code").write.mode("overwrite").partitionBy("panel_code").option("header", True).option("sep", ";").csv(path)
 
 
 def read_constituents_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUOTES_SCHEMA = T.StructType(
@@ -69,8 +70,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan yields fewer splits than that.
+
+    A feed delivered as one file with one row group is read by a single task;
+    everything before the first shuffle would then run on one core.  A large
+    input already has many splits and is returned unchanged, so this adds no
+    shuffle at scale.  Rows are spread by a per-row id rather than by a column,
+    so a large group of identical re-deliveries is split across tasks too, and
+    the id is the same when a task is retried.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.monotonically_increasing_id())
+
+
 def read_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "quotes")
+    """The raw quote feed, spread over the cluster when it arrives in too few splits."""
+    return spread_if_narrow(read_table(spark, base_dir, "quotes"))
 
 
 def read_monthly_prices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,13 +34,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(checkpoint_root(spark), "pricewise-runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False
+) -> DataFrame:
     """Write ``df`` as Parquet, replacing what was there, and return the stored table.
 
     Reading the written table back cuts the lineage: later steps start from
     durable files, so a lost executor never recomputes the upstream work.
+    ``cluster`` first gathers each partition value into one task, giving one
+    file per partition instead of one per task and value; use it only for
+    tables whose partitions are small, such as bars.
     """
-    writer = df.write.mode("overwrite")
+    source = df
+    if partition_by and cluster:
+        # An explicit count keeps adaptive execution from folding the small
+        # partitions into one task that would write every folder alone.
+        source = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    writer = source.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
