@@ -65,11 +65,11 @@ def replace_partitions(
     """Overwrite the partitions present in ``build()`` with its rows, safely repeatable per batch id."""
     stage = posixpath.join(table, "_staging", f"batch={batch_id}")
     made_here = False
+    content = build()
     if not path_exists(spark, posixpath.join(stage, "_SUCCESS")):
-        content = build()
         content.write.mode("overwrite").partitionBy(column).parquet(stage)
         made_here = True
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(content.schema).parquet(stage).select(*content.columns)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

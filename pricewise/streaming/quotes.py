@@ -170,12 +170,20 @@ class QuoteTables:
 
     # -- read the maintained tables --------------------------------------
 
+    def schema(self, name: str) -> T.StructType:
+        """The stored schema of one maintained table, partition column included."""
+        stored = {"quarantine": QUARANTINE_SCHEMA, "observations": OBSERVATION_SCHEMA, "bars": BAR_SCHEMA}
+        if name in stored:
+            return stored[name]
+        empty_bars = self.spark.createDataFrame([], BAR_SCHEMA)
+        return derive(name, empty_bars).withColumn("bucket", symbol_bucket(buckets=self.buckets)).schema
+
     def read(self, name: str) -> DataFrame:
         """The current content of one maintained table, without its partition helper column."""
         columns = OUTPUT_COLUMNS[name]
         if not table_exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"table {name} has not been written yet")
-        return self.spark.read.parquet(self.path(name)).select(*columns)
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name)).select(*columns)
 
 
 OUTPUT_COLUMNS = {
