@@ -29,10 +29,8 @@ def with_price(quotes: DataFrame) -> DataFrame:
 
 def valid_quotes(quotes: DataFrame) -> DataFrame:
     """Rows whose price text is a decimal number above zero, with the parsed ``price``."""
-    return (
-        quotes.select("quote_id", "symbol", "obs_ts", "received_at", "source", parsed_price("price_text").alias("price"))
-        .where(F.col("price").isNotNull())
-    )
+    carried = [c for c in ("quote_id", "symbol", "obs_ts", "received_at", "source") if c in quotes.columns]
+    return quotes.select(*carried, parsed_price("price_text").alias("price")).where(F.col("price").isNotNull())
 
 
 def latest_version(valid: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,7 +42,8 @@ def latest_version(valid: DataFrame, keys: list[str]) -> DataFrame:
 
 def clean_observations(quotes: DataFrame) -> DataFrame:
     """One row per ``(symbol, obs_ts)`` with at least one valid price: the latest valid version."""
-    return latest_version(valid_quotes(quotes), ["symbol", "obs_ts"]).select(*CLEAN_COLUMNS)
+    clean = latest_version(valid_quotes(quotes), ["symbol", "obs_ts"])
+    return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
 
 def quarantine(quotes: DataFrame) -> DataFrame:

@@ -89,7 +89,11 @@ def top_momentum_edge(spark: SparkSession, base_dir: str, top: int = 10) -> Data
 
 def hot_index_month_end(spark: SparkSession, base_dir: str, symbol: str = HOT_INDEX) -> DataFrame:
     """Month-end close, high, low and return of one heavily quoted symbol from intraday snapshots."""
-    only = read_table(spark, base_dir, "quotes").where(F.col("symbol") == F.lit(symbol))
+    only = (
+        read_table(spark, base_dir, "quotes")
+        .where(F.col("symbol") == F.lit(symbol))
+        .select("quote_id", "symbol", "obs_ts", "price_text", "received_at")
+    )
     raw = spread_if_narrow(only)
     clean = quote_ops.clean_observations(raw)
     monthly = clean.groupBy("symbol", bar_ops.month_start("obs_ts").alias("period")).agg(
