@@ -117,6 +117,31 @@ def equity_curve(
     )
 
 
+def rolling_metrics(
+    returns: DataFrame,
+    keys: list[str],
+    window: int = PERIODS_PER_YEAR,
+    ret: str = "ret",
+    periods_per_year: int = PERIODS_PER_YEAR,
+) -> DataFrame:
+    """Trailing ``window``-row compounded return and annualised volatility at every row.
+
+    Both are NULL until the window is full or while it holds a missing return,
+    so every figure covers exactly ``window`` periods.
+    """
+    trailing = Window.partitionBy(*keys).orderBy("period").rowsBetween(-(window - 1), Window.currentRow)
+    r = F.col(ret)
+    full = (F.count(r).over(trailing) == window) & (F.count(F.lit(1)).over(trailing) == window)
+    return returns.select(
+        *keys,
+        "period",
+        F.when(full, F.product(F.lit(1.0) + r).over(trailing) - F.lit(1.0)).alias("rolling_return"),
+        F.when(full, F.stddev_samp(r).over(trailing) * F.sqrt(F.lit(float(periods_per_year)))).alias(
+            "rolling_volatility"
+        ),
+    )
+
+
 def max_drawdown_aggregates(drawdown: str, period: str = "period", prefix: str = "") -> list[Column]:
     """Minimum drawdown and the earliest period where it is reached."""
     dd = F.col(drawdown)

@@ -65,14 +65,25 @@ def panel_momentum_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel_positions(spark, base_dir).select(*KEYS, "period", "ret", "signal", "weight", "strategy_ret")
 
 
-def panel_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebased equity and drawdown of the index and of its momentum strategy after the warm-up."""
+def panel_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebased equity and drawdown of the index and of its momentum strategy after the warm-up.
+
+    Writes the comparison and, derived from the stored comparison, the paired
+    t-test per panel; returns the comparison.
+    """
+    out_dir = out_dir or fresh_dir(spark, "panel_comparison")
+    comp = write_table(comparison.rebased_comparison(panel_positions(spark, base_dir), KEYS), f"{out_dir}/comparison")
+    write_table(comparison.paired_t_test(comp, KEYS, "ret_bh", "ret_mom"), f"{out_dir}/t_test")
+    return comp
+
+
+def panel_comparison_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return comparison.rebased_comparison(panel_positions(spark, base_dir), KEYS)
 
 
 def panel_paired_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paired t-test per panel of index minus momentum returns after the warm-up."""
-    return comparison.paired_t_test(panel_comparison(spark, base_dir), KEYS, "ret_bh", "ret_mom")
+    return comparison.paired_t_test(panel_comparison_rows(spark, base_dir), KEYS, "ret_bh", "ret_mom")
 
 
 def tidy_constituents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,6 +128,13 @@ def sector_momentum_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.annual_metrics_by_strategy(positions, SECTOR_KEYS)
 
 
+def sector_paired_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paired t-test per panel-sector index of buy-and-hold minus return-ratio momentum after the warm-up."""
+    index = sector_equal_weight_index(spark, base_dir)
+    positions = momentum.momentum_positions(index, SECTOR_KEYS, basis="return")
+    return comparison.paired_t_test(comparison.rebased_comparison(positions, SECTOR_KEYS), SECTOR_KEYS, "ret_bh", "ret_mom")
+
+
 def member_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every member's usable returns as a series of its own; missing months are skipped."""
     return usable_returns(spark, base_dir).where(F.col("ret").isNotNull())
@@ -128,6 +146,13 @@ def member_momentum_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.annual_metrics_by_strategy(positions, MEMBER_KEYS)
 
 
+def member_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-history summary per panel member: growth and maximum drawdown of both strategies,
+    time invested, and the paired t-test after the warm-up (return-ratio momentum)."""
+    positions = momentum.momentum_positions(member_series(spark, base_dir), MEMBER_KEYS, basis="return")
+    return comparison.strategy_scorecard(positions, MEMBER_KEYS)
+
+
 def member_max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-history maximum drawdown of holding each member."""
     curve = metrics.equity_curve(member_series(spark, base_dir), MEMBER_KEYS, "ret")

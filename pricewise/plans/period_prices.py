@@ -17,6 +17,7 @@ from pricewise.operators import bars as bar_ops
 from pricewise.operators import comparison, metrics, momentum, ranking, resampling
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import read_annual_prices, read_monthly_prices
+from pricewise.sources.workspace import fresh_dir, write_table
 
 KEYS = ["series_code"]
 
@@ -25,9 +26,14 @@ def monthly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return bar_ops.labelled_bars(read_monthly_prices(spark, base_dir), KEYS)
 
 
-def period_price_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean monthly bar table: ``series_code, period, price`` with a real date per month."""
-    return monthly_bars(spark, base_dir)
+def period_price_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the clean monthly bar table: ``series_code, period, price``, a real date per month.
+
+    Labels are read as text with an explicit schema and parsed strictly; rows
+    with a missing price or an invalid label are dropped, repeats count once.
+    """
+    out_dir = out_dir or fresh_dir(spark, "period_price_ingest")
+    return write_table(monthly_bars(spark, base_dir), f"{out_dir}/monthly_bars")
 
 
 def annual_price_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,6 +140,11 @@ def lag_grid_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return comparison.lag_grid_t_tests(simple_returns(monthly_bars(spark, base_dir), KEYS), KEYS)
 
 
+def rolling_volatility(spark: SparkSession, base_dir: str, window: int = 12) -> DataFrame:
+    """Trailing 12-month compounded return and annualised volatility per series and month."""
+    return metrics.rolling_metrics(monthly_returns(spark, base_dir), KEYS, window)
+
+
 def bar_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of calendar months missing inside each series."""
     return bar_ops.bar_gaps(monthly_bars(spark, base_dir), KEYS)

@@ -204,7 +204,17 @@ FROM agg a JOIN tr t ON a.series_code = t.series_code AND a.run = t.run
 JOIN lab l ON l.series_code = a.series_code AND l.period = a.last_period
 """
 
+TRAILING = "(PARTITION BY series_code ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"
+
+ROLLING_VOLATILITY = "WITH " + RETS + f"""
+SELECT series_code, period,
+       CASE WHEN count(ret) OVER {TRAILING} = 12 THEN product(1 + ret) OVER {TRAILING} - 1 END AS rolling_return,
+       CASE WHEN count(ret) OVER {TRAILING} = 12 THEN stddev_samp(ret) OVER {TRAILING} * sqrt(12) END AS rolling_volatility
+FROM rets
+"""
+
 REFERENCE_SQL = {
+    "rolling_volatility": ROLLING_VOLATILITY,
     "monthly_returns": MONTHLY_RETURNS,
     "period_price_ingest": PERIOD_PRICE_INGEST,
     "annual_price_ingest": ANNUAL_PRICE_INGEST,

@@ -238,3 +238,54 @@ def test_duplicate_member_keys_fail_ingest(spark, tmp_path):
     df.write.parquet(str(tmp_path / "member_returns.parquet"))
     with pytest.raises(panels.DuplicateKeyError):
         panels.panel_returns_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def _t_stat(d):
+    d = d.dropna()
+    if len(d) < 2 or d.std(ddof=1) == 0:
+        return None
+    return d.mean() / (d.std(ddof=1) / math.sqrt(len(d)))
+
+
+def test_sector_paired_t_test_brute_force(spark, sf):
+    index = panels.sector_equal_weight_index(spark, sf).toPandas()
+    got = panels.sector_paired_t_test(spark, sf).toPandas()
+    got["sector"] = got.sector.fillna("<none>")
+    got = got.set_index(["panel_code", "sector"])
+    index["sector"] = index.sector.fillna("<none>")
+    for (code, sector), g in index.groupby(["panel_code", "sector"]):
+        g = g.sort_values("period").reset_index(drop=True)
+        r1, r13 = g.ret.shift(1), g.ret.shift(13)
+        sig = np.where(r13 != 0, r1 / r13 - 1, np.where(r1 > 0, np.inf, np.where(r1 < 0, -np.inf, np.nan)))
+        w = np.where(sig > 0, 1.0, 0.0)
+        mom = np.where(g.ret.isna(), np.nan, w * g.ret)
+        d = (g.ret - mom)[13:]
+        if d.notna().sum() == 0:
+            assert (code, sector) not in got.index
+            continue
+        row = got.loc[(code, sector)]
+        assert row.n == d.notna().sum()
+        want = _t_stat(d)
+        assert (row.t_stat is None or math.isnan(row.t_stat)) if want is None else math.isclose(row.t_stat, want, rel_tol=1e-7)
+
+
+def test_member_scorecard_brute_force(spark, sf):
+    series = panels.member_series(spark, sf).toPandas()
+    got = panels.member_scorecard(spark, sf).toPandas().set_index(["panel_code", "member"])
+    assert len(got) == series.groupby(["panel_code", "member"]).ngroups
+    for (code, member), g in series.groupby(["panel_code", "member"]):
+        g = g.sort_values("period").reset_index(drop=True)
+        r1, r13 = g.ret.shift(1), g.ret.shift(13)
+        sig = np.where(r13 != 0, r1 / r13 - 1, np.where(r1 > 0, np.inf, np.where(r1 < 0, -np.inf, np.nan)))
+        w = np.where(sig > 0, 1.0, 0.0)
+        row = got.loc[(code, member)]
+        assert row.n_months == len(g)
+        assert math.isclose(row.total_bh, np.prod(1 + g.ret) - 1, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.total_mom, np.prod(1 + w * g.ret) - 1, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.invested_share, w.mean(), rel_tol=1e-12)
+        equity = np.cumprod(1 + g.ret.to_numpy())
+        peak = np.maximum.accumulate(equity)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            dd = np.where(peak != 0, (equity - peak) / peak, np.nan)
+        want = np.nanmin(dd) if not np.all(np.isnan(dd)) else None
+        assert (row.mdd_bh is None or math.isnan(row.mdd_bh)) if want is None else math.isclose(row.mdd_bh, want, rel_tol=1e-9, abs_tol=1e-12)
