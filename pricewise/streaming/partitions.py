@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,27 +39,34 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def read_partitions(spark: SparkSession, path: str, schema, column: str, values: list) -> DataFrame:
-    """Rows of the given partitions of a table (empty if the table does not exist yet).
+def read_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, columns: list[str], touched: list[tuple]
+) -> DataFrame:
+    """Rows of the touched partitions of a table (empty if the table does not exist yet).
 
-    The partition values are literals, so the scan prunes to those folders.
+    ``touched`` holds one tuple of partition values per partition.  Literal
+    ``IN`` lists on each partition column prune the scan to those folders; a
+    semi-join with the (small) list of touched tuples then keeps exactly them.
     """
-    empty = spark.createDataFrame([], schema)
-    if not values or not table_exists(spark, path):
-        return empty
+    if not touched or not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     table = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return table.where(F.col(column).isin(values))
+    for i, column in enumerate(columns):
+        table = table.where(F.col(column).isin(sorted({t[i] for t in touched})))
+    key_schema = T.StructType([schema[c] for c in columns])
+    keys = spark.createDataFrame(touched, key_schema)
+    return table.join(F.broadcast(keys), columns, "left_semi")
 
 
-def touched_values(df: DataFrame, column: str) -> list:
+def touched_values(df: DataFrame, columns: list[str]) -> list[tuple]:
     """Distinct partition values of a batch: bounded by the partition count, not the rows."""
-    return [r[0] for r in df.select(column).distinct().collect()]
+    return [tuple(r) for r in df.select(*columns).distinct().collect()]
 
 
 def replace_partitions(
     spark: SparkSession,
     table: str,
-    column: str,
+    columns: list[str],
     batch_id: int,
     build: Callable[[], DataFrame],
 ) -> None:
@@ -67,13 +75,13 @@ def replace_partitions(
     made_here = False
     content = build()
     if not path_exists(spark, posixpath.join(stage, "_SUCCESS")):
-        content.write.mode("overwrite").partitionBy(column).parquet(stage)
+        content.write.mode("overwrite").partitionBy(*columns).parquet(stage)
         made_here = True
     staged = spark.read.schema(content.schema).parquet(stage).select(*content.columns)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(table)
     )
     if made_here:

@@ -6,15 +6,16 @@ partitioned tables under ``out_dir``:
 ========== ======================= ===========================================
 table      partitioned by          content of a touched partition
 ========== ======================= ===========================================
-quarantine month of ``obs_ts``     rejected rows, one per ``quote_id``
-observations month of ``obs_ts``   latest valid version per ``(symbol, obs_ts)``
-bars       month (``period``)      month-end bars recomputed from observations
+quarantine month, symbol bucket    rejected rows, one per ``quote_id``
+observations month, symbol bucket  latest valid version per ``(symbol, obs_ts)``
+bars       month, symbol bucket    month-end bars recomputed from observations
 latest     symbol bucket           latest clean price per symbol
 returns    symbol bucket           monthly returns of the bucket's symbols
 alerts     symbol bucket           momentum entries and exits of those symbols
 ========== ======================= ===========================================
 
-There is no lateness cut-off: a row months late reopens its month.  The
+There is no lateness cut-off: a row months late reopens its month, but only the
+``(month, bucket)`` partitions of the symbols it belongs to are rewritten.  The
 observation merge is a ``max_by`` reduction, so arrival order, batch sizes and
 replays do not change the result; every other table is recomputed for the
 touched partitions from the one above it.  After the whole feed has been read,
@@ -37,7 +38,13 @@ from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import QUOTES_SCHEMA
 from pricewise.streaming.partitions import read_partitions, replace_partitions, table_exists, touched_values
 
-SYMBOL_BUCKETS = 64
+# Symbol hash buckets of the per-symbol tables (latest, returns, alerts): the unit
+# they are recomputed in.
+SYMBOL_BUCKETS = 16
+# Symbol hash buckets within each month of the observation, quarantine and bar
+# tables: the unit a late row rewrites.  One keeps a folder per month; feeds with
+# many symbols raise it so that a late row rewrites only a slice of its month.
+MONTH_BUCKETS = 1
 ALL_TABLES = ("quarantine", "observations", "bars", "latest", "returns", "alerts")
 
 OBSERVATION_SCHEMA = T.StructType(
@@ -49,6 +56,7 @@ OBSERVATION_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("source", T.StringType()),
         T.StructField("month", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 QUARANTINE_SCHEMA = T.StructType(
@@ -61,6 +69,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("month", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 BAR_SCHEMA = T.StructType(
@@ -70,8 +79,11 @@ BAR_SCHEMA = T.StructType(
         T.StructField("last_obs_ts", T.TimestampNTZType()),
         T.StructField("n_obs", T.LongType()),
         T.StructField("period", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
+MONTH_PARTS = ["month", "bucket"]
+BAR_PARTS = ["period", "bucket"]
 
 
 def symbol_bucket(symbol: str = "symbol", buckets: int = SYMBOL_BUCKETS) -> F.Column:
@@ -89,10 +101,18 @@ def quote_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | N
 class QuoteTables:
     """The tables a quote stream maintains under one folder, and how a batch is merged into them."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, tables=ALL_TABLES, buckets: int = SYMBOL_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        tables=ALL_TABLES,
+        buckets: int = SYMBOL_BUCKETS,
+        month_buckets: int = MONTH_BUCKETS,
+    ):
         self.spark = spark
         self.out_dir = out_dir
         self.buckets = buckets
+        self.month_buckets = month_buckets
         wanted = set(tables)
         if wanted & {"latest", "returns", "alerts"}:
             wanted.add("bars")
@@ -107,55 +127,62 @@ class QuoteTables:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw quotes into every maintained table; repeatable per ``batch_id``."""
-        spark = self.spark
-        raw = batch.select(*QUOTES_SCHEMA.fieldNames()).withColumn("month", bar_ops.month_start("obs_ts"))
+        raw = batch.select(*QUOTES_SCHEMA.fieldNames()).withColumns(
+            {"month": bar_ops.month_start("obs_ts"), "bucket": symbol_bucket(buckets=self.month_buckets)}
+        )
         raw = raw.persist()
         try:
-            months = touched_values(raw, "month")
-            if not months:
+            touched = touched_values(raw, MONTH_PARTS)
+            if not touched:
                 return
             if "quarantine" in self.tables:
-                self._merge_quarantine(raw, months, batch_id)
+                self._merge_quarantine(raw, touched, batch_id)
             if "observations" in self.tables:
-                self._merge_observations(raw, months, batch_id)
+                self._merge_observations(raw, touched, batch_id)
             if "bars" in self.tables:
-                self._rebuild_bars(months, batch_id)
-            derived = [t for t in ("latest", "returns", "alerts") if t in self.tables]
+                self._rebuild_bars(touched, batch_id)
+            derived = [name for name in ("latest", "returns", "alerts") if name in self.tables]
             if derived:
-                buckets = touched_values(raw.select(symbol_bucket(buckets=self.buckets).alias("bucket")), "bucket")
+                symbols = raw.select(symbol_bucket(buckets=self.buckets).alias("b"))
+                buckets = sorted(t[0] for t in touched_values(symbols, ["b"]))
                 for name in derived:
                     self._rebuild_bucketed(name, buckets, batch_id)
         finally:
             raw.unpersist()
 
-    def _merge_quarantine(self, raw: DataFrame, months: list, batch_id: int) -> None:
+    def _merge_quarantine(self, raw: DataFrame, touched: list, batch_id: int) -> None:
         def build() -> DataFrame:
             rejected = raw.withColumn("reason", price_reason("price_text")).where(F.col("reason").isNotNull())
-            existing = read_partitions(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA, "month", months)
+            existing = read_partitions(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA, MONTH_PARTS, touched)
             both = existing.unionByName(rejected.select(*QUARANTINE_SCHEMA.fieldNames()))
             rest = [c for c in QUARANTINE_SCHEMA.fieldNames() if c != "quote_id"]
             return both.groupBy("quote_id").agg(F.max_by(F.struct(*rest), F.col("quote_id")).alias("_r")).select(
                 "quote_id", *[F.col(f"_r.{c}").alias(c) for c in rest]
             )
 
-        replace_partitions(self.spark, self.path("quarantine"), "month", batch_id, build)
+        replace_partitions(self.spark, self.path("quarantine"), MONTH_PARTS, batch_id, build)
 
-    def _merge_observations(self, raw: DataFrame, months: list, batch_id: int) -> None:
+    def _merge_observations(self, raw: DataFrame, touched: list, batch_id: int) -> None:
         def build() -> DataFrame:
-            fresh = quote_ops.valid_quotes(raw).withColumn("month", bar_ops.month_start("obs_ts"))
-            existing = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, "month", months)
+            fresh = quote_ops.valid_quotes(raw).withColumns(
+                {"month": bar_ops.month_start("obs_ts"), "bucket": symbol_bucket(buckets=self.month_buckets)}
+            )
+            existing = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, MONTH_PARTS, touched)
             both = existing.unionByName(fresh.select(*OBSERVATION_SCHEMA.fieldNames()))
             merged = quote_ops.latest_version(both, ["symbol", "obs_ts"])
-            return merged.withColumn("month", bar_ops.month_start("obs_ts")).select(*OBSERVATION_SCHEMA.fieldNames())
+            return merged.withColumns(
+                {"month": bar_ops.month_start("obs_ts"), "bucket": symbol_bucket(buckets=self.month_buckets)}
+            ).select(*OBSERVATION_SCHEMA.fieldNames())
 
-        replace_partitions(self.spark, self.path("observations"), "month", batch_id, build)
+        replace_partitions(self.spark, self.path("observations"), MONTH_PARTS, batch_id, build)
 
-    def _rebuild_bars(self, months: list, batch_id: int) -> None:
+    def _rebuild_bars(self, touched: list, batch_id: int) -> None:
         def build() -> DataFrame:
-            obs = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, "month", months)
-            return bar_ops.month_end_bars(obs).select(*BAR_SCHEMA.fieldNames())
+            obs = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, MONTH_PARTS, touched)
+            bars = bar_ops.month_end_bars(obs).withColumn("bucket", symbol_bucket(buckets=self.month_buckets))
+            return bars.select(*BAR_SCHEMA.fieldNames())
 
-        replace_partitions(self.spark, self.path("bars"), "period", batch_id, build)
+        replace_partitions(self.spark, self.path("bars"), BAR_PARTS, batch_id, build)
 
     def _bars_of_buckets(self, buckets: list) -> DataFrame:
         bars = self.spark.read.schema(BAR_SCHEMA).parquet(self.path("bars"))
@@ -166,7 +193,7 @@ class QuoteTables:
             bars = self._bars_of_buckets(buckets)
             return derive(name, bars).withColumn("bucket", symbol_bucket(buckets=self.buckets))
 
-        replace_partitions(self.spark, self.path(name), "bucket", batch_id, build)
+        replace_partitions(self.spark, self.path(name), ["bucket"], batch_id, build)
 
     # -- read the maintained tables --------------------------------------
 

@@ -89,3 +89,12 @@ def test_stream_stopped_and_restarted_loses_and_repeats_nothing(spark, tmp_path)
     tables = QuoteTables(spark, out)
     for name in ("observations", "bars", "returns", "quarantine"):
         assert mismatches(tables.read(name).toPandas(), want[name]) == [], name
+
+
+def test_finer_month_buckets_give_the_same_tables(spark, tmp_path):
+    want = batch_answer(spark, ROWS)
+    tables = QuoteTables(spark, str(tmp_path / "tables"), month_buckets=4, buckets=3)
+    for batch_id, rows in enumerate([ROWS[4:], ROWS[:4]]):
+        tables.apply_batch(frame(spark, rows), batch_id)
+    for name in ("observations", "quarantine", "bars", "returns", "alerts"):
+        assert mismatches(tables.read(name).toPandas(), want[name]) == [], name
