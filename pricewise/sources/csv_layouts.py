@@ -114,13 +114,9 @@ def _wide(long_returns: DataFrame, panel: str, members: list[str]) -> DataFrame:
 
 
 def _unpivot_wide(wide: DataFrame, panel: str, members: list[str], date_col: str) -> DataFrame:
-    return wide.select(
-        F.lit(panel).alias("panel_code"),
-        F.col(date_col).alias("period"),
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("member"), F.col(_quoted(m)).alias("ret")) for m in members])
-        ).alias("_cell"),
-    ).select("panel_code", "period", "_cell.member", "_cell.ret")
+    """One row per date and member column, with the member's name as data."""
+    long = wide.unpivot([date_col], [F.col(_quoted(m)) for m in members], "member", "ret")
+    return long.select(F.lit(panel).alias("panel_code"), F.col(date_col).alias("period"), "member", "ret")
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -162,7 +158,11 @@ def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
 
 
 def read_wide_csv(spark: SparkSession, path: str, layout: dict[str, list[str]]) -> DataFrame:
-    """Read the wide CSV panels back and unpivot them to ``panel_code, period, member, ret``."""
+    """Read the wide CSV panels back and unpivot them to ``panel_code, period, member, ret``.
+
+    Cells are unpivoted as text and parsed once in the long form, so the plan
+    stays one expression wide however many members a panel has.
+    """
     frames = []
     for panel, members in layout.items():
         raw = (
@@ -171,9 +171,13 @@ def read_wide_csv(spark: SparkSession, path: str, layout: dict[str, list[str]])
             .option("nullValue", "NA")
             .csv(_panel_folder(path, panel))
         )
-        parsed = raw.select(
-            F.to_date(strip_spaces("Date"), "yyyy-MM-dd").alias("Date"),
-            *[lenient_double(F.col(_quoted(m))).alias(m) for m in members],
+        cells = _unpivot_wide(raw, panel, members, "Date")
+        frames.append(
+            cells.select(
+                "panel_code",
+                F.to_date(strip_spaces("period"), "yyyy-MM-dd").alias("period"),
+                "member",
+                lenient_double("ret").alias("ret"),
+            )
         )
-        frames.append(_unpivot_wide(parsed, panel, members, "Date"))
     return _union_all(frames)
