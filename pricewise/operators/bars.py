@@ -26,14 +26,17 @@ def last_price_bars(
     bucket_name: str = "period",
     ts: str = "obs_ts",
     price: str = "price",
+    tiebreak: str | None = None,
 ) -> DataFrame:
     """Per key and bucket, the price at the latest observation time, plus that time and the count.
 
-    ``clean`` holds one row per ``(keys, ts)``; rows with a NULL price must be
-    filtered first (a NULL price would otherwise be taken as the close).
+    Rows with a NULL price must be filtered first (a NULL price would otherwise
+    be taken as the close).  When several rows share the latest time,
+    ``tiebreak`` decides (largest wins); without it ``(keys, ts)`` must be unique.
     """
+    order = F.struct(F.col(ts), F.col(tiebreak)) if tiebreak else F.col(ts)
     return clean.groupBy(*keys, bucket.alias(bucket_name)).agg(
-        F.max_by(F.col(price), F.col(ts)).alias(price),
+        F.max_by(F.col(price), order).alias(price),
         F.max(ts).alias(f"last_{ts}"),
         F.count(F.lit(1)).alias("n_obs"),
     )

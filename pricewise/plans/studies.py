@@ -64,69 +64,94 @@ def write_strategy_tables(positions: DataFrame, keys: list[str], out_dir: str) -
     }
 
 
-def run_period_price_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Study from year-month and year-end prices with the price momentum signal.
-
-    Buy-and-hold's yearly return is the change between consecutive December
-    prices of the annual file (NULL unless both years are there); every other
-    figure comes from the monthly returns.
-    """
-    keys = ["series_code"]
-    out_dir = out_dir or fresh_dir(spark, "period_price_study")
-    bars = bar_ops.labelled_bars(read_monthly_prices(spark, base_dir), keys)
-    positions = write_table(
-        momentum.momentum_positions(simple_returns(bars, keys), keys, basis="price"), f"{out_dir}/positions"
-    )
-    annual = bar_ops.annual_bars(read_annual_prices(spark, base_dir), keys)
+def year_over_year(annual_bars: DataFrame, keys: list[str]) -> DataFrame:
+    """Change between consecutive year-end prices; NULL when the previous year is missing."""
     w = Window.partitionBy(*keys).orderBy("year")
-    yoy = write_table(
-        annual.select(
-            *keys,
-            "year",
-            F.when(F.lag("year").over(w) == F.col("year") - 1, safe_div(F.col("price"), F.lag("price").over(w)) - F.lit(1.0)).alias("ret"),
-        ),
-        f"{out_dir}/year_over_year",
-    )
+    consecutive = F.lag("year").over(w) == F.col("year") - 1
+    change = safe_div(F.col("price"), F.lag("price").over(w)) - F.lit(1.0)
+    return annual_bars.select(*keys, "year", F.when(consecutive, change).alias("ret"))
+
+
+def study_from_returns(
+    returns: DataFrame,
+    keys: list[str],
+    basis: str,
+    out_dir: str,
+    buy_and_hold_years: DataFrame | None = None,
+) -> DataFrame:
+    """Every table of the comparison from a returns table (``keys, period, ret`` and ``price`` for price momentum).
+
+    Writes positions, curves, maximum drawdowns, the rebased comparison, the
+    t-test, long equity and the yearly metrics table, which it returns.
+    ``buy_and_hold_years`` (``keys, year, ret``) replaces buy-and-hold's
+    compounded yearly return when year-end prices come from their own file.
+    """
+    positions = write_table(momentum.momentum_positions(returns, keys, basis=basis), f"{out_dir}/positions")
     write_strategy_tables(positions, keys, out_dir)
     yearly = metrics.annual_metrics_by_strategy(positions, keys)
-    bh_return = yoy.select(*keys, "year", F.col("ret").alias("_yoy"))
-    table = (
-        yearly.join(bh_return, [*keys, "year"], "left")
-        .withColumn(
+    if buy_and_hold_years is not None:
+        bh = buy_and_hold_years.select(*keys, "year", F.col("ret").alias("_yoy"))
+        yearly = yearly.join(bh, [*keys, "year"], "left").withColumn(
             "annual_return",
             F.when(F.col("strategy") == "buy_and_hold", F.col("_yoy")).otherwise(F.col("annual_return")),
         )
-        .select(*keys, *ANNUAL_COLUMNS)
-    )
-    return write_table(table, f"{out_dir}/annual")
+    return write_table(yearly.select(*keys, *ANNUAL_COLUMNS), f"{out_dir}/annual")
+
+
+def period_price_study(
+    monthly_bars: DataFrame, annual_bars: DataFrame | None, keys: list[str], out_dir: str
+) -> DataFrame:
+    """Study from month-start bars (``keys, period, price``) and optional year-end bars (``keys, year, price``).
+
+    Uses the price momentum signal.  With year-end bars, buy-and-hold's yearly
+    return is the change between consecutive year-end prices.
+    """
+    yoy = None
+    if annual_bars is not None:
+        yoy = write_table(year_over_year(annual_bars, keys), f"{out_dir}/year_over_year")
+    return study_from_returns(simple_returns(monthly_bars, keys), keys, "price", out_dir, yoy)
+
+
+def daily_price_study(observations: DataFrame, keys: list[str], out_dir: str, tiebreak: str | None = None) -> DataFrame:
+    """Study from dated prices (``keys, ts, price``, missing prices allowed), with return-ratio momentum.
+
+    Month-end bars are the last valid price of each month, dated the first of
+    the month; they are written partitioned by month.
+    """
+    valid = observations.where(F.col("price").isNotNull() & ~F.isnan("price"))
+    bars = bar_ops.last_price_bars(valid, keys, bar_ops.month_start("ts"), ts="ts", tiebreak=tiebreak)
+    stored = write_table(bars.select(*keys, "period", "price"), f"{out_dir}/bars", ["period"], cluster=True)
+    return study_from_returns(simple_returns(stored, keys), keys, "return", out_dir)
+
+
+def return_panel_study(long_returns: DataFrame, keys: list[str], out_dir: str) -> DataFrame:
+    """Study from member returns (``keys, period, member, ret``): equal-weight index, return-ratio momentum.
+
+    Missing index months propagate: a year holding one has NULL metrics.
+    """
+    index = write_table(equal_weight_index(long_returns, keys), f"{out_dir}/index")
+    return study_from_returns(index, keys, "return", out_dir)
+
+
+def run_period_price_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Period-price study over the ``monthly_prices`` and ``annual_prices`` tables."""
+    keys = ["series_code"]
+    out_dir = out_dir or fresh_dir(spark, "period_price_study")
+    monthly = bar_ops.labelled_bars(read_monthly_prices(spark, base_dir), keys)
+    annual = bar_ops.annual_bars(read_annual_prices(spark, base_dir), keys)
+    return period_price_study(monthly, annual, keys, out_dir)
 
 
 def run_daily_quote_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Study from raw quotes: month-end bars, return-ratio momentum, both strategies' tables."""
+    """Daily-price study over the clean observations of the ``quotes`` feed."""
     keys = ["symbol"]
     out_dir = out_dir or fresh_dir(spark, "daily_quote_study")
-    bars = write_table(
-        bar_ops.month_end_bars(clean_observations(read_quotes(spark, base_dir))), f"{out_dir}/bars", ["period"], cluster=True
-    )
-    positions = write_table(
-        momentum.momentum_positions(simple_returns(bars, keys), keys, basis="return"), f"{out_dir}/positions"
-    )
-    write_strategy_tables(positions, keys, out_dir)
-    yearly = metrics.annual_metrics_by_strategy(positions, keys)
-    return write_table(yearly.select(*keys, *ANNUAL_COLUMNS), f"{out_dir}/annual")
+    clean = clean_observations(read_quotes(spark, base_dir)).select("symbol", F.col("obs_ts").alias("ts"), "price")
+    return daily_price_study(clean, keys, out_dir)
 
 
 def run_panel_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Study from member returns: equal-weight index per panel, return-ratio momentum, both strategies.
-
-    Missing index months propagate: a year holding one has NULL metrics.
-    """
+    """Return-panel study over the ``member_returns`` table."""
     keys = ["panel_code"]
     out_dir = out_dir or fresh_dir(spark, "panel_study")
-    index = write_table(
-        equal_weight_index(usable_member_returns(read_member_returns(spark, base_dir)), keys), f"{out_dir}/index"
-    )
-    positions = write_table(momentum.momentum_positions(index, keys, basis="return"), f"{out_dir}/positions")
-    write_strategy_tables(positions, keys, out_dir)
-    yearly = metrics.annual_metrics_by_strategy(positions, keys, propagate_nulls=True)
-    return write_table(yearly.select(*keys, *ANNUAL_COLUMNS), f"{out_dir}/annual")
+    return return_panel_study(usable_member_returns(read_member_returns(spark, base_dir)), keys, out_dir)

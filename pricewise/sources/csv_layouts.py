@@ -157,7 +157,25 @@ def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
     return layout
 
 
-def read_wide_csv(spark: SparkSession, path: str, layout: dict[str, list[str]]) -> DataFrame:
+def wide_csv_members(spark: SparkSession, path: str) -> list[str]:
+    """Member names from the header line of a wide file: every column after the date."""
+    header = spark.read.text(path).first()
+    if header is None:
+        return []
+    return [name.strip().strip('"') for name in header[0].split(",")[1:]]
+
+
+def read_wide_csv_file(spark: SparkSession, path: str, panel: str) -> DataFrame:
+    """One wide return file, ``Date`` then a column per member, as ``panel_code, period, member, ret``.
+
+    The member columns come from the file's own header, so any panel layout is read.
+    """
+    return read_wide_csv(spark, path, {panel: wide_csv_members(spark, path)}, folders={panel: path})
+
+
+def read_wide_csv(
+    spark: SparkSession, path: str, layout: dict[str, list[str]], folders: dict[str, str] | None = None
+) -> DataFrame:
     """Read the wide CSV panels back and unpivot them to ``panel_code, period, member, ret``.
 
     Cells are unpivoted as text and parsed once in the long form, so the plan
@@ -169,7 +187,7 @@ def read_wide_csv(spark: SparkSession, path: str, layout: dict[str, list[str]])
             spark.read.schema(_text_schema(["Date", *members]))
             .option("header", True)
             .option("nullValue", "NA")
-            .csv(_panel_folder(path, panel))
+            .csv((folders or {}).get(panel) or _panel_folder(path, panel))
         )
         cells = _unpivot_wide(raw, panel, members, "Date")
         frames.append(

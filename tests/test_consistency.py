@@ -289,3 +289,31 @@ def test_member_scorecard_brute_force(spark, sf):
             dd = np.where(peak != 0, (equity - peak) / peak, np.nan)
         want = np.nanmin(dd) if not np.all(np.isnan(dd)) else None
         assert (row.mdd_bh is None or math.isnan(row.mdd_bh)) if want is None else math.isclose(row.mdd_bh, want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_studies_from_text_files_match_the_table_studies(spark, data_dir, tmp_path):
+    from pricewise.plans import studies
+    from pricewise.plans.layouts import csv
+    from pricewise.operators import quotes as quote_ops
+    from pricewise.sources.tables import read_quotes
+
+    small = f"{data_dir}/sf0.001"
+    # daily prices exported one folder per symbol, read back and studied
+    clean = quote_ops.clean_observations(read_quotes(spark, small))
+    daily = clean.select("symbol", F.col("obs_ts").cast("date").alias("period"), "price")
+    csv.write_daily_csv(daily, str(tmp_path / "daily"))
+    observations = csv.read_daily_csv(spark, str(tmp_path / "daily"))
+    from_files = studies.daily_price_study(observations, ["symbol"], str(tmp_path / "s1")).toPandas()
+    from_tables = quotes.daily_quote_study(spark, small, str(tmp_path / "s2")).toPandas()
+    assert mismatches(from_files, from_tables) == []
+
+    # one wide return file per panel, members discovered from its header
+    long_returns = panels.usable_returns(spark, small)
+    layout = csv.write_wide_csv(long_returns, str(tmp_path / "wide"))
+    frames = [csv.read_wide_csv_file(spark, csv._panel_folder(str(tmp_path / "wide"), p), p) for p in layout]
+    wide = frames[0]
+    for f in frames[1:]:
+        wide = wide.unionByName(f)
+    from_wide = studies.return_panel_study(wide, ["panel_code"], str(tmp_path / "s3")).toPandas()
+    from_long = panels.panel_study(spark, small, str(tmp_path / "s4")).toPandas()
+    assert mismatches(from_wide, from_long) == []
