@@ -80,8 +80,14 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     so a large group of identical re-deliveries is split across tasks too, and
     the id is the same when a task is retried.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context (Spark Connect)
+        # cannot count splits; the scan is then used as it is.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, F.monotonically_increasing_id())
 
