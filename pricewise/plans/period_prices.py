@@ -121,7 +121,7 @@ def paired_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strategy_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole-history summary of both strategies and the t-test verdict, one row per series."""
+    """Whole-history summary of both strategies and the t-test result, one row per series."""
     return comparison.strategy_scorecard(price_momentum_positions(spark, base_dir), KEYS)
 
 
