@@ -116,11 +116,11 @@ def daily_price_study(observations: DataFrame, keys: list[str], out_dir: str, ti
     """Study from dated prices (``keys, ts, price``, missing prices allowed), with return-ratio momentum.
 
     Month-end bars are the last valid price of each month, dated the first of
-    the month; they are written partitioned by month.
+    the month.
     """
     valid = observations.where(F.col("price").isNotNull() & ~F.isnan("price"))
     bars = bar_ops.last_price_bars(valid, keys, bar_ops.month_start("ts"), ts="ts", tiebreak=tiebreak)
-    stored = write_table(bars.select(*keys, "period", "price"), f"{out_dir}/bars", ["period"], cluster=True)
+    stored = write_table(bars.select(*keys, "period", "price"), f"{out_dir}/bars")
     return study_from_returns(simple_returns(stored, keys), keys, "return", out_dir)
 
 
