@@ -66,15 +66,18 @@ def buy_and_hold_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def annual_compound_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compounded calendar-year return per series; partial first and last years kept."""
     rets = monthly_returns(spark, base_dir)
     return rets.groupBy(*KEYS, F.year("period").alias("year")).agg(compound("ret").alias("annual_return"))
 
 
 def annual_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annualised volatility (sample deviation times the square root of 12) per series and year."""
     return buy_and_hold_report(spark, base_dir).select(*KEYS, "year", "n_months", "volatility")
 
 
 def annual_sharpe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly Sharpe ratio per series: annualised mean return less the risk-free rate, over volatility."""
     return buy_and_hold_report(spark, base_dir).select(*KEYS, "year", "sharpe")
 
 
