@@ -33,16 +33,35 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.select(*carried, parsed_price("price_text").alias("price")).where(F.col("price").isNotNull())
 
 
-def latest_version(valid: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the valid row with the latest ``received_at``; ties go to the larger ``quote_id``."""
-    payload = [c for c in ["price", "quote_id", "received_at", "source"] if c in valid.columns]
-    winner = F.max_by(F.struct(*payload), F.struct("received_at", "quote_id"))
-    return valid.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
+def latest_version(priced: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row with a price and the latest ``received_at``; ties go to the larger ``quote_id``.
+
+    Rows without a price take no part: their ordering key is NULL, which
+    ``max_by`` skips, and keys left without any priced row are dropped after
+    the aggregate.
+    """
+    payload = [c for c in ["price", "quote_id", "received_at", "source"] if c in priced.columns]
+    order = F.when(F.col("price").isNotNull(), F.struct("received_at", "quote_id"))
+    winner = F.max_by(F.struct(*payload), order)
+    return (
+        priced.groupBy(*keys)
+        .agg(winner.alias("_w"))
+        .where(F.col("_w").isNotNull())
+        .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
+    )
 
 
 def clean_observations(quotes: DataFrame) -> DataFrame:
-    """One row per ``(symbol, obs_ts)`` with at least one valid price: the latest valid version."""
-    clean = latest_version(valid_quotes(quotes), ["symbol", "obs_ts"])
+    """One row per ``(symbol, obs_ts)`` with at least one valid price: the latest valid version.
+
+    Invalid rows are skipped inside the aggregate rather than filtered first,
+    so the price text is parsed after any exchange that spreads a narrow scan,
+    in parallel; they still combine map-side, so only keys with no valid row
+    at all reach the shuffle as empty groups.
+    """
+    carried = [c for c in ("quote_id", "symbol", "obs_ts", "received_at", "source") if c in quotes.columns]
+    priced = quotes.select(*carried, parsed_price("price_text").alias("price"))
+    clean = latest_version(priced, ["symbol", "obs_ts"])
     return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
 
