@@ -90,13 +90,15 @@ def distinct_deliveries(quotes: DataFrame) -> DataFrame:
 
 def corrections_report(quotes: DataFrame) -> DataFrame:
     """Observations restated after first delivery, with the first and the final valid price."""
-    valid = valid_quotes(quotes)
-    first_key = F.struct(F.col("received_at"), (-F.col("quote_id")).alias("neg_id"))
-    last_key = F.struct("received_at", "quote_id")
+    priced = quotes.select("quote_id", "symbol", "obs_ts", "received_at", parsed_price("price_text").alias("price"))
+    valid = F.col("price").isNotNull()
+    # Invalid rows get NULL keys, which the aggregates skip (see clean_observations).
+    first_key = F.when(valid, F.struct(F.col("received_at"), (-F.col("quote_id")).alias("neg_id")))
+    last_key = F.when(valid, F.struct("received_at", "quote_id"))
     return (
-        valid.groupBy("symbol", "obs_ts")
+        priced.groupBy("symbol", "obs_ts")
         .agg(
-            F.count_distinct("quote_id").alias("n_versions"),
+            F.count_distinct(F.when(valid, F.col("quote_id"))).alias("n_versions"),
             F.min_by("price", first_key).alias("first_price"),
             F.max_by("price", last_key).alias("final_price"),
         )
