@@ -98,3 +98,38 @@ def test_finer_month_buckets_give_the_same_tables(spark, tmp_path):
         tables.apply_batch(frame(spark, rows), batch_id)
     for name in ("observations", "quarantine", "bars", "returns", "alerts"):
         assert mismatches(tables.read(name).toPandas(), want[name]) == [], name
+
+
+def test_crash_during_partition_swap_is_repaired_by_the_replay(spark, tmp_path, monkeypatch):
+    import glob
+    import posixpath
+    import shutil
+
+    import pricewise.streaming.quotes as stream_quotes
+
+    want = batch_answer(spark, ROWS)
+    out = str(tmp_path / "tables")
+    tables = QuoteTables(spark, out)
+    tables.apply_batch(frame(spark, ROWS[4:]), 0)
+
+    original = stream_quotes.replace_partitions
+
+    def crash_mid_swap(spark_, table, columns, batch_id, build):
+        if batch_id == 1 and table.endswith("observations"):
+            content = build()
+            stage = posixpath.join(table, "_staging", f"batch={batch_id}")
+            content.write.mode("overwrite").partitionBy(*columns).parquet(stage)
+            # The swap had removed January before the process died.
+            shutil.rmtree(glob.glob(posixpath.join(table, "month=2020-01-01"))[0])
+            raise RuntimeError("crash made up for the test")
+        return original(spark_, table, columns, batch_id, build)
+
+    monkeypatch.setattr(stream_quotes, "replace_partitions", crash_mid_swap)
+    try:
+        tables.apply_batch(frame(spark, ROWS[:4]), 1)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(stream_quotes, "replace_partitions", original)
+    QuoteTables(spark, out).apply_batch(frame(spark, ROWS[:4]), 1)
+    for name in ("observations", "quarantine", "bars", "returns", "alerts"):
+        assert mismatches(tables.read(name).toPandas(), want[name]) == [], name
