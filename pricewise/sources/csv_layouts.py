@@ -13,6 +13,7 @@ names containing ``-`` or ``.`` survive as data.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +120,17 @@ def _unpivot_wide(wide: DataFrame, panel: str, members: list[str], date_col: str
     return long.select(F.lit(panel).alias("panel_code"), F.col(date_col).alias("period"), "member", "ret")
 
 
+# Per-panel writes are independent jobs; this many run at once.
+CONCURRENT_PANEL_WRITES = 8
+
+
+def _for_each_panel(layout: dict[str, list[str]], write) -> None:
+    """Run ``write(panel, members)`` for every panel, several Spark jobs at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_PANEL_WRITES, len(layout)))) as pool:
+        for done in [pool.submit(write, panel, members) for panel, members in layout.items()]:
+            done.result()
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -135,11 +147,15 @@ def export_wide_panels(long_returns: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = long_returns.sparkSession
     layout = panel_members(long_returns)
-    back = []
-    for panel, members in layout.items():
-        folder = _panel_folder(out_dir, panel)
-        _wide(long_returns, panel, members).write.mode("overwrite").parquet(folder)
-        back.append(_unpivot_wide(spark.read.parquet(folder), panel, members, "period"))
+
+    def write(panel: str, members: list[str]) -> None:
+        _wide(long_returns, panel, members).write.mode("overwrite").parquet(_panel_folder(out_dir, panel))
+
+    _for_each_panel(layout, write)
+    back = [
+        _unpivot_wide(spark.read.parquet(_panel_folder(out_dir, panel)), panel, members, "period")
+        for panel, members in layout.items()
+    ]
     if not back:
         return long_returns.select("panel_code", "period", "member", "ret").limit(0)
     keys = long_returns.select("panel_code", "period", "member")
@@ -149,11 +165,15 @@ def export_wide_panels(long_returns: DataFrame, out_dir: str) -> DataFrame:
 def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
     """One ``Date,<member>...`` CSV folder per panel, ``NA`` for a missing return."""
     layout = panel_members(long_returns)
-    for panel, members in layout.items():
-        wide = _wide(long_returns, panel, members)
-        wide.select(F.date_format("period", "yyyy-MM-dd").alias("Date"), *[F.col(_quoted(m)).cast("string").alias(m) for m in members]).write.mode(
-            "overwrite"
-        ).option("header", True).option("nullValue", "NA").csv(_panel_folder(path, panel))
+
+    def write(panel: str, members: list[str]) -> None:
+        wide = _wide(long_returns, panel, members).select(
+            F.date_format("period", "yyyy-MM-dd").alias("Date"),
+            *[F.col(_quoted(m)).cast("string").alias(m) for m in members],
+        )
+        wide.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(_panel_folder(path, panel))
+
+    _for_each_panel(layout, write)
     return layout
 
 

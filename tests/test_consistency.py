@@ -317,3 +317,20 @@ def test_studies_from_text_files_match_the_table_studies(spark, data_dir, tmp_pa
     from_wide = studies.return_panel_study(wide, ["panel_code"], str(tmp_path / "s3")).toPandas()
     from_long = panels.panel_study(spark, small, str(tmp_path / "s4")).toPandas()
     assert mismatches(from_wide, from_long) == []
+
+
+def test_wide_layouts_round_trip_many_panels(spark, tmp_path):
+    from pricewise.sources import csv_layouts as csv
+
+    # Five panels with dotted member names and missing returns, made up for the test.
+    rows = [
+        (f"P{p}", f"2020-{m:02d}-28", f"M{p}{k}.X", (p * 7 + m * 3 + k) / 100.0 if (p + m + k) % 4 else None)
+        for p in range(5) for m in range(1, 7) for k in range(3)
+    ]
+    df = spark.createDataFrame(rows, "panel_code string, period string, member string, ret double").withColumn(
+        "period", F.to_date("period")
+    )
+    want = df.toPandas()
+    assert mismatches(csv.export_wide_panels(df, str(tmp_path / "pq")).toPandas(), want) == []
+    layout = csv.write_wide_csv(df, str(tmp_path / "csv"))
+    assert mismatches(csv.read_wide_csv(spark, str(tmp_path / "csv"), layout).toPandas(), want) == []
