@@ -56,6 +56,15 @@ def index_equity_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return curve.select(*KEYS, "period", "equity", "peak", "drawdown")
 
 
+def panel_rolling_volatility(spark: SparkSession, base_dir: str, window: int = 12) -> DataFrame:
+    """Trailing 12-month compounded return and annualised volatility of each panel index.
+
+    A month whose index return is missing leaves every window that holds it
+    NULL, so each figure covers exactly twelve observed index returns.
+    """
+    return metrics.rolling_metrics(equal_weight_index(spark, base_dir), KEYS, window)
+
+
 def panel_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return momentum.momentum_positions(equal_weight_index(spark, base_dir), KEYS, basis="return")
 

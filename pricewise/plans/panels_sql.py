@@ -76,6 +76,17 @@ SELECT panel_code, period, ret_bh, ret_mom, equity_bh, equity_mom,
 FROM eq
 """
 
+PANEL_TRAILING = "(PARTITION BY panel_code ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"
+
+PANEL_ROLLING_VOLATILITY = "WITH " + INDEX + f"""
+SELECT panel_code, period,
+       CASE WHEN count(ret) OVER {PANEL_TRAILING} = 12 THEN product(1 + ret) OVER {PANEL_TRAILING} - 1 END
+           AS rolling_return,
+       CASE WHEN count(ret) OVER {PANEL_TRAILING} = 12 THEN stddev_samp(ret) OVER {PANEL_TRAILING} * sqrt(12) END
+           AS rolling_volatility
+FROM idx
+"""
+
 PANEL_COVERAGE = """
 SELECT panel_code, period_end AS period, count(*) AS n_rows,
        count_if(coalesce(NOT isnan(ret), false)) AS n_valid, count_if(ret IS NULL) AS n_null,
@@ -141,6 +152,7 @@ REFERENCE_SQL = {
     "equal_weight_index": EQUAL_WEIGHT_INDEX,
     "panel_momentum_positions": PANEL_MOMENTUM_POSITIONS,
     "index_equity_curve": INDEX_EQUITY_CURVE,
+    "panel_rolling_volatility": PANEL_ROLLING_VOLATILITY,
     "panel_comparison": PANEL_COMPARISON,
     "panel_coverage": PANEL_COVERAGE,
     "return_dispersion": RETURN_DISPERSION,

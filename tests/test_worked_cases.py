@@ -160,3 +160,25 @@ def test_t_distribution_against_numeric_integration(spark):
         qs = np.linspace(0.0, row["q"], 200001)
         mass = np.trapezoid([density(x, k) for x in qs], qs) if hasattr(np, "trapezoid") else np.trapz([density(x, k) for x in qs], qs)
         assert abs(2.0 * mass - 0.95) < 1e-6
+
+
+def test_panel_rolling_window_skips_windows_holding_a_missing_month(spark):
+    # Fourteen invented months of two members; in month 13 neither has a return.
+    rows = []
+    for m in range(1, 15):
+        period = d(2020 + (m - 1) // 12, (m - 1) % 12 + 1)
+        a = None if m == 13 else 0.01 * m
+        b = None if m == 13 else float("nan") if m == 2 else -0.005 * m
+        rows += [("P", period, "AAA", a), ("P", period, "BBB", b)]
+    df = spark.createDataFrame(rows, "panel_code string, period date, member string, ret double")
+    index = equal_weight_index(df, ["panel_code"])
+    rolled = {r["period"]: r for r in metrics.rolling_metrics(index, ["panel_code"], 12).collect()}
+    idx = [r["ret"] for r in index.orderBy("period").collect()]
+    assert len(rolled) == 14
+    assert all(rolled[p]["rolling_return"] is None for p in sorted(rolled)[:11])
+    first = rolled[d(2020, 12)]
+    want_return = math.prod(1 + x for x in idx[:12]) - 1
+    mean = sum(idx[:12]) / 12
+    want_vol = math.sqrt(sum((x - mean) ** 2 for x in idx[:12]) / 11) * math.sqrt(12)
+    assert approx(first["rolling_return"], want_return) and approx(first["rolling_volatility"], want_vol)
+    assert rolled[d(2021, 1)]["rolling_return"] is None and rolled[d(2021, 2)]["rolling_volatility"] is None
