@@ -1,57 +1,76 @@
-"""Round trip of the stored tables through the plain-text layouts they are exchanged in."""
+"""Reading a folder of prices exported in the plain-text layouts back into canonical tables.
+
+A layout folder holds four sub-folders:
+
+* ``daily``: one folder per symbol of ``observation_date,VALUE`` files;
+* ``year_month``: one folder per series of ``Date,Price`` files with ``yyyy-MM`` dates;
+* ``constituents``: one folder per panel of ``;``-separated lists;
+* ``wide``: one folder per panel of ``Date`` then one column per member.
+
+Every file is read with an explicit all-text schema and parsed afterwards (see
+``pricewise.sources.csv_layouts``).  ``verify_round_trip`` compares what was
+read with the tables the files were exported from, one distributed count per
+layout, so an export can be checked before it is shipped.
+"""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import constituents as cons_ops
-from pricewise.plans.quotes import quote_bars
 from pricewise.sources import csv_layouts as csv
-from pricewise.sources.tables import read_constituents, read_member_returns, read_monthly_prices
-from pricewise.operators.returns import usable_member_returns
-from pricewise.sources.workspace import fresh_dir
+
+LAYOUTS = ("daily", "year_month", "constituents", "wide")
+PANEL_KEYS = ["panel_code", "period", "member"]
 
 
 class LayoutMismatchError(RuntimeError):
     """Raised when a file read back does not hold the rows that were written."""
 
 
+def write_text_layouts(
+    folder: str, daily: DataFrame, year_month: DataFrame, constituents: DataFrame, wide: DataFrame
+) -> None:
+    """Export month-end bars, year-month prices, tidy constituent lists and long panel returns."""
+    csv.write_daily_csv(daily, posixpath.join(folder, "daily"))
+    csv.write_period_csv(year_month, posixpath.join(folder, "year_month"))
+    csv.write_constituents_csv(constituents, posixpath.join(folder, "constituents"))
+    csv.write_wide_csv(wide, posixpath.join(folder, "wide"))
+
+
+def read_text_layouts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four layouts under ``folder`` as canonical tables, keyed by layout name."""
+    return {
+        "daily": csv.read_daily_csv(spark, posixpath.join(folder, "daily")),
+        "year_month": csv.read_period_csv(spark, posixpath.join(folder, "year_month")),
+        "constituents": csv.read_constituents_csv(spark, posixpath.join(folder, "constituents")),
+        "wide": csv.read_wide_csv_folder(spark, posixpath.join(folder, "wide")),
+    }
+
+
 def _check(name: str, written: int, read: int) -> None:
     if written != read:
         raise LayoutMismatchError(f"{name}: wrote {written} rows, read back {read}")
 
 
-def csv_layout_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the four text layouts to a fresh folder, read each back, check counts, return the panels.
+def verify_round_trip(scanned: dict[str, DataFrame], sources: dict[str, DataFrame]) -> DataFrame:
+    """Check row counts of every layout read back against its source; return the panels.
 
-    The returned table is the wide panel files unpivoted to
-    ``panel_code, period, member, ret`` with missing returns kept as NULL.
+    A wide file holds a cell for every month and member of its panel, also
+    where the long table had no row, so the panels are kept to the source's
+    ``(panel_code, period, member)`` keys: one row per source row, NULL returns
+    kept.  Their count and their count of non-NULL returns must both match.
     """
-    out_dir = out_dir or fresh_dir(spark, "csv_layout_scan")
-
-    # Bars are one row per symbol and month: small enough to keep for the count check.
-    bars = quote_bars(spark, base_dir).select("symbol", "period", "price").persist()
-    csv.write_daily_csv(bars, f"{out_dir}/daily")
-    daily = csv.read_daily_csv(spark, f"{out_dir}/daily")
-    _check("daily prices", bars.count(), daily.count())
-    bars.unpersist()
-
-    monthly = read_monthly_prices(spark, base_dir)
-    csv.write_period_csv(monthly, f"{out_dir}/year_month")
-    period = csv.read_period_csv(spark, f"{out_dir}/year_month")
-    _check("year-month prices", monthly.count(), period.count())
-
-    tidy = cons_ops.tidy_constituents(read_constituents(spark, base_dir))
-    csv.write_constituents_csv(tidy, f"{out_dir}/constituents")
-    listed = csv.read_constituents_csv(spark, f"{out_dir}/constituents")
-    _check("constituent lists", tidy.count(), listed.count())
-
-    long_returns = usable_member_returns(read_member_returns(spark, base_dir))
-    layout = csv.write_wide_csv(long_returns, f"{out_dir}/wide")
-    wide = csv.read_wide_csv(spark, f"{out_dir}/wide", layout)
-    kept = wide.join(long_returns.select("panel_code", "period", "member"), ["panel_code", "period", "member"], "left_semi")
+    for name in ("daily", "year_month", "constituents"):
+        _check(name, sources[name].count(), scanned[name].count())
+    long_returns = sources["wide"]
+    kept = scanned["wide"].join(long_returns.select(*PANEL_KEYS), PANEL_KEYS, "left_semi")
     _check("wide panels", long_returns.count(), kept.count())
-    values_written = long_returns.where(F.col("ret").isNotNull()).count()
-    _check("wide panel values", values_written, kept.where(F.col("ret").isNotNull()).count())
+    _check(
+        "wide panel values",
+        long_returns.where(F.col("ret").isNotNull()).count(),
+        kept.where(F.col("ret").isNotNull()).count(),
+    )
     return kept

@@ -163,5 +163,4 @@ REFERENCE_SQL = {
     "member_max_drawdown": MEMBER_MAX_DRAWDOWN,
     "constituent_reconciliation": CONSTITUENT_RECONCILIATION,
     "panel_wide_export": PANEL_RETURNS_INGEST,
-    "csv_layout_scan": PANEL_RETURNS_INGEST,
 }

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,3 +219,30 @@ def read_wide_csv(
             )
         )
     return _union_all(frames)
+
+
+def panel_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Panel code and folder of every panel folder under ``path``; a file listing, no data read."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out: dict[str, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and not name.startswith(("_", ".")):
+            out[unquote(name)] = status.getPath().toString()
+    return out
+
+
+def read_wide_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every wide panel folder under ``path`` as ``panel_code, period, member, ret``.
+
+    Panels are the sub-folders and each panel's members come from its own
+    header line, so no layout needs to be known in advance.
+    """
+    folders = panel_folders(spark, path)
+    layout = {panel: wide_csv_members(spark, folder) for panel, folder in sorted(folders.items())}
+    if not layout:
+        schema = "panel_code string, period date, member string, ret double"
+        return spark.createDataFrame([], schema)
+    return read_wide_csv(spark, path, layout, folders=folders)

@@ -219,14 +219,40 @@ def test_quote_study_matches_its_building_blocks(spark, data_dir, tmp_path):
 
 
 def test_panel_exports_round_trip(spark, data_dir, tmp_path):
-    from pricewise.plans.layouts import csv_layout_scan
+    from pricewise.operators.constituents import tidy_constituents
+    from pricewise.plans import layouts
+    from pricewise.sources.tables import read_constituents, read_monthly_prices
 
     small = f"{data_dir}/sf0.001"
     source = panels.usable_returns(spark, small).toPandas()
     wide = panels.panel_wide_export(spark, small, str(tmp_path / "wide")).toPandas()
     assert mismatches(wide, source) == []
-    scanned = csv_layout_scan(spark, small, str(tmp_path / "csv")).toPandas()
-    assert mismatches(scanned, source, rel=1e-12) == []
+    sources = {
+        "daily": quotes.quote_bars(spark, small).select("symbol", "period", "price"),
+        "year_month": read_monthly_prices(spark, small),
+        "constituents": tidy_constituents(read_constituents(spark, small)),
+        "wide": panels.usable_returns(spark, small),
+    }
+    folder = str(tmp_path / "csv")
+    layouts.write_text_layouts(folder, **sources)
+    scanned = layouts.read_text_layouts(spark, folder)
+    assert set(scanned) == set(layouts.LAYOUTS)
+    kept = layouts.verify_round_trip(scanned, sources).toPandas()
+    assert mismatches(kept, source, rel=1e-12) == []
+    daily = scanned["daily"].withColumnRenamed("ts", "period").toPandas()
+    assert mismatches(daily, sources["daily"].toPandas(), rel=1e-12) == []
+
+
+def test_round_trip_check_rejects_a_short_read(spark, data_dir, tmp_path):
+    from pricewise.plans import layouts
+
+    small = f"{data_dir}/sf0.001"
+    long_returns = panels.usable_returns(spark, small)
+    bars = quotes.quote_bars(spark, small).select("symbol", "period", "price")
+    sources = {"daily": bars, "year_month": bars, "constituents": bars, "wide": long_returns}
+    scanned = {"daily": bars.limit(1), "year_month": bars, "constituents": bars, "wide": long_returns}
+    with pytest.raises(layouts.LayoutMismatchError):
+        layouts.verify_round_trip(scanned, sources)
 
 
 def test_duplicate_member_keys_fail_ingest(spark, tmp_path):

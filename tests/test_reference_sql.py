@@ -2,13 +2,13 @@
 
 import pytest
 
-from pricewise.plans import layouts, panels, panels_sql, period_prices, period_prices_sql, quotes, quotes_sql
+from pricewise.plans import panels, panels_sql, period_prices, period_prices_sql, quotes, quotes_sql
 from tests.compare import duck_tables, mismatches
 
 TABLES = ["quotes", "monthly_prices", "annual_prices", "member_returns", "constituents"]
 JOBS = {**{n: getattr(period_prices, n) for n in period_prices_sql.REFERENCE_SQL},
         **{n: getattr(quotes, n) for n in quotes_sql.REFERENCE_SQL},
-        **{n: getattr(panels, n, None) or getattr(layouts, n) for n in panels_sql.REFERENCE_SQL}}
+        **{n: getattr(panels, n) for n in panels_sql.REFERENCE_SQL}}
 SQL = {**period_prices_sql.REFERENCE_SQL, **quotes_sql.REFERENCE_SQL, **panels_sql.REFERENCE_SQL}
 
 
