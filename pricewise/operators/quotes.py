@@ -12,7 +12,7 @@ that holds a large share of the feed is still spread over many
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.arithmetic import safe_div
@@ -65,6 +65,25 @@ def clean_observations(quotes: DataFrame) -> DataFrame:
     return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
 
+def last_clean_prices(quotes: DataFrame, bucket: Column, bucket_name: str = "period") -> DataFrame:
+    """Per symbol and time bucket, the clean price of the latest observation: ``symbol, bucket, price, last_obs_ts``.
+
+    Equal to cleaning first and then taking the latest observation, but in one
+    aggregate over the raw rows: among the valid rows of a bucket, the greatest
+    ``(obs_ts, received_at, quote_id)`` is the latest observation in its
+    latest version.  Each map task then sends at most one partial row per
+    symbol and bucket, so the feed is never shuffled by observation.
+    """
+    priced = quotes.select("symbol", "obs_ts", "received_at", "quote_id", parsed_price("price_text").alias("price"))
+    order = F.when(F.col("price").isNotNull(), F.struct("obs_ts", "received_at", "quote_id"))
+    return (
+        priced.groupBy("symbol", bucket.alias(bucket_name))
+        .agg(F.max_by(F.struct("price", "obs_ts"), order).alias("_c"))
+        .where(F.col("_c").isNotNull())
+        .select("symbol", bucket_name, F.col("_c.price").alias("price"), F.col("_c.obs_ts").alias("last_obs_ts"))
+    )
+
+
 def quarantine(quotes: DataFrame) -> DataFrame:
     """Every distinct rejected quote (one row per ``quote_id``) with the reason it was rejected."""
     rejected = quotes.withColumn("reason", price_reason("price_text")).where(F.col("reason").isNotNull())

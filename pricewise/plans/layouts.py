@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.sources import csv_layouts as csv
+from pricewise.sources.workspace import run_concurrently
 
 LAYOUTS = ("daily", "year_month", "constituents", "wide")
 PANEL_KEYS = ["panel_code", "period", "member"]
@@ -33,11 +34,16 @@ class LayoutMismatchError(RuntimeError):
 def write_text_layouts(
     folder: str, daily: DataFrame, year_month: DataFrame, constituents: DataFrame, wide: DataFrame
 ) -> None:
-    """Export month-end bars, year-month prices, tidy constituent lists and long panel returns."""
-    csv.write_daily_csv(daily, posixpath.join(folder, "daily"))
-    csv.write_period_csv(year_month, posixpath.join(folder, "year_month"))
-    csv.write_constituents_csv(constituents, posixpath.join(folder, "constituents"))
-    csv.write_wide_csv(wide, posixpath.join(folder, "wide"))
+    """Export month-end bars, year-month prices, tidy constituent lists and long panel returns.
+
+    The four exports are independent and run as concurrent jobs.
+    """
+    run_concurrently(
+        lambda: csv.write_daily_csv(daily, posixpath.join(folder, "daily")),
+        lambda: csv.write_period_csv(year_month, posixpath.join(folder, "year_month")),
+        lambda: csv.write_constituents_csv(constituents, posixpath.join(folder, "constituents")),
+        lambda: csv.write_wide_csv(wide, posixpath.join(folder, "wide")),
+    )
 
 
 def read_text_layouts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -63,14 +69,12 @@ def verify_round_trip(scanned: dict[str, DataFrame], sources: dict[str, DataFram
     ``(panel_code, period, member)`` keys: one row per source row, NULL returns
     kept.  Their count and their count of non-NULL returns must both match.
     """
-    for name in ("daily", "year_month", "constituents"):
-        _check(name, sources[name].count(), scanned[name].count())
     long_returns = sources["wide"]
     kept = scanned["wide"].join(long_returns.select(*PANEL_KEYS), PANEL_KEYS, "left_semi")
-    _check("wide panels", long_returns.count(), kept.count())
-    _check(
-        "wide panel values",
-        long_returns.where(F.col("ret").isNotNull()).count(),
-        kept.where(F.col("ret").isNotNull()).count(),
-    )
+    pairs = {name: (sources[name], scanned[name]) for name in ("daily", "year_month", "constituents")}
+    pairs["wide panels"] = (long_returns, kept)
+    pairs["wide panel values"] = (long_returns.where(F.col("ret").isNotNull()), kept.where(F.col("ret").isNotNull()))
+    counts = run_concurrently(*[lambda a=a, b=b: (a.count(), b.count()) for a, b in pairs.values()])
+    for name, (written, read) in zip(pairs, counts):
+        _check(name, written, read)
     return kept

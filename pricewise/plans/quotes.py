@@ -55,13 +55,22 @@ def month_end_bars(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return write_table(bars, f"{out_dir}/bars", partition_by=["period"], cluster=True)
 
 
+def quote_closes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end close of every symbol (``symbol, period, price, last_obs_ts``) in one aggregate over the feed.
+
+    The same prices as ``quote_bars`` without the observation count, which
+    would need the feed shuffled by observation first.
+    """
+    return quote_ops.last_clean_prices(read_quotes(spark, base_dir), bar_ops.month_start("obs_ts"))
+
+
 def quote_monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly returns of every symbol from its month-end bars; months without a bar are skipped."""
-    return simple_returns(quote_bars(spark, base_dir), KEYS).select("symbol", "period", "price", "ret")
+    return simple_returns(quote_closes(spark, base_dir), KEYS).select("symbol", "period", "price", "ret")
 
 
 def quote_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    rets = simple_returns(quote_bars(spark, base_dir), KEYS)
+    rets = simple_returns(quote_closes(spark, base_dir), KEYS)
     return momentum.momentum_positions(rets, KEYS, basis="return")
 
 

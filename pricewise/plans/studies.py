@@ -16,9 +16,9 @@ from pricewise.functions.arithmetic import safe_div
 from pricewise.operators import bars as bar_ops
 from pricewise.operators import comparison, metrics, momentum
 from pricewise.operators.returns import equal_weight_index, simple_returns, usable_member_returns
-from pricewise.operators.quotes import clean_observations
+from pricewise.operators.quotes import last_clean_prices
 from pricewise.sources.tables import read_annual_prices, read_member_returns, read_monthly_prices, read_quotes
-from pricewise.sources.workspace import fresh_dir, write_table
+from pricewise.sources.workspace import fresh_dir, run_concurrently, write_table
 
 ANNUAL_COLUMNS = ["strategy", "year", "annual_return", "volatility", "sharpe"]
 
@@ -50,17 +50,30 @@ def write_strategy_tables(positions: DataFrame, keys: list[str], out_dir: str) -
     """Write curves, maximum drawdowns, rebased comparison, t-test and long equity of a positions table.
 
     Maximum drawdowns are read off the stored curves and the t-test and long
-    equity off the stored comparison, so only two of the five tables run windows.
+    equity off the stored comparison, so only two of the five tables run
+    windows.  The two chains are independent and run as concurrent jobs.
     """
-    curves = write_table(strategy_curves(positions, keys), f"{out_dir}/curves")
-    worst = curves.groupBy(*keys, "strategy").agg(*metrics.max_drawdown_aggregates("drawdown"))
-    comp = write_table(comparison.rebased_comparison(positions, keys), f"{out_dir}/comparison")
+
+    def drawdown_chain() -> tuple[DataFrame, DataFrame]:
+        curves = write_table(strategy_curves(positions, keys), f"{out_dir}/curves")
+        worst = curves.groupBy(*keys, "strategy").agg(*metrics.max_drawdown_aggregates("drawdown"))
+        return curves, write_table(worst, f"{out_dir}/max_drawdowns")
+
+    def comparison_chain() -> tuple[DataFrame, DataFrame, DataFrame]:
+        comp = write_table(comparison.rebased_comparison(positions, keys), f"{out_dir}/comparison")
+        t_test, long_equity = run_concurrently(
+            lambda: write_table(comparison.paired_t_test(comp, keys, "ret_bh", "ret_mom"), f"{out_dir}/t_test"),
+            lambda: write_table(comparison.long_equity(comp, keys), f"{out_dir}/long_equity"),
+        )
+        return comp, t_test, long_equity
+
+    (curves, worst), (comp, t_test, long_equity) = run_concurrently(drawdown_chain, comparison_chain)
     return {
         "curves": curves,
-        "max_drawdowns": write_table(worst, f"{out_dir}/max_drawdowns"),
+        "max_drawdowns": worst,
         "comparison": comp,
-        "t_test": write_table(comparison.paired_t_test(comp, keys, "ret_bh", "ret_mom"), f"{out_dir}/t_test"),
-        "long_equity": write_table(comparison.long_equity(comp, keys), f"{out_dir}/long_equity"),
+        "t_test": t_test,
+        "long_equity": long_equity,
     }
 
 
@@ -87,7 +100,6 @@ def study_from_returns(
     compounded yearly return when year-end prices come from their own file.
     """
     positions = write_table(momentum.momentum_positions(returns, keys, basis=basis), f"{out_dir}/positions")
-    write_strategy_tables(positions, keys, out_dir)
     yearly = metrics.annual_metrics_by_strategy(positions, keys)
     if buy_and_hold_years is not None:
         bh = buy_and_hold_years.select(*keys, "year", F.col("ret").alias("_yoy"))
@@ -95,7 +107,11 @@ def study_from_returns(
             "annual_return",
             F.when(F.col("strategy") == "buy_and_hold", F.col("_yoy")).otherwise(F.col("annual_return")),
         )
-    return write_table(yearly.select(*keys, *ANNUAL_COLUMNS), f"{out_dir}/annual")
+    _, annual = run_concurrently(
+        lambda: write_strategy_tables(positions, keys, out_dir),
+        lambda: write_table(yearly.select(*keys, *ANNUAL_COLUMNS), f"{out_dir}/annual"),
+    )
+    return annual
 
 
 def period_price_study(
@@ -120,6 +136,11 @@ def daily_price_study(observations: DataFrame, keys: list[str], out_dir: str, ti
     """
     valid = observations.where(F.col("price").isNotNull() & ~F.isnan("price"))
     bars = bar_ops.last_price_bars(valid, keys, bar_ops.month_start("ts"), ts="ts", tiebreak=tiebreak)
+    return month_end_bar_study(bars, keys, out_dir)
+
+
+def month_end_bar_study(bars: DataFrame, keys: list[str], out_dir: str) -> DataFrame:
+    """Study from month-end bars (``keys, period, price``) with return-ratio momentum; the bars are stored first."""
     stored = write_table(bars.select(*keys, "period", "price"), f"{out_dir}/bars")
     return study_from_returns(simple_returns(stored, keys), keys, "return", out_dir)
 
@@ -146,8 +167,8 @@ def run_daily_quote_study(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Daily-price study over the clean observations of the ``quotes`` feed."""
     keys = ["symbol"]
     out_dir = out_dir or fresh_dir(spark, "daily_quote_study")
-    clean = clean_observations(read_quotes(spark, base_dir)).select("symbol", F.col("obs_ts").alias("ts"), "price")
-    return daily_price_study(clean, keys, out_dir)
+    closes = last_clean_prices(read_quotes(spark, base_dir), bar_ops.month_start("obs_ts"))
+    return month_end_bar_study(closes, keys, out_dir)
 
 
 def run_panel_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +58,18 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def run_concurrently(*steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps, each one or more Spark jobs, from separate driver threads.
+
+    Spark schedules the tasks of concurrent jobs side by side, so small
+    independent writes share the cluster instead of queueing behind each
+    other.  Results come back in the order of ``steps``; the first failure is
+    raised.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

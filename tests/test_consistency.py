@@ -360,3 +360,34 @@ def test_wide_layouts_round_trip_many_panels(spark, tmp_path):
     assert mismatches(csv.export_wide_panels(df, str(tmp_path / "pq")).toPandas(), want) == []
     layout = csv.write_wide_csv(df, str(tmp_path / "csv"))
     assert mismatches(csv.read_wide_csv(spark, str(tmp_path / "csv"), layout).toPandas(), want) == []
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_one_aggregate_closes_equal_clean_then_last(spark, data_dir, dataset):
+    base = f"{data_dir}/{dataset}"
+    two_step = quotes.quote_bars(spark, base).select("symbol", "period", "price", "last_obs_ts").toPandas()
+    one_step = quotes.quote_closes(spark, base).toPandas()
+    assert len(one_step) == len(two_step)
+    assert mismatches(one_step, two_step, rel=0) == []
+
+
+def test_one_aggregate_closes_pick_latest_version_of_latest_observation(spark):
+    from pricewise.operators import bars as bar_ops
+    from pricewise.operators.quotes import last_clean_prices
+
+    # Invented feed rows: a restated month-end quote, an invalid later quote, copies and a blank month.
+    rows = [
+        (1, "AAA", "2021-01-29 16:00:00", "10.0", "2021-01-29 16:00:01", "s1"),
+        (2, "AAA", "2021-01-29 16:00:00", "10.5", "2021-02-02 09:00:00", "s2"),
+        (3, "AAA", "2021-01-31 16:00:00", "n/a", "2021-01-31 16:00:01", "s1"),
+        (4, "AAA", "2021-01-15 16:00:00", "9.0", "2021-03-01 00:00:00", "s1"),
+        (5, "AAA", "2021-02-26 16:00:00", "1,100.0", "2021-02-26 16:00:01", "s1"),
+        (5, "AAA", "2021-02-26 16:00:00", "1,100.0", "2021-02-26 16:00:01", "s1"),
+        (6, "AAA", "2021-03-31 16:00:00", "-1", "2021-03-31 16:00:01", "s1"),
+        (7, "BBB", "2021-01-29 16:00:00", "5", "2021-01-29 16:00:01", "s1"),
+        (8, "BBB", "2021-01-29 16:00:00", "6", "2021-01-29 16:00:01", "s1"),
+    ]
+    df = spark.createDataFrame(rows, "quote_id long, symbol string, obs_ts string, price_text string, received_at string, source string")
+    df = df.withColumn("obs_ts", F.to_timestamp_ntz("obs_ts")).withColumn("received_at", F.to_timestamp_ntz("received_at"))
+    got = {(r["symbol"], str(r["period"])): r["price"] for r in last_clean_prices(df, bar_ops.month_start("obs_ts")).collect()}
+    assert got == {("AAA", "2021-01-01"): 10.5, ("AAA", "2021-02-01"): 1100.0, ("BBB", "2021-01-01"): 6.0}
