@@ -59,14 +59,14 @@ def labelled_bars(prices: DataFrame, keys: list[str] | None = None) -> DataFrame
     """Bars from ``yyyy-MM`` labelled prices: ``keys, period, price``.
 
     Invalid labels and missing prices are dropped; repeated rows count once.
-    The input is first clustered by series, and both the de-duplication and the
-    later per-series windows reuse that one exchange.
+    The de-duplication is a partial aggregate, so copies of a row collapse in
+    the map task that read them and only one row per series and month per
+    task is shuffled, however many copies a group holds.  Per-series windows
+    after it then shuffle the de-duplicated bars once more, by series.
     """
     keys = keys or ["series_code"]
-    rows = (
-        prices.select(*keys, month_from_label("period_label").alias("period"), F.col("price"))
-        .where(F.col("period").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
-        .repartition(*keys)
+    rows = prices.select(*keys, month_from_label("period_label").alias("period"), F.col("price")).where(
+        F.col("period").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
     )
     return rows.groupBy(*keys, "period").agg(F.max("price").alias("price"))
 

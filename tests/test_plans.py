@@ -1,4 +1,4 @@
-"""Plan shape: no Python evaluation, filters reach the scan, per-series chains shuffle once."""
+"""Plan shape: no Python evaluation, filters reach the scan, raw rows combine before their shuffle."""
 
 import inspect
 import re
@@ -34,13 +34,19 @@ def test_no_python_evaluation_or_single_partition_exchange(spark, data_dir, name
     "job", [period_prices.buy_and_hold_report, period_prices.strategy_comparison, period_prices.paired_t_test,
             period_prices.strategy_scorecard, period_prices.momentum_report, period_prices.drawdown_episodes]
 )
-def test_per_series_chain_shuffles_once(spark, data_dir, job):
+def test_per_series_chain_combines_rows_before_shuffling(spark, data_dir, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # Raw rows are de-duplicated map-side on (series, period); the windows and
+    # yearly aggregates over the bars then share a single exchange by series.
+    assert len(exchanges) == 2
+    assert sorted(e.split(",")[0].split("#")[0] for e in exchanges) == ["series_code", "series_code"]
+    first = plan.rindex("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[first:] and "partial_max" in plan[first:]
 
 
 def test_symbol_filter_and_columns_reach_the_scan(spark, data_dir):
