@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -391,3 +392,108 @@ def test_one_aggregate_closes_pick_latest_version_of_latest_observation(spark):
     df = df.withColumn("obs_ts", F.to_timestamp_ntz("obs_ts")).withColumn("received_at", F.to_timestamp_ntz("received_at"))
     got = {(r["symbol"], str(r["period"])): r["price"] for r in last_clean_prices(df, bar_ops.month_start("obs_ts")).collect()}
     assert got == {("AAA", "2021-01-01"): 10.5, ("AAA", "2021-02-01"): 1100.0, ("BBB", "2021-01-01"): 6.0}
+
+
+RISK_FREE = 0.0347
+
+
+def _momentum_returns(ret: pd.Series) -> np.ndarray:
+    r1, r13 = ret.shift(1), ret.shift(13)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sig = np.where(r13 != 0, r1 / r13 - 1, np.where(r1 > 0, np.inf, np.where(r1 < 0, -np.inf, np.nan)))
+    w = np.where(sig > 0, 1.0, 0.0)
+    return np.where(ret.isna(), np.nan, w * ret)
+
+
+def _yearly(r: pd.Series) -> tuple:
+    if r.isna().any():
+        return None, None, None
+    total = float(np.prod(1 + r) - 1)
+    if len(r) < 2:
+        return total, None, None
+    vol = float(r.std(ddof=1) * math.sqrt(12))
+    excess = float(r.mean() * 12 - RISK_FREE)
+    if vol == 0:
+        sharpe = None if excess == 0 else math.copysign(math.inf, excess)
+    else:
+        sharpe = excess / vol
+    return total, vol, sharpe
+
+
+def _same(got, want, rel=1e-9):
+    missing = got is None or (isinstance(got, float) and math.isnan(got))
+    if want is None:
+        return missing
+    if missing:
+        return False
+    if math.isinf(want):
+        return got == want
+    return math.isclose(got, want, rel_tol=rel, abs_tol=1e-12)
+
+
+def _check_study(got: pd.DataFrame, series: pd.DataFrame, keys: list[str]):
+    got = got.set_index([*keys, "strategy", "year"]).sort_index()
+    seen = 0
+    for key, g in series.groupby(keys):
+        key = key if isinstance(key, tuple) else (key,)
+        g = g.sort_values("period").reset_index(drop=True)
+        g["mom"] = _momentum_returns(g.ret)
+        g["year"] = g.period.map(lambda p: p.year)
+        for year, y in g.groupby("year"):
+            for strategy, col in (("buy_and_hold", "ret"), ("momentum", "mom")):
+                row = got.loc[(*key, strategy, year)]
+                want = _yearly(y[col])
+                for name, value in zip(("annual_return", "volatility", "sharpe"), want):
+                    assert _same(row[name], value), (key, strategy, year, name, row[name], value)
+                seen += 1
+    assert seen == len(got)
+
+
+def test_member_momentum_study_brute_force(spark, sf):
+    series = panels.member_series(spark, sf).toPandas()
+    _check_study(panels.member_momentum_study(spark, sf).toPandas(), series, ["panel_code", "member"])
+
+
+def test_sector_momentum_study_brute_force(spark, sf):
+    index = panels.sector_equal_weight_index(spark, sf).toPandas()
+    index["sector"] = index.sector.fillna("<none>")
+    got = panels.sector_momentum_study(spark, sf).toPandas()
+    got["sector"] = got.sector.fillna("<none>")
+    _check_study(got, index, ["panel_code", "sector"])
+
+
+def _student_two_sided_p(t: float, df: int) -> float:
+    # Simpson's rule on the Student t density from 0 to |t|.
+    x = np.linspace(0.0, abs(t), 200001)
+    log_c = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
+    f = np.exp(log_c - (df + 1) / 2 * np.log1p(x * x / df))
+    h = x[1] - x[0]
+    area = h / 3 * (f[0] + f[-1] + 4 * f[1:-1:2].sum() + 2 * f[2:-1:2].sum())
+    return max(0.0, 1.0 - 2.0 * area)
+
+
+def test_panel_paired_t_test_brute_force(spark, sf):
+    index = panels.equal_weight_index(spark, sf).toPandas()
+    got = panels.panel_paired_t_test(spark, sf).toPandas().set_index("panel_code")
+    checked = 0
+    for code, g in index.groupby("panel_code"):
+        g = g.sort_values("period").reset_index(drop=True)
+        d = (g.ret - _momentum_returns(g.ret))[13:].dropna()
+        if d.empty:
+            assert code not in got.index
+            continue
+        row = got.loc[code]
+        assert row.n == len(d) and row.df == len(d) - 1
+        assert _same(row.mean_diff, float(d.mean()))
+        if len(d) < 2 or d.std(ddof=1) == 0:
+            assert _same(row.t_stat, None)
+            continue
+        stderr = d.std(ddof=1) / math.sqrt(len(d))
+        t = d.mean() / stderr
+        assert _same(row.stderr, stderr) and _same(row.t_stat, t)
+        assert math.isclose(row.p_value, _student_two_sided_p(t, len(d) - 1), rel_tol=1e-6, abs_tol=1e-9)
+        q = (row.ci_high - row.mean_diff) / stderr
+        assert math.isclose(row.mean_diff - row.ci_low, row.ci_high - row.mean_diff, rel_tol=1e-9)
+        assert math.isclose(1.0 - _student_two_sided_p(q, len(d) - 1), 0.95, abs_tol=1e-6)
+        checked += 1
+    assert checked > 0
