@@ -5,8 +5,9 @@ partitions, combine them with the batch, and overwrite exactly those partitions
 (``partitionOverwriteMode=dynamic``).  Two rules make it safe to repeat:
 
 * the combined content of a batch is first written to ``_staging/batch=<id>``
-  under the table; a replay of the same batch id reuses it, so a crash while
-  partitions are being swapped never loses the rows they held;
+  under the table (one flat folder, not split by partition); a replay of the
+  same batch id reuses it, so a crash while partitions are being swapped never
+  loses the rows they held;
 * combining is a keyed ``max_by`` reduction or a recomputation from an upstream
   table, both idempotent: applying a batch twice gives the same table.
 
@@ -63,6 +64,20 @@ def touched_values(df: DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*columns).distinct().collect()]
 
 
+def stage_path(table: str, batch_id: int) -> str:
+    """Where the merged content of one batch waits before it replaces the table's partitions."""
+    return posixpath.join(table, "_staging", f"batch={batch_id}")
+
+
+def write_stage(content: DataFrame, stage: str) -> None:
+    """Store a batch's merged content, partition columns as plain columns.
+
+    The stage is read back whole, so it is not split into partition folders:
+    each task writes one file instead of one per partition value it holds.
+    """
+    content.write.mode("overwrite").parquet(stage)
+
+
 def replace_partitions(
     spark: SparkSession,
     table: str,
@@ -71,11 +86,11 @@ def replace_partitions(
     build: Callable[[], DataFrame],
 ) -> None:
     """Overwrite the partitions present in ``build()`` with its rows, safely repeatable per batch id."""
-    stage = posixpath.join(table, "_staging", f"batch={batch_id}")
+    stage = stage_path(table, batch_id)
     made_here = False
     content = build()
     if not path_exists(spark, posixpath.join(stage, "_SUCCESS")):
-        content.write.mode("overwrite").partitionBy(*columns).parquet(stage)
+        write_stage(content, stage)
         made_here = True
     staged = spark.read.schema(content.schema).parquet(stage).select(*content.columns)
     (

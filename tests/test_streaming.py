@@ -106,6 +106,7 @@ def test_crash_during_partition_swap_is_repaired_by_the_replay(spark, tmp_path,
     import shutil
 
     import pricewise.streaming.quotes as stream_quotes
+    from pricewise.streaming.partitions import stage_path, write_stage
 
     want = batch_answer(spark, ROWS)
     out = str(tmp_path / "tables")
@@ -116,9 +117,7 @@ def test_crash_during_partition_swap_is_repaired_by_the_replay(spark, tmp_path,
 
     def crash_mid_swap(spark_, table, columns, batch_id, build):
         if batch_id == 1 and table.endswith("observations"):
-            content = build()
-            stage = posixpath.join(table, "_staging", f"batch={batch_id}")
-            content.write.mode("overwrite").partitionBy(*columns).parquet(stage)
+            write_stage(build(), stage_path(table, batch_id))
             # The swap had removed January before the process died.
             shutil.rmtree(glob.glob(posixpath.join(table, "month=2020-01-01"))[0])
             raise RuntimeError("crash made up for the test")
