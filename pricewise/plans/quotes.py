@@ -17,7 +17,7 @@ from pricewise.operators import bars as bar_ops
 from pricewise.operators import comparison, momentum, quotes as quote_ops, ranking
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import read_quotes, read_table, spread_if_narrow
-from pricewise.sources.workspace import fresh_dir, write_table
+from pricewise.sources.workspace import fresh_dir, run_concurrently, write_table
 
 KEYS = ["symbol"]
 HOT_INDEX = "^QVX"
@@ -31,12 +31,15 @@ def quote_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Write the clean observation table and the quarantine of rejected rows; return the clean table.
 
     Both tables are overwritten, so a re-run replaces its output instead of
-    appending it twice.
+    appending it twice.  The two writes are independent and run as concurrent jobs.
     """
     out_dir = out_dir or fresh_dir(spark, "quote_ingest")
     raw = read_quotes(spark, base_dir)
-    write_table(quote_ops.quarantine(raw), f"{out_dir}/quarantine")
-    return write_table(quote_ops.clean_observations(raw), f"{out_dir}/observations")
+    _, clean = run_concurrently(
+        lambda: write_table(quote_ops.quarantine(raw), f"{out_dir}/quarantine"),
+        lambda: write_table(quote_ops.clean_observations(raw), f"{out_dir}/observations"),
+    )
+    return clean
 
 
 def quote_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
