@@ -61,34 +61,36 @@ def sharpe_gap_interval(
         *keys, "period", F.col("ret").alias("x"), F.col("strategy_ret").alias("y")
     )
     r, s = F.col("x"), F.col("y")
-    point = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_months"),
-        _sharpe(F.count(F.lit(1)).cast("double"), F.sum(r), F.sum(r * r), risk_free, periods_per_year).alias("sharpe_bh"),
-        _sharpe(F.count(F.lit(1)).cast("double"), F.sum(s), F.sum(s * s), risk_free, periods_per_year).alias("sharpe_mom"),
-    ).withColumn("sharpe_gap", F.col("sharpe_bh") - F.col("sharpe_mom"))
-
-    b = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b")
+    # Replicate -1 weighs every month once: it is the point estimate, computed in
+    # the same pass and aggregate as the resampled replicates.
+    b = F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("b")
     replicated = rows.select(*keys, "period", "x", "y", b)
     u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("period"), F.col("b")), F.lit(2**53)) / F.lit(_UNIT)
-    weighted = replicated.withColumn("w", _poisson_one(u).cast("double")).where(F.col("w") > 0)
+    weight = F.when(F.col("b") < 0, F.lit(1)).otherwise(_poisson_one(u))
+    weighted = replicated.select(*keys, "b", "x", "y", weight.cast("double").alias("w")).where(F.col("w") > 0)
     w = F.col("w")
     per_replicate = weighted.groupBy(*keys, "b").agg(
         F.sum(w).alias("sw"), F.sum(w * r).alias("sx"), F.sum(w * r * r).alias("sxx"),
         F.sum(w * s).alias("sy"), F.sum(w * s * s).alias("syy"),
     )
-    gap = _sharpe(F.col("sw"), F.col("sx"), F.col("sxx"), risk_free, periods_per_year) - _sharpe(
-        F.col("sw"), F.col("sy"), F.col("syy"), risk_free, periods_per_year
-    )
-    gaps = per_replicate.select(*keys, gap.alias("gap")).where(
-        F.col("gap").isNotNull() & ~F.isnan("gap") & (F.abs(F.col("gap")) < F.lit(float("inf")))
+    sharpe_bh = _sharpe(F.col("sw"), F.col("sx"), F.col("sxx"), risk_free, periods_per_year)
+    sharpe_mom = _sharpe(F.col("sw"), F.col("sy"), F.col("syy"), risk_free, periods_per_year)
+    gaps = per_replicate.select(*keys, "b", "sw", sharpe_bh.alias("bh"), sharpe_mom.alias("mom")).withColumn(
+        "gap", F.col("bh") - F.col("mom")
     )
+    point = F.col("b") < 0
+    gap = F.col("gap")
+    usable = (F.col("b") >= 0) & gap.isNotNull() & ~F.isnan(gap) & (F.abs(gap) < F.lit(float("inf")))
+    kept = F.when(usable, gap)
     alpha = (1.0 - confidence) / 2.0
-    interval = gaps.groupBy(*keys).agg(
-        F.percentile("gap", F.lit(alpha)).alias("ci_low"),
-        F.percentile("gap", F.lit(1.0 - alpha)).alias("ci_high"),
-        F.count(F.lit(1)).alias("n_replicates"),
-    )
-    return point.join(interval, keys, "left").select(
-        *keys, "n_months", "sharpe_bh", "sharpe_mom", "sharpe_gap", "ci_low", "ci_high",
-        F.coalesce(F.col("n_replicates"), F.lit(0)).alias("n_replicates"),
+    return gaps.groupBy(*keys).agg(
+        F.max(F.when(point, F.col("sw"))).cast("bigint").alias("n_months"),
+        F.max(F.when(point, F.col("bh"))).alias("sharpe_bh"),
+        F.max(F.when(point, F.col("mom"))).alias("sharpe_mom"),
+        F.percentile(kept, F.lit(alpha)).alias("ci_low"),
+        F.percentile(kept, F.lit(1.0 - alpha)).alias("ci_high"),
+        F.count(kept).alias("n_replicates"),
+    ).select(
+        *keys, "n_months", "sharpe_bh", "sharpe_mom", (F.col("sharpe_bh") - F.col("sharpe_mom")).alias("sharpe_gap"),
+        "ci_low", "ci_high", "n_replicates",
     )
