@@ -182,3 +182,17 @@ def test_panel_rolling_window_skips_windows_holding_a_missing_month(spark):
     want_vol = math.sqrt(sum((x - mean) ** 2 for x in idx[:12]) / 11) * math.sqrt(12)
     assert approx(first["rolling_return"], want_return) and approx(first["rolling_volatility"], want_vol)
     assert rolled[d(2021, 1)]["rolling_return"] is None and rolled[d(2021, 2)]["rolling_volatility"] is None
+
+
+def test_wide_folder_read_finds_panels_and_members_from_the_files(spark, tmp_path):
+    # Invented panels whose codes and member names need quoting in paths and columns.
+    rows = [
+        ("EQ W/1", d(2021, 1, 31), "BRK.B", 0.01), ("EQ W/1", d(2021, 1, 31), "A-B", None),
+        ("EQ W/1", d(2021, 2, 28), "BRK.B", -0.02), ("EQ W/1", d(2021, 2, 28), "A-B", 0.03),
+        ("P2", d(2021, 1, 31), "X`Y", 0.5),
+    ]
+    long = spark.createDataFrame(rows, "panel_code string, period date, member string, ret double")
+    csv_layouts.write_wide_csv(long, str(tmp_path / "wide"))
+    back = csv_layouts.read_wide_csv_folder(spark, str(tmp_path / "wide"))
+    got = {(r["panel_code"], r["period"], r["member"]): r["ret"] for r in back.collect()}
+    assert got == {(p, per, m): r for p, per, m, r in rows}
