@@ -54,3 +54,19 @@ def test_symbol_filter_and_columns_reach_the_scan(spark, data_dir):
     scan = re.search(r"FileScan parquet \[([^\]]*)\].*?PushedFilters: \[([^\]]*)\]", plan)
     assert "EqualTo(symbol,^QVX)" in scan.group(2)
     assert "source" not in scan.group(1)
+
+
+@pytest.mark.parametrize("job", [quotes.quote_monthly_returns, quotes.return_ratio_positions, quotes.quote_paired_t_test])
+def test_quote_return_jobs_never_shuffle_the_feed_by_observation(spark, data_dir, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert not any("obs_ts" in e for e in exchanges)
+    # One exchange by (symbol, month) for the closes, one by symbol for the windows.
+    assert [e.split("#")[0] for e in exchanges].count("symbol") == 2
+    deepest = plan.rindex("Exchange hashpartitioning(symbol")
+    below = plan[deepest:].split("Exchange", 2)[1]
+    assert "partial_max_by" in below
