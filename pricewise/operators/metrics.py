@@ -142,6 +142,27 @@ def rolling_metrics(
     )
 
 
+def rolling_sharpe(
+    returns: DataFrame,
+    keys: list[str],
+    window: int = PERIODS_PER_YEAR,
+    ret: str = "ret",
+    risk_free: float = RISK_FREE,
+    periods_per_year: int = PERIODS_PER_YEAR,
+) -> DataFrame:
+    """Trailing ``window``-row Sharpe ratio at every row: annualised mean less ``risk_free`` over annualised volatility.
+
+    NULL until the window is full or while it holds a missing return; a zero
+    volatility gives a signed infinity, and NULL when the excess return is zero too.
+    """
+    trailing = Window.partitionBy(*keys).orderBy("period").rowsBetween(-(window - 1), Window.currentRow)
+    r = F.col(ret)
+    full = (F.count(r).over(trailing) == window) & (F.count(F.lit(1)).over(trailing) == window)
+    vol = F.stddev_samp(r).over(trailing) * F.sqrt(F.lit(float(periods_per_year)))
+    excess = F.avg(r).over(trailing) * F.lit(float(periods_per_year)) - F.lit(risk_free)
+    return returns.select(*keys, "period", F.when(full, safe_div(excess, vol)).alias("rolling_sharpe"))
+
+
 def max_drawdown_aggregates(drawdown: str, period: str = "period", prefix: str = "") -> list[Column]:
     """Minimum drawdown and the earliest period where it is reached."""
     dd = F.col(drawdown)

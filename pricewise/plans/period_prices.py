@@ -148,6 +148,11 @@ def rolling_volatility(spark: SparkSession, base_dir: str, window: int = 12) ->
     return metrics.rolling_metrics(monthly_returns(spark, base_dir), KEYS, window)
 
 
+def rolling_sharpe(spark: SparkSession, base_dir: str, window: int = 12) -> DataFrame:
+    """Trailing 12-month Sharpe ratio per series and month, with the risk-free rate of the yearly reports."""
+    return metrics.rolling_sharpe(monthly_returns(spark, base_dir), KEYS, window)
+
+
 def bar_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of calendar months missing inside each series."""
     return bar_ops.bar_gaps(monthly_bars(spark, base_dir), KEYS)

@@ -213,8 +213,25 @@ SELECT series_code, period,
 FROM rets
 """
 
+ROLLING_SHARPE = "WITH " + RETS + f"""
+, tr AS (
+    SELECT series_code, period, count(ret) OVER {TRAILING} AS n,
+           avg(ret) OVER {TRAILING} * 12 - 0.0347 AS excess,
+           stddev_samp(ret) OVER {TRAILING} * sqrt(12) AS vol
+    FROM rets
+)
+SELECT series_code, period,
+       CASE WHEN n = 12 THEN
+           CASE WHEN vol > 0 THEN excess / vol
+                WHEN vol = 0 AND excess > 0 THEN 'inf'::DOUBLE
+                WHEN vol = 0 AND excess < 0 THEN '-inf'::DOUBLE END
+       END AS rolling_sharpe
+FROM tr
+"""
+
 REFERENCE_SQL = {
     "rolling_volatility": ROLLING_VOLATILITY,
+    "rolling_sharpe": ROLLING_SHARPE,
     "monthly_returns": MONTHLY_RETURNS,
     "period_price_ingest": PERIOD_PRICE_INGEST,
     "annual_price_ingest": ANNUAL_PRICE_INGEST,

@@ -196,3 +196,17 @@ def test_wide_folder_read_finds_panels_and_members_from_the_files(spark, tmp_pat
     back = csv_layouts.read_wide_csv_folder(spark, str(tmp_path / "wide"))
     got = {(r["panel_code"], r["period"], r["member"]): r["ret"] for r in back.collect()}
     assert got == {(p, per, m): r for p, per, m, r in rows}
+
+
+def test_rolling_sharpe_full_windows_and_zero_volatility(spark):
+    # Invented monthly returns: twelve equal months, then a loss.
+    rets = [0.01] * 12 + [-0.05]
+    rows = [("S", d(2020 + i // 12, i % 12 + 1), r) for i, r in enumerate(rets)]
+    df = spark.createDataFrame(rows, "series_code string, period date, ret double")
+    got = [r["rolling_sharpe"] for r in metrics.rolling_sharpe(df, ["series_code"], 12).orderBy("period").collect()]
+    assert got[:11] == [None] * 11
+    assert got[11] == INF
+    window = rets[1:13]
+    mean = sum(window) / 12
+    vol = math.sqrt(sum((x - mean) ** 2 for x in window) / 11) * math.sqrt(12)
+    assert approx(got[12], (mean * 12 - 0.0347) / vol)
