@@ -7,6 +7,7 @@ a handful of Spark jobs.  The texts are random strings made up for the test.
 import math
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -87,3 +88,17 @@ def test_sector_labels(spark, values):
     canon = {name.lower(): name for name in SECTORS}
     want = [None if v is None else canon.get(v.strip().lower()) for v in values]
     assert got == want
+
+
+def test_run_concurrently_keeps_order_and_raises_failures():
+    from pricewise.sources.workspace import run_concurrently
+
+    assert run_concurrently(lambda: 1, lambda: 2, lambda: 3) == [1, 2, 3]
+    assert run_concurrently(lambda: "only") == ["only"]
+    assert run_concurrently() == []
+
+    def fail():
+        raise ValueError("failure made up for the test")
+
+    with pytest.raises(ValueError):
+        run_concurrently(lambda: 1, fail)
