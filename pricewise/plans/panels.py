@@ -95,6 +95,11 @@ def panel_paired_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return comparison.paired_t_test(panel_comparison_rows(spark, base_dir), KEYS, "ret_bh", "ret_mom")
 
 
+def panel_lag_grid_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The return-ratio momentum t-test of each panel index repeated over a grid of near and far lags."""
+    return comparison.lag_grid_t_tests(equal_weight_index(spark, base_dir), KEYS, basis="return")
+
+
 def tidy_constituents(spark: SparkSession, base_dir: str) -> DataFrame:
     return cons_ops.tidy_constituents(read_constituents(spark, base_dir))
 

@@ -28,6 +28,14 @@ def test_lag_grid_pair_one_thirteen_reproduces_paired_t_test(spark, sf):
     assert grid.select("series_code").distinct().count() == period_prices.lag_grid_sweep(spark, sf).select("series_code").distinct().count()
 
 
+def test_panel_lag_grid_pair_one_thirteen_reproduces_panel_t_test(spark, sf):
+    grid = panels.panel_lag_grid_sweep(spark, sf)
+    pair = grid.where("near = 1 AND far = 13").drop("near", "far")
+    test = panels.panel_paired_t_test(spark, sf).select("panel_code", "n", "mean_diff", "t_stat", "p_value")
+    assert mismatches(pair.toPandas(), test.toPandas()) == []
+    assert grid.select("near", "far").distinct().count() == 12
+
+
 def test_lag_grid_matches_brute_force_per_pair(spark, sf):
     rets = period_prices.monthly_returns(spark, sf).toPandas()
     got = period_prices.lag_grid_sweep(spark, sf).toPandas().set_index(["series_code", "near", "far"])
