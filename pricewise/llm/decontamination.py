@@ -7,15 +7,14 @@ themselves, so a hit is verified by comparing them, not by a hash alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.text import ascii_lower, carried, others, quoted
+from pricewise.llm.text import carried, others, quoted, spaced_words
 from pricewise.sources.workspace import fresh_dir, write_table
 
-#: Digits, ASCII letters (lower-cased before) and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 #: Window rows that are broadcast at most; more are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 500_000
 
@@ -23,13 +22,13 @@ MAX_BROADCAST_WINDOWS = 500_000
 STRETCH = 4096
 
 
-def words_of(text: Column) -> Column:
-    return F.coalesce(F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+def _n_words(spaced: str) -> Column:
+    return F.char_length(spaced) - F.char_length(F.replace(F.col(spaced), F.lit(" "), F.lit("")))
 
 
-def _windows(words: str, size: Column, starts: Column) -> Column:
-    """``starts`` (0-based) with the joined words of the window of ``size`` words from there."""
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.array_join(F.slice(F.col(words), at + 1, size), " ").alias("window")))
+def _windows(spaced: str, size: int) -> Column:
+    """The text of ``size`` words from every word on, as far as so many follow."""
+    return F.regexp_extract_all(F.col(spaced), F.lit(rf"(?=((?:[^ ]++ ){{{size}}}))[^ ]++ "), F.lit(1))
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, window_words: int) -> DataFrame:
@@ -38,14 +37,11 @@ def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, window_w
     An item with fewer words than ``window_words`` is one window; one without
     words, or without an id, has none.
     """
-    items = benchmark.where(quoted(id_col).isNotNull()).select(quoted(id_col).cast("string").alias("item"), words_of(quoted(text_col)).alias("words"))
-    size = F.least(F.size("words"), F.lit(window_words))
-    return (
-        items.where(F.size("words") > 0)
-        .select("item", size.alias("size"), F.explode(_windows("words", size, F.sequence(F.lit(0), F.size("words") - size))).alias("w"))
-        .groupBy(F.col("w.window").alias("window"), "size")
-        .agg(F.collect_set("item").alias("items"))
-    )
+    items = benchmark.where(quoted(id_col).isNotNull()).select(quoted(id_col).cast("string").alias("item"), spaced_words(quoted(text_col)).alias("words"))
+    items = items.withColumn("size", _n_words("words"))
+    long = items.where(F.col("size") >= window_words).select("item", F.lit(window_words).alias("size"), F.explode(_windows("words", window_words)).alias("window"))
+    short = items.where(F.col("size").between(1, window_words - 1)).select("item", "size", F.col("words").alias("window"))
+    return long.union(short).groupBy("window", "size").agg(F.collect_set("item").alias("items"))
 
 
 def _covered(spans: Column) -> Column:
@@ -82,20 +78,13 @@ def benchmark_hits(
     if sum(r["members"] for r in found) <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
-    words = docs.where(quoted(id_col).isNotNull()).select(quoted(id_col).alias("id"), words_of(quoted(text_col)).alias("words"))
-    reach = max(sizes) - 1  # words that a window may take from the next stretch
-    stretch = lambda at: F.struct(at.alias("first"), F.slice("words", at + 1, STRETCH + reach).alias("words"))
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STRETCH))
-    stretches = words.select("id", F.explode(F.transform(firsts, stretch)).alias("s")).select("id", "s.*")
-    scanned = []
-    for size in sizes:
-        last = F.least(F.size("words") - size, F.lit(STRETCH - 1))
-        starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
-        scanned.append(stretches.select("id", "first", F.explode(_windows("words", F.lit(size), starts)).alias("w"), F.lit(size).alias("size")))
-    probed = scanned[0]
-    for more in scanned[1:]:
-        probed = probed.union(more)
-    hits = probed.select("id", (F.col("first") + F.col("w.at")).alias("at"), "size", F.col("w.window").alias("window")).join(windows, ["window", "size"])
+    # Each stretch is followed by the words that its last windows take from the next one.
+    follow = STRETCH + max(sizes) - 1
+    stretch = F.regexp_extract_all(F.col("words"), F.lit(rf"(?=((?:[^ ]++ ){{1,{follow}}}+))(?:[^ ]++ ){{1,{STRETCH}}}+"), F.lit(1))
+    words = docs.where(quoted(id_col).isNotNull()).select(quoted(id_col).alias("id"), spaced_words(quoted(text_col)).alias("words"))
+    stretches = words.select("id", F.posexplode(stretch).alias("nth", "stretch"))
+    probed = [stretches.select("id", "nth", F.lit(n).alias("size"), F.posexplode(_windows("stretch", n)).alias("at", "window")) for n in sizes]
+    hits = reduce(DataFrame.union, probed).join(windows, ["window", "size"]).withColumn("at", F.col("nth") * STRETCH + F.col("at"))
     return hits.groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("at", "size"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
@@ -109,7 +98,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     rows get the same marks.  ``options`` are those of ``benchmark_hits``.
     """
     own = ("n_words", "n_hit", "items", "contaminated")
-    base = docs.select(quoted(id_col).alias("key"), carried(docs, *own).alias("row"), F.size(words_of(quoted(text_col))).cast("long").alias("n_words"))
+    base = docs.select(quoted(id_col).alias("key"), carried(docs, *own).alias("row"), spaced_words(quoted(text_col)).alias("words"))
+    base = base.select("key", "row", F.coalesce(_n_words("words"), F.lit(0)).cast("long").alias("n_words"))
     hits = benchmark_hits(docs, benchmark, id_col, text_col, **options).drop("spans")
     return base.join(hits, base["key"] == hits["id"], "left").select(
         *[F.col("row").getField(name).alias(name) for name in others(docs, *own)],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise.llm.text import quoted
-from pricewise.llm.tokens import word_encoder
+from pricewise.llm.tokens import word_ids
 from pricewise.sources.workspace import fresh_dir, write_table
 
 #: Ranks are counted in groups of about so many pieces, each a part of one task.
@@ -42,7 +42,7 @@ def token_pieces(
     fields += [T.StructField("ids", T.ArrayType(T.IntegerType()))] if keep_ids else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_ids(tokenizer)
         for batch in batches:
             rows, pieces, starts, lengths, checks, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):

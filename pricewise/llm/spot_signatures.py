@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.text import ascii_lower, quoted
+from pricewise.llm.text import quoted, spaced_words
 
 #: Very common words of English, German, French and Spanish.
 ANCHORS = (
@@ -25,19 +25,25 @@ ANCHORS = (
 ).split()
 
 
-def signatures(text: Column, chain_words: int = 2, anchors: list[str] = ANCHORS) -> Column:
-    """Sorted distinct 32-bit hashes of the spot signatures of a text.
+def with_signatures(
+    docs: DataFrame, text_col: str = "text", name: str = "signatures", chain_words: int = 2, anchors: list[str] = ANCHORS
+) -> DataFrame:
+    """Adds the sorted distinct 32-bit hashes of the spot signatures of a text as column ``name``.
 
     A run of anchors counts once, and anchors inside a chain are skipped.  A
     text without any chain has one signature of all its words, so that every
     text can be compared; a null text counts as empty.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++", " "), F.lit(" "))
-    marked = F.regexp_replace(words, rf"(?<= )(?:(?:{'|'.join(anchors)}) )++", "| ")
-    chains = F.regexp_extract_all(marked, F.lit(rf"\| (?=((?:(?:\| )?+[^ |]++ ){{{chain_words}}}))"), F.lit(1))
-    hashed = lambda chain: F.xxhash64(F.replace(chain, F.lit("| "), F.lit(""))).bitwiseAND(F.lit(0xFFFFFFFF))
-    found = F.transform(chains, hashed)
-    return F.array_sort(F.array_distinct(F.when(F.size(found) > 0, found).otherwise(F.array(hashed(marked)))))
+    marked, chains = f"{name}: marked words", f"{name}: chains"
+    chain = rf"\| (?=((?:(?:\| )?+[^ |]++ ){{{chain_words}}}))"
+    hashed = lambda words: F.xxhash64(F.replace(words, F.lit("| "), F.lit(""))).bitwiseAND(F.lit(0xFFFFFFFF))
+    return (
+        docs.withColumn(marked, F.regexp_replace(F.concat(F.lit(" "), spaced_words(F.coalesce(quoted(text_col), F.lit("")))), rf"(?<= )(?:(?:{'|'.join(anchors)}) )++", "| "))
+        .withColumn(chains, F.regexp_extract_all(F.col(marked), F.lit(chain), F.lit(1)))
+        .withColumn(chains, F.when(F.size(chains) > 0, F.col(chains)).otherwise(F.array(marked)))
+        .withColumn(name, F.array_sort(F.array_distinct(F.transform(chains, hashed))))
+        .drop(marked, chains)
+    )
 
 
 def as_text(signature_set: Column) -> Column:
@@ -70,7 +76,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     document.  Candidates share one of their first signatures and a length class:
     two sets this similar must agree within their first ``(1 - threshold)`` parts.
     """
-    sets = docs.where(quoted(id_col).isNotNull()).select(quoted(id_col).alias("id"), signatures(quoted(text_col)).alias("signatures"))
+    texts = docs.where(quoted(id_col).isNotNull()).select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
+    sets = with_signatures(texts).drop("text")
     groups = sets.groupBy("signatures").agg(F.min("id").alias("representative"))
     members = sets.join(groups, "signatures").select(F.col("id").alias(id_col), "representative")
     size = F.size("signatures")

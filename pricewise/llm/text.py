@@ -14,6 +14,14 @@ def ascii_lower(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def spaced_words(text: Column) -> Column:
+    """The words of a text, each followed by one space.
+
+    Words are runs of digits, letters (A-Z lower-cased) and characters beyond ASCII.
+    """
+    return F.ltrim(F.regexp_replace(F.concat(ascii_lower(text), F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++", " "))
+
+
 def others(df: DataFrame, *replaced: str) -> list[str]:
     """Names of the columns of ``df`` that an operator's own columns do not replace, quoted for ``col``."""
     taken = {name.lower() for name in replaced}

@@ -1,8 +1,8 @@
-"""Token ids of whole texts, for tokenizers that drop white space.
+"""Token ids of whole texts, for word tokenizers that drop white space.
 
-Encoding is far slower than looking words up, and most words of a corpus are
-repeats.  A worker therefore encodes each new word once and joins the stored
-ids of the words of a text.
+Encoding is slow and most words of a corpus are repeats, so a worker keeps the
+ids of the words it has seen and joins them.  The result equals encoding the
+whole text, because tokens of such a tokenizer never span white space.
 """
 
 from __future__ import annotations
@@ -14,55 +14,58 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MAX_STORED_WORDS = 400_000
-LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-;=-@\[-`{}~]+)")
 
+#: Western letters, then ASCII marks other than those that can start a contraction or a special token.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-;=-@\[-`{}~]*)")
 
-class WordEncoder:
-    """Encodes texts word by word with the tokenizer in ``path``.
+# Byte-level vocabularies write bytes that have no visible character as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SPELLING = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
-    The result equals encoding the whole text, because tokens of such a
-    tokenizer never span white space.  Letters and the ASCII marks after them
-    are separate pieces too, so ``word,`` and ``word.`` share the work.
+
+class WordIds(dict):
+    """Maps a word to its ids as little-endian unsigned 32-bit numbers; computes and keeps missing ones.
+
+    When it is full, further words are encoded anew each time.  Frequent words
+    come early, so that concerns rare ones.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.stored: dict[str, bytes] = {}
-        ends = [piece.endswith("</w>") for piece, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
-        self.ends_word = np.array(ends)
-
-    def _store(self, words: list[str]) -> None:
-        """Encode letter-only or other words; all the letter-only ones at once."""
-        plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-        cuts = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
-        if len(cuts) == len(plain):
-            pieces = [ids[a:b].tobytes() for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
-            self.stored.update(zip(plain, pieces))
-            words = [w for w in words if not w.isalpha()]
-        for word, encoded in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.stored[word] = np.array(encoded.ids, "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        split = {w: m.groups() for w in words if (m := LETTERS_THEN_MARKS.fullmatch(w))}
-        parts = {part for pair in split.values() for part in pair} | (words - split.keys())
-        self._store([p for p in parts if p not in self.stored])
-        for word, (letters, marks) in split.items():
-            self.stored[word] = self.stored[letters] + self.stored[marks]
+        self.model = self.tokenizer.model
+        self.stems: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        parts = LETTERS_THEN_MARKS.fullmatch(word)
+        if parts is None:
+            ids = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        else:
+            ids = self._of_letters(parts[1].lower()) + (self[parts[2]] if parts[2] else b"")
+        if len(self) < MAX_STORED_WORDS:
+            self[word] = ids
+        return ids
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def _of_letters(self, stem: str) -> bytes:
+        """Letters are a token run of their own, so the model can take them without the steps before it."""
+        ids = self.stems.get(stem)
+        if ids is None:
+            spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_SPELLING)
+            ids = self._packed([token.id for token in self.model.tokenize(spelled)])
+            if len(self.stems) < MAX_STORED_WORDS:
+                self.stems[stem] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        words = text.split(" ") if "\n" not in text else text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.stored[w] for w in words])
-        except KeyError:
-            if len(self.stored) > MAX_STORED_WORDS:
-                self.stored.clear()
-            self._learn({w for w in words if w not in self.stored})
-            return b"".join([self.stored[w] for w in words])
+        """The ids of a whole text."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """The worker's encoder for ``path``, kept between tasks."""
-    return WordEncoder(path)
+def word_ids(path: str) -> WordIds:
+    """The worker's ids for the tokenizer in ``path``, kept between tasks."""
+    return WordIds(path)
