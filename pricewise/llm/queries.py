@@ -12,7 +12,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import decontamination, line_dedup, packing, personal_data, simhash, web_archive
+from pricewise.llm import class_model, decontamination, line_dedup, packing, personal_data, quality, simhash, toxicity, web_archive
+from pricewise.llm.labelled import fold, labelled_sample
 from pricewise.sources.workspace import fresh_dir
 
 
@@ -25,6 +26,45 @@ def best_fit_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, base_dir, "documents"), max_tokens=2048)
 
 
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Scores of all documents, with the fold that no label was learned from marked as held out."""
+    scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def trained_toxicity(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    labels = table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1)
+    return toxicity.train(labelled_sample(table(spark, base_dir, "documents"), labels, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic each document is, by a model trained on two thirds of the labels."""
+    score = toxicity.toxicity(F.col("text"), trained_toxicity(spark, base_dir))
+    return _scored(table(spark, base_dir, "documents"), score, 0.7)
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How good the text of each document is, by a model trained on two thirds of the labels."""
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1)
+    return _scored(docs, quality.quality(F.col("text"), quality.train(labelled_sample(docs, labels, "quality"))), 0.5)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document under a class-based model learned from nine tenths of them."""
+    docs = table(spark, base_dir, "documents")
+    model = class_model.train(docs.where(fold("doc_id", 10) != 0).select(F.col("text").cast("binary").alias("text")))
+    scored = class_model.score(docs, model)
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", 10) == 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document occurs in benchmark items, and in which ones."""
     marked = decontamination.mark_contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
