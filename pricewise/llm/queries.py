@@ -32,15 +32,10 @@ def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def trained_toxicity(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
-    labels = table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1)
-    return toxicity.train(labelled_sample(table(spark, base_dir, "documents"), labels, "toxic"))
-
-
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic each document is, by a model trained on two thirds of the labels."""
-    score = toxicity.toxicity(F.col("text"), trained_toxicity(spark, base_dir))
-    return _scored(table(spark, base_dir, "documents"), score, 0.7)
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1)
+    return _scored(docs, toxicity.toxicity(F.col("text"), toxicity.train(labelled_sample(docs, labels, "toxic"))), 0.7)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
