@@ -180,7 +180,7 @@ def train(texts: DataFrame, classes: int = 24) -> ClassModel:
     for row in counts.groupBy(ending.alias("group")).count().collect():
         distinct[row["group"]] = row["count"]
     for word, i in vocabulary.items():
-        if i < SINGLE_WORDS:
+        if i < SINGLE_WORDS and vocabulary.counts[i]:
             distinct[ending_group(word)] -= 1
             distinct[i] += 1
 

@@ -121,5 +121,5 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         "payload_digest",
         "record_type",
-        F.nullif("refers_to", F.lit("")).cast(key).alias("refers_to"),
+        F.col("refers_to").cast(key).alias("refers_to"),
     )
