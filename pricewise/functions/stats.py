@@ -10,6 +10,8 @@ code on the executors; it is evaluated on one row per series.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from pricewise.functions.arithmetic import as_col
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _BISECTION_STEPS = 60
-_UPPER_BOUND = 1.0e4
 
 
 def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -43,7 +44,9 @@ def t_critical(df: str | Column, confidence: float = 0.95) -> Column:
             F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
         )
 
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(_UPPER_BOUND).alias("hi"))
+    # One degree of freedom has the largest critical value, and a closed form for it.
+    largest = 1.001 / math.tan(math.pi * (1.0 - confidence) / 2.0)
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(largest).alias("hi"))
     q = F.aggregate(
         F.sequence(F.lit(1), F.lit(_BISECTION_STEPS)),
         start,

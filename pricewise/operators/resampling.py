@@ -22,14 +22,18 @@ from pricewise.operators.metrics import PERIODS_PER_YEAR, RISK_FREE
 _UNIT = float(2**53)
 
 
-def _poisson_one(u: Column, max_count: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) applied to a uniform ``u`` in [0, 1)."""
-    expr = F.lit(max_count)
+def _poisson_one(u: Column) -> Column:
+    """Inverse CDF of Poisson(1) applied to a uniform ``u`` in [0, 1).
+
+    Counts stop where the remaining probability is below the resolution of ``u``.
+    """
     cdf = 0.0
     thresholds = []
-    for k in range(max_count):
+    while 1.0 - cdf > 1.0 / _UNIT:
+        k = len(thresholds)
         cdf += math.exp(-1.0) / math.factorial(k)
         thresholds.append((k, cdf))
+    expr = F.lit(len(thresholds))
     for k, c in reversed(thresholds):
         expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
     return expr

@@ -16,7 +16,7 @@ from pricewise.functions.arithmetic import safe_div
 from pricewise.operators import bars as bar_ops
 from pricewise.operators import comparison, momentum, quotes as quote_ops, ranking
 from pricewise.operators.returns import simple_returns
-from pricewise.sources.tables import read_quotes, read_table, spread_if_narrow
+from pricewise.sources.tables import read_quotes, read_table
 from pricewise.sources.workspace import fresh_dir, run_concurrently, write_table
 
 KEYS = ["symbol"]
@@ -55,7 +55,7 @@ def month_end_bars(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Month-end bars of clean quotes, written partitioned by month and returned from storage."""
     out_dir = out_dir or fresh_dir(spark, "month_end_bars")
     bars = quote_bars(spark, base_dir).select("symbol", "period", "price", "last_obs_ts", "n_obs")
-    return write_table(bars, f"{out_dir}/bars", partition_by=["period"], cluster=True)
+    return write_table(bars, f"{out_dir}/bars", partition_by=["period"], spread_by="symbol")
 
 
 def quote_closes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def hot_index_month_end(spark: SparkSession, base_dir: str, symbol: str = HOT_IN
         .where(F.col("symbol") == F.lit(symbol))
         .select("quote_id", "symbol", "obs_ts", "price_text", "received_at")
     )
-    raw = spread_if_narrow(only)
+    raw = only
     clean = quote_ops.clean_observations(raw)
     monthly = clean.groupBy("symbol", bar_ops.month_start("obs_ts").alias("period")).agg(
         F.max_by("price", "obs_ts").alias("close"),
