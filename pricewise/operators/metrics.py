@@ -163,13 +163,20 @@ def rolling_sharpe(
     return returns.select(*keys, "period", F.when(full, safe_div(excess, vol)).alias("rolling_sharpe"))
 
 
-def max_drawdown_aggregates(drawdown: str, period: str = "period", prefix: str = "") -> list[Column]:
-    """Minimum drawdown and the earliest period where it is reached."""
+def max_drawdown_aggregates(
+    drawdown: str, period: str = "period", prefix: str = "", skip_nulls: bool = False
+) -> list[Column]:
+    """Minimum drawdown and the earliest period where it is reached.
+
+    Both are NULL if any drawdown is, since a part of the history says nothing
+    about the whole; ``skip_nulls`` uses what there is instead.
+    """
     dd = F.col(drawdown)
+    known = F.lit(True) if skip_nulls else F.count_if(dd.isNull()) == 0
     key = F.when(dd.isNotNull(), F.struct(dd.alias("dd"), F.col(period).alias("p")))
     return [
-        F.min(dd).alias(f"{prefix}max_drawdown"),
-        F.min_by(F.col(period), key).alias(f"{prefix}trough_period"),
+        F.when(known, F.min(dd)).alias(f"{prefix}max_drawdown"),
+        F.when(known, F.min_by(F.col(period), key)).alias(f"{prefix}trough_period"),
     ]
 
 
