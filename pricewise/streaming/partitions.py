@@ -4,10 +4,10 @@ Without a transactional table format, a MERGE is written as: read the touched
 partitions, combine them with the batch, and overwrite exactly those partitions
 (``partitionOverwriteMode=dynamic``).  Two rules make it safe to repeat:
 
-* the combined content of a batch is first written to ``_staging/batch=<id>``
-  under the table (one flat folder, not split by partition); a replay of the
-  same batch id reuses it, so a crash while partitions are being swapped never
-  loses the rows they held;
+* the combined content of a batch is first written to a new folder in
+  ``_staging`` under the table; the next merge into the table, whatever its
+  batch, first finishes a swap that a crash broke off, so the rows that the
+  partitions held are never lost, and no later merge can be undone;
 * combining is a keyed ``max_by`` reduction or a recomputation from an upstream
   table, both idempotent: applying a batch twice gives the same table.
 
@@ -17,6 +17,7 @@ Spark ignores folders starting with ``_`` when it reads the table.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Marks a stage left by a crashed run whose rows are all in the table by now.
+SWAPPED = "_SWAPPED"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,8 +70,8 @@ def touched_values(df: DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def stage_path(table: str, batch_id: int) -> str:
-    """Where the merged content of one batch waits before it replaces the table's partitions."""
-    return posixpath.join(table, "_staging", f"batch={batch_id}")
+    """A new place for the merged content of one batch, before it replaces the table's partitions."""
+    return posixpath.join(table, "_staging", f"{batch_id}-{uuid.uuid4().hex}")
 
 
 def write_stage(content: DataFrame, stage: str) -> None:
@@ -78,6 +83,34 @@ def write_stage(content: DataFrame, stage: str) -> None:
     content.write.mode("overwrite").parquet(stage)
 
 
+def _unfinished_stages(spark: SparkSession, table: str) -> list[str]:
+    """Complete stages that were not marked as swapped in: at most the one of a crashed merge."""
+    root = posixpath.join(table, "_staging")
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    listed = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    stages = sorted(status.getPath().toString() for status in listed)
+    complete = [stage for stage in stages if path_exists(spark, posixpath.join(stage, "_SUCCESS"))]
+    return [stage for stage in complete if not path_exists(spark, posixpath.join(stage, SWAPPED))]
+
+
+def _mark_swapped(spark: SparkSession, stage: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(stage, SWAPPED))
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
+def _swap_in(spark: SparkSession, stage: str, table: str, columns: list[str]) -> None:
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(table)
+    )
+
+
 def replace_partitions(
     spark: SparkSession,
     table: str,
@@ -85,19 +118,15 @@ def replace_partitions(
     batch_id: int,
     build: Callable[[], DataFrame],
 ) -> None:
-    """Overwrite the partitions present in ``build()`` with its rows, safely repeatable per batch id."""
+    """Overwrite the partitions present in ``build()`` with its rows; one merge at a time per table.
+
+    ``build`` is called after a broken-off swap has been finished, so it sees
+    every row that was ever merged.
+    """
+    for left in _unfinished_stages(spark, table):
+        _swap_in(spark, left, table, columns)
+        _mark_swapped(spark, left)
     stage = stage_path(table, batch_id)
-    made_here = False
-    content = build()
-    if not path_exists(spark, posixpath.join(stage, "_SUCCESS")):
-        write_stage(content, stage)
-        made_here = True
-    staged = spark.read.schema(content.schema).parquet(stage).select(*content.columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(table)
-    )
-    if made_here:
-        remove_path(spark, stage)
+    write_stage(build(), stage)
+    _swap_in(spark, stage, table, columns)
+    remove_path(spark, stage)
