@@ -16,20 +16,28 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise.functions.text import lenient_double, month_from_label, strip_spaces
-
-# A wide layout needs one column per member; beyond this a panel is kept long.
-MAX_WIDE_COLUMNS = 20000
+from pricewise.sources.workspace import fresh_dir, write_table
 
 
 def _text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
+def _date(column: str) -> Column:
+    """An ISO date, NULL for any text that is none."""
+    return F.try_to_timestamp(strip_spaces(column), F.lit("yyyy-MM-dd")).cast("date")
+
+
+def _named(raw: DataFrame, key: str, name: str | None) -> Column:
+    """The series key: from the folder name, or given for a plain file."""
+    return F.col(key) if name is None else F.lit(name).alias(key)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -44,13 +52,14 @@ def write_daily_csv(bars: DataFrame, path: str, key: str = "symbol") -> None:
     """One folder per series with ``observation_date,VALUE`` files; NULL prices stay blank."""
     bars.select(
         key, F.date_format("period", "yyyy-MM-dd").alias("observation_date"), F.col("price").cast("string").alias("VALUE")
-    ).repartition(key).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    ).repartition(key, F.left("observation_date", F.lit(4))).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
 
 
-def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol") -> DataFrame:
+def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol", name: str | None = None) -> DataFrame:
+    """Daily prices from one folder per series, or from one plain file as the series ``name``."""
     raw = spark.read.schema(_text_schema(["observation_date", "VALUE", key])).option("header", True).csv(path)
     return raw.select(
-        key, F.to_date(strip_spaces("observation_date"), "yyyy-MM-dd").alias("ts"), lenient_double("VALUE").alias("price")
+        _named(raw, key, name), _date("observation_date").alias("ts"), lenient_double("VALUE").alias("price")
     )
 
 
@@ -59,13 +68,14 @@ def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol") -> DataF
 def write_period_csv(prices: DataFrame, path: str, key: str = "series_code") -> None:
     """One folder per series with ``Date,Price`` files and ``yyyy-MM`` dates."""
     prices.select(key, F.col("period_label").alias("Date"), F.col("price").cast("string").alias("Price")).repartition(
-        key
+        key, F.left("Date", F.lit(3))
     ).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
 
 
-def read_period_csv(spark: SparkSession, path: str, key: str = "series_code") -> DataFrame:
+def read_period_csv(spark: SparkSession, path: str, key: str = "series_code", name: str | None = None) -> DataFrame:
+    """Year-month prices from one folder per series, or from one plain file as the series ``name``."""
     raw = spark.read.schema(_text_schema(["Date", "Price", key])).option("header", True).csv(path)
-    return raw.select(key, month_from_label(strip_spaces("Date")).alias("period"), lenient_double("Price").alias("price"))
+    return raw.select(_named(raw, key, name), month_from_label(strip_spaces("Date")).alias("period"), lenient_double("Price").alias("price"))
 
 
 # ------------------------------------------------------------ constituent list
@@ -92,19 +102,22 @@ def read_constituents_csv(spark: SparkSession, path: str) -> DataFrame:
 def panel_members(long_returns: DataFrame) -> dict[str, list[str]]:
     """Member names of every panel: the column headers of the wide layout.
 
-    This is metadata, one name per member; its size is checked before it is
-    brought to the driver.
+    A wide table's columns are named on the driver, so this brings one name per
+    column there.
     """
     members = long_returns.select("panel_code", "member").distinct()
-    n = members.count()
-    if n > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{n} panel members exceed the wide layout limit of {MAX_WIDE_COLUMNS} columns")
     out: dict[str, list[str]] = {}
     for row in members.orderBy("panel_code", "member").collect():
         out.setdefault(row["panel_code"], []).append(row["member"])
     return out
 
 
+def _by_panel(long_returns: DataFrame) -> DataFrame:
+    """The returns stored with a folder per panel, so that each panel's export reads only its own."""
+    columns = long_returns.select("panel_code", "period", "member", "ret")
+    return write_table(columns, fresh_dir(long_returns.sparkSession, "panel-returns"), ["panel_code"], spread_by="member")
+
+
 def _wide(long_returns: DataFrame, panel: str, members: list[str]) -> DataFrame:
     return (
         long_returns.where(F.col("panel_code") == F.lit(panel))
@@ -146,6 +159,7 @@ def export_wide_panels(long_returns: DataFrame, out_dir: str) -> DataFrame:
     table had: one row per input row.
     """
     spark = long_returns.sparkSession
+    long_returns = _by_panel(long_returns)
     layout = panel_members(long_returns)
 
     def write(panel: str, members: list[str]) -> None:
@@ -164,6 +178,7 @@ def export_wide_panels(long_returns: DataFrame, out_dir: str) -> DataFrame:
 
 def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
     """One ``Date,<member>...`` CSV folder per panel, ``NA`` for a missing return."""
+    long_returns = _by_panel(long_returns)
     layout = panel_members(long_returns)
 
     def write(panel: str, members: list[str]) -> None:
@@ -179,10 +194,8 @@ def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
 
 def wide_csv_members(spark: SparkSession, path: str) -> list[str]:
     """Member names from the header line of a wide file: every column after the date."""
-    header = spark.read.text(path).first()
-    if header is None:
-        return []
-    return [name.strip().strip('"') for name in header[0].split(",")[1:]]
+    header = spark.read.option("header", False).csv(path).first()
+    return [] if header is None else [(name or "").strip() for name in header[1:]]
 
 
 def read_wide_csv_file(spark: SparkSession, path: str, panel: str) -> DataFrame:
@@ -213,7 +226,7 @@ def read_wide_csv(
         frames.append(
             cells.select(
                 "panel_code",
-                F.to_date(strip_spaces("period"), "yyyy-MM-dd").alias("period"),
+                _date("period").alias("period"),
                 "member",
                 lenient_double("ret").alias("ret"),
             )

@@ -2,30 +2,30 @@
 
 Jobs that write (ingest, studies, streams) default to a fresh folder under the
 session's ``spark.checkpoint.dir``, which a cluster points at shared storage.
-On a cluster without that setting they refuse to guess.  In local mode only,
-an unset checkpoint folder is replaced by a new temporary folder so that a
-laptop session works out of the box.
+Without that setting they use the session's warehouse folder, which the
+cluster's tables share too.
 """
 
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Files that a clustered table gets for each partition value at most.
+FILES_PER_PARTITION = 4
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="pricewise-checkpoints-")
+        root = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "pricewise-checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -38,21 +38,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, cluster: bool = False
+    df: DataFrame, path: str, partition_by: list[str] | None = None, spread_by: str | None = None
 ) -> DataFrame:
     """Write ``df`` as Parquet, replacing what was there, and return the stored table.
 
     Reading the written table back cuts the lineage: later steps start from
     durable files, so a lost executor never recomputes the upstream work.
-    ``cluster`` first gathers each partition value into one task, giving one
-    file per partition instead of one per task and value; use it only for
-    tables whose partitions are small, such as bars.
+    ``spread_by`` names a column by whose hash the rows of each partition value
+    are dealt over a few tasks: few files, and no task with a whole partition.
     """
     source = df
-    if partition_by and cluster:
+    if partition_by and spread_by:
         # An explicit count keeps adaptive execution from folding the small
         # partitions into one task that would write every folder alone.
-        source = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        part = F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_PARTITION))
+        source = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by, part)
     writer = source.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
