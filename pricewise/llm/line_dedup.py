@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.text import ascii_lower, carried, others, quoted
+from pricewise.sources.workspace import fresh_dir, write_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -47,6 +48,8 @@ def drop_repeated_lines(
         .where(F.col("documents") >= min_documents)
         .select("hash", "check", "keeper")
     )
+    # From a table of its own, the join can split a line that is everywhere between tasks.
+    shared = write_table(shared, fresh_dir(docs.sparkSession, "shared-lines"))
     dropped = (
         lines.join(shared, ["hash", "check"])
         .where(F.col("doc") != F.col("keeper"))
