@@ -99,7 +99,7 @@ def near_duplicate_groups(
     prints = docs.where(doc.isNotNull()).select(doc.alias("id"), fingerprint(quoted(text_col), shingle_words).alias("fingerprint"))
     prints = write_table(prints, fresh_dir(spark, "fingerprints"))
     # Equal fingerprints are one node, named after its smallest id: copies never multiply the pairs.
-    nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    nodes = write_table(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), fresh_dir(spark, "distinct-fingerprints"))
     named = nodes.select(F.col("fingerprint").alias("f"), "first")
     links = (
         close_pairs(nodes, max_bits)
