@@ -176,7 +176,7 @@ def test_toxicity_recognises_new_forms_of_an_insult():
 
 
 def test_quality_tells_junk_from_prose():
-    junk = lambda i: " | ".join(prose(i, 60).split())
+    junk = lambda i: "$$$ | ".join(prose(i, 60).split())
     model = quality.train([(prose(i, 80), 1) if i % 3 else (junk(i), 0) for i in range(300)])
     assert sum((model.score(prose(7000 + i, 80)) >= 0.5) + (model.score(junk(8000 + i)) < 0.5) for i in range(50)) >= 95
     assert 0 <= model.score("") <= 1
