@@ -19,12 +19,14 @@ def labelled_sample(
     """Up to ``per_class`` texts of each label 0 and 1, in a fixed order that does not depend on the label.
 
     Texts of more than ``max_chars`` characters, null ones and null labels are
-    not sampled, so what reaches the driver is bound by the two limits.
+    not sampled, and an id gives one text however often it is repeated, so what
+    reaches the driver is bound by the two limits.
     """
     key, label = quoted(id_col), quoted(label_col).cast("int")
     order = F.xxhash64(key.cast("string"))
-    known = labels.where(key.isNotNull()).select(key.alias("key"), label.alias("label"), order.alias("order"))
+    known = labels.where(key.isNotNull()).select(key.alias("key"), label.alias("label"), order.alias("order")).distinct()
     short = docs.where(F.char_length(quoted(text_col)) <= max_chars)
     chosen = known.where("label = 0").orderBy("order").limit(per_class).union(known.where("label = 1").orderBy("order").limit(per_class))
     found = short.join(F.broadcast(chosen), key == F.col("key")).select("order", quoted(text_col).alias("text"), "label")
-    return [(r["text"], r["label"]) for r in sorted(found.collect(), key=lambda r: (r["order"], r["text"]))]
+    single = found.groupBy("order").agg(F.min(F.struct("text", "label")).alias("row"))
+    return [(r["row"]["text"], r["row"]["label"]) for r in sorted(single.collect(), key=lambda r: r["order"])]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.text import quoted
-from pricewise.sources.workspace import write_table
+from pricewise.sources.workspace import fresh_dir, write_table
 
 END = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,8 +54,16 @@ def write_archive(
     write_table(captures.select("digest", "payload").dropDuplicates(["digest"]), posixpath.join(path, "payloads"))
 
     listed = captures.select("id", "url", "digest", F.octet_length("payload").alias("bytes"))
-    first = listed.groupBy("digest").agg(F.min("id").alias("first"))
-    revisit = (F.col("bytes") >= min_revisit_bytes) & (F.col("id") != F.col("first"))
+    repeated = (
+        listed.where(F.col("bytes") >= min_revisit_bytes)
+        .groupBy("digest")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select("digest", "first")
+    )
+    # From a table of its own, the join can split a payload that is everywhere between tasks.
+    repeated = write_table(repeated, fresh_dir(pages.sparkSession, "repeated-payloads"))
+    revisit = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}"), _headers(("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("bytes"))), F.lit(END))
     address = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     warc = F.concat(
@@ -73,7 +81,7 @@ def write_archive(
         ),
         F.lit(END),
     )
-    records = listed.join(first, "digest").withColumn("http", http).select("digest", warc.alias("warc_header"), F.col("http").alias("http_header"))
+    records = listed.join(repeated, "digest", "left").withColumn("http", http).select("digest", warc.alias("warc_header"), F.col("http").alias("http_header"))
     write_table(records, posixpath.join(path, "records"))
 
 

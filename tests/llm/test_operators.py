@@ -210,6 +210,13 @@ def test_samples_are_bounded_and_skip_missing_values(spark):
     assert 8 <= len(sample) <= 16 and all(len(t) <= 30 and len(t) % 2 == y for t, y in sample)
 
 
+def test_a_repeated_id_is_sampled_once(spark):
+    docs = spark.createDataFrame([(1, "copied")] * 50 + [(i, "own") for i in range(2, 9)], "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 1)] * 50 + [(i, i % 2) for i in range(2, 9)], "doc_id int, label int")
+    sample = labelled_sample(docs, labels, "label", per_class=5)
+    assert sorted(sample) == [("copied", 1)] + [("own", 0)] * 4 + [("own", 1)] * 3
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
