@@ -50,18 +50,22 @@ def read_partitions(
 ) -> DataFrame:
     """Rows of the touched partitions of a table (empty if the table does not exist yet).
 
-    ``touched`` holds one tuple of partition values per partition.  Literal
-    ``IN`` lists on each partition column prune the scan to those folders; a
-    semi-join with the (small) list of touched tuples then keeps exactly them.
+    ``touched`` holds one tuple of partition values per partition.  They become
+    a filter on the partition columns alone, so no other folder is opened.
     """
     if not touched or not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     table = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    for i, column in enumerate(columns):
-        table = table.where(F.col(column).isin(sorted({t[i] for t in touched})))
-    key_schema = T.StructType([schema[c] for c in columns])
-    keys = spark.createDataFrame(touched, key_schema)
-    return table.join(F.broadcast(keys), columns, "left_semi")
+    firsts: dict[tuple, list] = {}
+    for first, *rest in touched:
+        firsts.setdefault(tuple(rest), []).append(first)
+    wanted = F.lit(False)
+    for rest, values in firsts.items():
+        here = F.col(columns[0]).isin(values)
+        for column, value in zip(columns[1:], rest):
+            here &= F.col(column) == F.lit(value)
+        wanted |= here
+    return table.where(wanted)
 
 
 def touched_values(df: DataFrame, columns: list[str]) -> list[tuple]:

@@ -8,7 +8,7 @@ table      partitioned by          content of a touched partition
 ========== ======================= ===========================================
 quarantine month, symbol bucket    rejected rows, one per ``quote_id``
 observations month, symbol bucket  latest valid version per ``(symbol, obs_ts)``
-bars       month, symbol bucket    month-end bars recomputed from observations
+bars       symbol bucket           month-end bars, those of touched months recomputed
 latest     symbol bucket           latest clean price per symbol
 returns    symbol bucket           monthly returns of the bucket's symbols
 alerts     symbol bucket           momentum entries and exits of those symbols
@@ -38,10 +38,10 @@ from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import QUOTES_SCHEMA
 from pricewise.streaming.partitions import read_partitions, replace_partitions, table_exists, touched_values
 
-# Symbol hash buckets of the per-symbol tables (latest, returns, alerts): the unit
-# they are recomputed in.
+# Symbol hash buckets of the bars and the per-symbol tables (latest, returns, alerts):
+# the unit they are read and rewritten in.
 SYMBOL_BUCKETS = 16
-# Symbol hash buckets within each month of the observation, quarantine and bar
+# Symbol hash buckets within each month of the observation and quarantine
 # tables: the unit a late row rewrites.  One keeps a folder per month; feeds with
 # many symbols raise it so that a late row rewrites only a slice of its month.
 MONTH_BUCKETS = 1
@@ -83,7 +83,7 @@ BAR_SCHEMA = T.StructType(
     ]
 )
 MONTH_PARTS = ["month", "bucket"]
-BAR_PARTS = ["period", "bucket"]
+BUCKET_PARTS = ["bucket"]
 
 
 def symbol_bucket(symbol: str = "symbol", buckets: int = SYMBOL_BUCKETS) -> F.Column:
@@ -140,13 +140,11 @@ class QuoteTables:
             if "observations" in self.tables:
                 self._merge_observations(raw, touched, batch_id)
             if "bars" in self.tables:
-                self._rebuild_bars(touched, batch_id)
-            derived = [name for name in ("latest", "returns", "alerts") if name in self.tables]
-            if derived:
-                symbols = raw.select(symbol_bucket(buckets=self.buckets).alias("b"))
-                buckets = sorted(t[0] for t in touched_values(symbols, ["b"]))
-                for name in derived:
-                    self._rebuild_bucketed(name, buckets, batch_id)
+                buckets = touched_values(raw.select(symbol_bucket(buckets=self.buckets).alias("b")), ["b"])
+                self._merge_bars(touched, buckets, batch_id)
+                for name in ("latest", "returns", "alerts"):
+                    if name in self.tables:
+                        self._rebuild_bucketed(name, buckets, batch_id)
         finally:
             raw.unpersist()
 
@@ -176,24 +174,28 @@ class QuoteTables:
 
         replace_partitions(self.spark, self.path("observations"), MONTH_PARTS, batch_id, build)
 
-    def _rebuild_bars(self, touched: list, batch_id: int) -> None:
+    def _bars_of(self, buckets: list) -> DataFrame:
+        return read_partitions(self.spark, self.path("bars"), BAR_SCHEMA, BUCKET_PARTS, buckets)
+
+    def _merge_bars(self, touched: list, buckets: list, batch_id: int) -> None:
+        """Bars of the touched months, from observations, replace those the touched buckets held."""
+
         def build() -> DataFrame:
             obs = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, MONTH_PARTS, touched)
-            bars = bar_ops.month_end_bars(obs).withColumn("bucket", symbol_bucket(buckets=self.month_buckets))
-            return bars.select(*BAR_SCHEMA.fieldNames())
-
-        replace_partitions(self.spark, self.path("bars"), BAR_PARTS, batch_id, build)
+            here = symbol_bucket(buckets=self.buckets).isin([b for (b,) in buckets])
+            fresh = bar_ops.month_end_bars(obs.where(here)).withColumn("bucket", symbol_bucket(buckets=self.buckets))
+            both = self._bars_of(buckets).withColumn("_fresh", F.lit(0)).unionByName(fresh.withColumn("_fresh", F.lit(1)))
+            rest = [c for c in BAR_SCHEMA.fieldNames() if c not in ("symbol", "period")]
+            newest = both.groupBy("symbol", "period").agg(F.max_by(F.struct(*rest), "_fresh").alias("_b"))
+            return newest.select("symbol", "period", "_b.*").select(*BAR_SCHEMA.fieldNames())
 
-    def _bars_of_buckets(self, buckets: list) -> DataFrame:
-        bars = self.spark.read.schema(BAR_SCHEMA).parquet(self.path("bars"))
-        return bars.where(symbol_bucket(buckets=self.buckets).isin(buckets))
+        replace_partitions(self.spark, self.path("bars"), BUCKET_PARTS, batch_id, build)
 
     def _rebuild_bucketed(self, name: str, buckets: list, batch_id: int) -> None:
         def build() -> DataFrame:
-            bars = self._bars_of_buckets(buckets)
-            return derive(name, bars).withColumn("bucket", symbol_bucket(buckets=self.buckets))
+            return derive(name, self._bars_of(buckets)).withColumn("bucket", symbol_bucket(buckets=self.buckets))
 
-        replace_partitions(self.spark, self.path(name), ["bucket"], batch_id, build)
+        replace_partitions(self.spark, self.path(name), BUCKET_PARTS, batch_id, build)
 
     # -- read the maintained tables --------------------------------------
 
