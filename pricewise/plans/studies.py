@@ -9,10 +9,9 @@ metrics table: one row per series, strategy and year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.functions.arithmetic import safe_div
 from pricewise.operators import bars as bar_ops
 from pricewise.operators import comparison, metrics, momentum
 from pricewise.operators.returns import equal_weight_index, simple_returns, usable_member_returns
@@ -78,11 +77,8 @@ def write_strategy_tables(positions: DataFrame, keys: list[str], out_dir: str) -
 
 
 def year_over_year(annual_bars: DataFrame, keys: list[str]) -> DataFrame:
-    """Change between consecutive year-end prices; NULL when the previous year is missing."""
-    w = Window.partitionBy(*keys).orderBy("year")
-    consecutive = F.lag("year").over(w) == F.col("year") - 1
-    change = safe_div(F.col("price"), F.lag("price").over(w)) - F.lit(1.0)
-    return annual_bars.select(*keys, "year", F.when(consecutive, change).alias("ret"))
+    """Change from the previous year-end price; a missing year is spanned, not filled."""
+    return simple_returns(annual_bars, keys, order="year").select(*keys, "year", "ret")
 
 
 def study_from_returns(
@@ -120,7 +116,7 @@ def period_price_study(
     """Study from month-start bars (``keys, period, price``) and optional year-end bars (``keys, year, price``).
 
     Uses the price momentum signal.  With year-end bars, buy-and-hold's yearly
-    return is the change between consecutive year-end prices.
+    return is the change from the year-end price before.
     """
     yoy = None
     if annual_bars is not None:

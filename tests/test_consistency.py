@@ -201,9 +201,9 @@ def test_studies_agree_with_the_single_jobs(spark, sf, tmp_path):
     bh = study[study.strategy == "buy_and_hold"]
     bh_report = period_prices.buy_and_hold_report(spark, sf).toPandas()
     assert mismatches(bh[["series_code", "year", "volatility", "sharpe"]], bh_report[["series_code", "year", "volatility", "sharpe"]]) == []
-    yoy = period_prices.annual_yoy_returns(spark, sf).toPandas().set_index(["series_code", "year"])
-    for _, r in bh.dropna(subset=["annual_return"]).iterrows():
-        assert math.isclose(r.annual_return, yoy.loc[(r.series_code, r.year), "ret"], rel_tol=1e-12)
+    yoy = period_prices.annual_yoy_returns(spark, sf).toPandas()
+    want = bh[["series_code", "year"]].merge(yoy, "left", ["series_code", "year"]).rename(columns={"ret": "annual_return"})
+    assert mismatches(bh[["series_code", "year", "annual_return"]], want) == []
 
     panel = panels.panel_study(spark, sf, str(tmp_path / "panel")).toPandas()
     pos = panels.panel_momentum_positions(spark, sf).toPandas()
