@@ -24,7 +24,6 @@ from pricewise.sources import csv_layouts as csv
 from pricewise.sources.workspace import run_concurrently
 
 LAYOUTS = ("daily", "year_month", "constituents", "wide")
-PANEL_KEYS = ["panel_code", "period", "member"]
 
 
 class LayoutMismatchError(RuntimeError):
@@ -34,7 +33,7 @@ class LayoutMismatchError(RuntimeError):
 def write_text_layouts(
     folder: str, daily: DataFrame, year_month: DataFrame, constituents: DataFrame, wide: DataFrame
 ) -> None:
-    """Export month-end bars, year-month prices, tidy constituent lists and long panel returns.
+    """Export daily prices (``symbol, period, price``), year-month prices, tidy constituent lists and long panel returns.
 
     The four exports are independent and run as concurrent jobs.
     """
@@ -61,20 +60,24 @@ def _check(name: str, written: int, read: int) -> None:
         raise LayoutMismatchError(f"{name}: wrote {written} rows, read back {read}")
 
 
+def _panel_cells(long_returns: DataFrame) -> int:
+    """Cells of the wide tables: every month of a panel meets every member."""
+    cells = F.count_distinct("period") * F.count_distinct("member")
+    return long_returns.groupBy("panel_code").agg(cells.alias("n")).agg(F.sum("n")).first()[0] or 0
+
+
 def verify_round_trip(scanned: dict[str, DataFrame], sources: dict[str, DataFrame]) -> DataFrame:
     """Check row counts of every layout read back against its source; return the panels.
 
     A wide file holds a cell for every month and member of its panel, also
-    where the long table had no row, so the panels are kept to the source's
-    ``(panel_code, period, member)`` keys: one row per source row, NULL returns
-    kept.  Their count and their count of non-NULL returns must both match.
+    where the long table had no row.  The count of cells and that of returns in
+    them must both match.
     """
-    long_returns = sources["wide"]
-    kept = scanned["wide"].join(long_returns.select(*PANEL_KEYS), PANEL_KEYS, "left_semi")
-    pairs = {name: (sources[name], scanned[name]) for name in ("daily", "year_month", "constituents")}
-    pairs["wide panels"] = (long_returns, kept)
-    pairs["wide panel values"] = (long_returns.where(F.col("ret").isNotNull()), kept.where(F.col("ret").isNotNull()))
-    counts = run_concurrently(*[lambda a=a, b=b: (a.count(), b.count()) for a, b in pairs.values()])
+    known = [df["wide"].where(F.col("ret").isNotNull()) for df in (sources, scanned)]
+    pairs = {name: (sources[name].count, scanned[name].count) for name in ("daily", "year_month", "constituents")}
+    pairs["wide panels"] = (lambda: _panel_cells(sources["wide"]), scanned["wide"].count)
+    pairs["wide panel values"] = (known[0].count, known[1].count)
+    counts = run_concurrently(*[lambda a=a, b=b: (a(), b()) for a, b in pairs.values()])
     for name, (written, read) in zip(pairs, counts):
         _check(name, written, read)
-    return kept
+    return scanned["wide"]

@@ -48,6 +48,13 @@ EQUAL_WEIGHT_INDEX = "WITH " + INDEX + "\nSELECT * FROM idx"
 
 PANEL_RETURNS_INGEST = "WITH " + USABLE + "\nSELECT * FROM usable"
 
+#: Every month of a panel with every member of it.
+PANEL_CELLS = "WITH " + USABLE + """
+SELECT panel_code, period, member, ret
+FROM (SELECT DISTINCT panel_code, period FROM usable)
+JOIN (SELECT DISTINCT panel_code, member FROM usable) USING (panel_code)
+LEFT JOIN usable USING (panel_code, period, member)"""
+
 PANEL_MOMENTUM_POSITIONS = "WITH " + POSITIONS + "\nSELECT * FROM pos"
 
 INDEX_EQUITY_CURVE = "WITH " + INDEX + f""",
@@ -162,5 +169,5 @@ REFERENCE_SQL = {
     "sector_equal_weight_index": SECTOR_EQUAL_WEIGHT_INDEX,
     "member_max_drawdown": MEMBER_MAX_DRAWDOWN,
     "constituent_reconciliation": CONSTITUENT_RECONCILIATION,
-    "panel_wide_export": PANEL_RETURNS_INGEST,
+    "panel_wide_export": PANEL_CELLS,
 }

@@ -38,10 +38,6 @@ def _named(raw: DataFrame, key: str, name: str | None) -> Column:
     return F.col(key) if name is None else F.lit(name).alias(key)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _panel_folder(root: str, panel: str) -> str:
     return posixpath.join(root, quote(panel, safe=""))
 
@@ -113,24 +109,51 @@ def panel_members(long_returns: DataFrame) -> dict[str, list[str]]:
 
 
 def _by_panel(long_returns: DataFrame) -> DataFrame:
-    """The returns stored with a folder per panel, so that each panel's export reads only its own."""
+    """The returns stored with a folder per panel, so that each panel's export reads only its own.
+
+    They are read in a session of their own that tells column names apart by
+    case, because members' names may differ in nothing else.
+    """
+    spark = long_returns.sparkSession
     columns = long_returns.select("panel_code", "period", "member", "ret")
-    return write_table(columns, fresh_dir(long_returns.sparkSession, "panel-returns"), ["panel_code"], spread_by="member")
+    folder = fresh_dir(spark, "panel-returns")
+    write_table(columns, folder, ["panel_code"], spread_by="member")
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact.read.schema(columns.schema).parquet(folder).select(*columns.columns)
+
+
+def _by_place(wide: DataFrame) -> DataFrame:
+    """A wide table with its date column as ``period`` and the members as ``m0``, ``m1`` and so on."""
+    return wide.toDF("period", *_places(len(wide.columns) - 1))
+
+
+def _places(members: int) -> list[str]:
+    return [f"m{i}" for i in range(members)]
 
 
 def _wide(long_returns: DataFrame, panel: str, members: list[str]) -> DataFrame:
-    return (
+    pivoted = (
         long_returns.where(F.col("panel_code") == F.lit(panel))
         .groupBy("period")
         .pivot("member", members)
         .agg(F.first("ret"))
     )
+    return _by_place(pivoted)
+
 
+def _headers(date_name: str, members: list[str]) -> list[str]:
+    """Column names of a wide table; the date column gives way to a member of the same name."""
+    while date_name in members:
+        date_name += "_"
+    return [date_name, *members]
 
-def _unpivot_wide(wide: DataFrame, panel: str, members: list[str], date_col: str) -> DataFrame:
+
+def _cells(wide: DataFrame, panel: str, members: list[str]) -> DataFrame:
     """One row per date and member column, with the member's name as data."""
-    long = wide.unpivot([date_col], [F.col(_quoted(m)) for m in members], "member", "ret")
-    return long.select(F.lit(panel).alias("panel_code"), F.col(date_col).alias("period"), "member", "ret")
+    values = F.array(*[F.col(m) for m in _places(len(members))])
+    cells = _by_place(wide).select("period", F.posexplode(values).alias("at", "ret"))
+    return cells.select(F.lit(panel).alias("panel_code"), "period", F.get(F.lit(members), "at").alias("member"), "ret")
 
 
 # Per-panel writes are independent jobs; this many run at once.
@@ -154,39 +177,34 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def export_wide_panels(long_returns: DataFrame, out_dir: str) -> DataFrame:
     """Write one Parquet table per panel with a column per member; return the cells read back long.
 
-    A wide cell cannot tell a missing member row from a NULL return, so the
-    read-back keeps the cells whose ``(panel_code, period, member)`` the long
-    table had: one row per input row.
+    Every month of a panel meets every member, so a month and member without an
+    input row come back with a NULL return.
     """
     spark = long_returns.sparkSession
-    long_returns = _by_panel(long_returns)
-    layout = panel_members(long_returns)
+    stored = _by_panel(long_returns)
+    layout, cells = panel_members(stored), fresh_dir(spark, "panel-cells")
 
     def write(panel: str, members: list[str]) -> None:
-        _wide(long_returns, panel, members).write.mode("overwrite").parquet(_panel_folder(out_dir, panel))
+        folder = _panel_folder(out_dir, panel)
+        _wide(stored, panel, members).toDF(*_headers("period", members)).write.mode("overwrite").parquet(folder)
+        _cells(stored.sparkSession.read.parquet(folder), panel, members).write.parquet(_panel_folder(cells, panel))
 
     _for_each_panel(layout, write)
-    back = [
-        _unpivot_wide(spark.read.parquet(_panel_folder(out_dir, panel)), panel, members, "period")
-        for panel, members in layout.items()
-    ]
-    if not back:
-        return long_returns.select("panel_code", "period", "member", "ret").limit(0)
-    keys = long_returns.select("panel_code", "period", "member")
-    return _union_all(back).join(keys, ["panel_code", "period", "member"], "left_semi")
+    if not layout:
+        return spark.createDataFrame([], stored.schema)
+    return spark.read.schema(stored.schema).option("recursiveFileLookup", True).parquet(cells)
 
 
 def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
     """One ``Date,<member>...`` CSV folder per panel, ``NA`` for a missing return."""
-    long_returns = _by_panel(long_returns)
-    layout = panel_members(long_returns)
+    stored = _by_panel(long_returns)
+    layout = panel_members(stored)
+    exactly = {"header": True, "nullValue": "NA", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
     def write(panel: str, members: list[str]) -> None:
-        wide = _wide(long_returns, panel, members).select(
-            F.date_format("period", "yyyy-MM-dd").alias("Date"),
-            *[F.col(_quoted(m)).cast("string").alias(m) for m in members],
-        )
-        wide.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(_panel_folder(path, panel))
+        text = [F.date_format("period", "yyyy-MM-dd"), *[F.col(m).cast("string") for m in _places(len(members))]]
+        wide = _wide(stored, panel, members).select(*[c.alias(n) for c, n in zip(text, _headers("Date", members))])
+        wide.write.mode("overwrite").options(**exactly).csv(_panel_folder(path, panel))
 
     _for_each_panel(layout, write)
     return layout
@@ -195,7 +213,7 @@ def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
 def wide_csv_members(spark: SparkSession, path: str) -> list[str]:
     """Member names from the header line of a wide file: every column after the date."""
     header = spark.read.option("header", False).csv(path).first()
-    return [] if header is None else [(name or "").strip() for name in header[1:]]
+    return [] if header is None else [name or "" for name in header[1:]]
 
 
 def read_wide_csv_file(spark: SparkSession, path: str, panel: str) -> DataFrame:
@@ -217,12 +235,12 @@ def read_wide_csv(
     frames = []
     for panel, members in layout.items():
         raw = (
-            spark.read.schema(_text_schema(["Date", *members]))
+            spark.read.schema(_text_schema(["Date", *_places(len(members))]))
             .option("header", True)
             .option("nullValue", "NA")
             .csv((folders or {}).get(panel) or _panel_folder(path, panel))
         )
-        cells = _unpivot_wide(raw, panel, members, "Date")
+        cells = _cells(raw, panel, members)
         frames.append(
             cells.select(
                 "panel_code",

@@ -26,6 +26,17 @@ def test_member_names_may_hold_commas(spark, tmp_path):
     assert {r["member"]: r["ret"] for r in rows} == {"A,B": 0.1, "CCC": 0.2}
 
 
+def test_wide_panels_keep_awkward_member_names_apart(spark, tmp_path):
+    names = ["A", "a", "period", "Date", "x,y", 'say "hi"', "b.c-d", " e "]
+    rows = [("P", dt.date(2021, m, 28), name, m + i / 10) for i, name in enumerate(names) for m in (1, 2) if (name, m) != ("a", 2)]
+    long = spark.createDataFrame(rows, "panel_code string, period date, member string, ret double")
+    want = {(n, dt.date(2021, m, 28)): None if (n, m) == ("a", 2) else m + i / 10 for i, n in enumerate(names) for m in (1, 2)}
+    csv_layouts.write_wide_csv(long, str(tmp_path / "csv"))
+    for back in (csv_layouts.export_wide_panels(long, str(tmp_path / "parquet")), csv_layouts.read_wide_csv_folder(spark, str(tmp_path / "csv"))):
+        found = back.collect()
+        assert len(found) == len(want) and {(r["member"], r["period"]): r["ret"] for r in found} == want
+
+
 def test_critical_value_at_extreme_confidence(spark):
     got = spark.range(1).select(t_critical(F.lit(1), 0.99999).alias("q")).first()["q"]
     assert got == pytest.approx(1 / math.tan(math.pi * 0.00001 / 2), rel=1e-6)
@@ -55,3 +66,13 @@ def test_no_later_merge_is_undone_by_a_broken_off_one(spark, tmp_path):
     merge(2, [(2, 1)])
     merge(1, [(1, 1), (10, 1)])
     assert sorted(r["v"] for r in spark.read.parquet(table).collect()) == [0, 1, 2, 10]
+
+
+def test_a_merge_opens_only_the_partitions_it_touches(spark, tmp_path):
+    rows = [(v, month, bucket) for v, (month, bucket) in enumerate((m, b) for m in (1, 2, 3) for b in (0, 1))]
+    frame = spark.createDataFrame(rows, "v int, month int, bucket int")
+    frame.write.partitionBy("month", "bucket").parquet(str(tmp_path / "table"))
+    some = partitions.read_partitions(spark, str(tmp_path / "table"), frame.schema, ["month", "bucket"], [(1, 0), (3, 0), (2, 1)])
+    assert sorted(r["v"] for r in some.collect()) == [0, 3, 4]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "Join" not in plan and "Exchange" not in plan
