@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import comparison, constituents as cons_ops, metrics, momentum
+from pricewise.operators import comparison, constituents as cons_ops, cross_section, metrics, momentum
 from pricewise.operators import returns as ret_ops
 from pricewise.sources.tables import read_constituents, read_member_returns
 from pricewise.sources.workspace import fresh_dir, write_table
@@ -207,6 +207,30 @@ def approx_return_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     )
 
 
+def survivorship_bias_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much better a panel's year looks when only members on today's list are counted."""
+    listed = read_constituents(spark, base_dir).select("panel_code", F.col("ticker").alias("member"))
+    return cross_section.survivorship_bias(usable_returns(spark, base_dir), listed)
+
+
+def winner_loser_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly return of each panel's past winners and losers beside its equal-weight index.
+
+    Writes the ranked members, the monthly returns, which it returns, the yearly
+    metrics of winners, losers and index, and the t-test of index minus winners.
+    """
+    out_dir = out_dir or fresh_dir(spark, "winner_loser_study")
+    returns = usable_returns(spark, base_dir)
+    ranked = write_table(cross_section.ranked_members(returns), f"{out_dir}/ranked_members")
+    write_table(ranked.where("winner OR loser"), f"{out_dir}/winners_and_losers")
+    index = ret_ops.equal_weight_index(returns, KEYS)
+    monthly = write_table(cross_section.winner_loser_returns(ranked, index), f"{out_dir}/monthly")
+    strategies = {"winners": "winner_ret", "losers": "loser_ret", "index": "index_ret"}
+    write_table(metrics.annual_metrics_by_strategy(monthly, KEYS, strategies=strategies), f"{out_dir}/annual")
+    write_table(comparison.paired_t_test(monthly, KEYS, "index_ret", "winner_ret"), f"{out_dir}/t_test")
+    return monthly
+
+
 def panel_wide_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each panel as a month-by-member wide table; return the long rows read back from them."""
     from pricewise.sources.csv_layouts import export_wide_panels

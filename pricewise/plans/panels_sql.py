@@ -154,7 +154,52 @@ LEFT JOIN listed l ON l.panel_code = o.panel_code AND l.ticker = o.member
 WHERE l.ticker IS NULL
 """
 
+SURVIVORSHIP_BIAS_REPORT = "WITH " + USABLE + """,
+listed AS (SELECT DISTINCT panel_code, ticker AS member, TRUE AS now FROM constituents),
+marked AS (
+    SELECT panel_code, period, year(period) AS year, member, ret, CASE WHEN now THEN ret END AS listed_ret
+    FROM usable LEFT JOIN listed USING (panel_code, member)
+),
+monthly AS (SELECT panel_code, year, period, avg(ret) AS a, avg(listed_ret) AS l FROM marked GROUP BY 1, 2, 3),
+yearly AS (
+    SELECT panel_code, year, CASE WHEN count(a) = count(*) THEN product(1 + a) - 1 END AS return_all,
+           CASE WHEN count(l) = count(*) THEN product(1 + l) - 1 END AS return_listed
+    FROM monthly GROUP BY 1, 2
+),
+members AS (
+    SELECT panel_code, year, count(DISTINCT CASE WHEN ret IS NOT NULL THEN member END) AS n_all,
+           count(DISTINCT CASE WHEN listed_ret IS NOT NULL THEN member END) AS n_listed
+    FROM marked GROUP BY 1, 2
+)
+SELECT panel_code, year, n_all, n_listed, return_all, return_listed, return_listed - return_all AS bias
+FROM yearly JOIN members USING (panel_code, year)
+"""
+
+WINNER_LOSER_RETURNS = "WITH " + INDEX + """,
+months AS (SELECT *, row_number() OVER (PARTITION BY panel_code ORDER BY period) AS i FROM idx),
+r AS (SELECT u.panel_code, member, i, u.ret FROM usable u JOIN months m USING (panel_code, period) WHERE u.ret IS NOT NULL),
+s AS (
+    SELECT panel_code, member, i + 1 AS i, product(1 + ret) OVER w - 1 AS score, count(*) OVER w AS n
+    FROM r WINDOW w AS (PARTITION BY panel_code, member ORDER BY i RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+),
+k AS (
+    SELECT *, row_number() OVER (PARTITION BY panel_code, i ORDER BY score DESC, member) AS place,
+           count(*) OVER (PARTITION BY panel_code, i) AS ranked
+    FROM s WHERE n = 12
+),
+g AS (
+    SELECT panel_code, i, count(*) AS n_ranked, avg(ret) FILTER (place <= ceil(ranked / 10)) AS w,
+           avg(ret) FILTER (place > ranked - ceil(ranked / 10)) AS l
+    FROM k LEFT JOIN r USING (panel_code, member, i) GROUP BY 1, 2
+)
+SELECT panel_code, period, coalesce(n_ranked, 0) AS n_ranked, CASE WHEN n_ranked >= 2 THEN w END AS winner_ret,
+       CASE WHEN n_ranked >= 2 THEN l END AS loser_ret, CASE WHEN n_ranked >= 2 THEN w - l END AS spread, ret AS index_ret
+FROM months LEFT JOIN g USING (panel_code, i)
+"""
+
 REFERENCE_SQL = {
+    "survivorship_bias_report": SURVIVORSHIP_BIAS_REPORT,
+    "winner_loser_study": WINNER_LOSER_RETURNS,
     "panel_returns_ingest": PANEL_RETURNS_INGEST,
     "equal_weight_index": EQUAL_WEIGHT_INDEX,
     "panel_momentum_positions": PANEL_MOMENTUM_POSITIONS,
