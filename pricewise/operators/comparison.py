@@ -124,6 +124,20 @@ def max_drawdowns(positions: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, F.inline(rows))
 
 
+def with_lags(returns: DataFrame, keys: list[str], lags: list[int], basis: str) -> DataFrame:
+    """``keys, period, ret`` with the row number and the price or return of each lag, all from one window pass."""
+    x = "price" if basis == "price" else "ret"
+    w = Window.partitionBy(*keys).orderBy("period")
+    lagged = [F.lag(x, k).over(w).alias(f"_lag{k}") for k in lags]
+    return returns.select(*keys, "period", "ret", F.row_number().over(w).alias("_rn"), *lagged)
+
+
+def lag_pair_return(near: int, far: int) -> Column:
+    """The momentum return of a lag pair on rows made by ``with_lags``."""
+    weight = long_or_flat(safe_div(F.col(f"_lag{near}"), F.col(f"_lag{far}")) - F.lit(1.0))
+    return weighted_return(weight, F.col("ret"))
+
+
 def lag_grid_t_tests(
     returns: DataFrame,
     keys: list[str],
@@ -137,20 +151,11 @@ def lag_grid_t_tests(
     over the same rows (a column per pair), instead of replicating the returns
     once per pair; the small result is then turned into one row per pair.
     """
-    x = "price" if basis == "price" else "ret"
-    w = Window.partitionBy(*keys).orderBy("period")
-    lags = sorted(set(near_lags) | set(far_lags))
-    base = returns.select(
-        *keys,
-        "ret",
-        F.row_number().over(w).alias("_rn"),
-        *[F.lag(x, k).over(w).alias(f"_lag{k}") for k in lags],
-    )
+    base = with_lags(returns, keys, sorted(set(near_lags) | set(far_lags)), basis)
     aggs: list[Column] = []
     pairs = [(n, f) for n in near_lags for f in far_lags]
     for near, far in pairs:
-        weight = long_or_flat(safe_div(F.col(f"_lag{near}"), F.col(f"_lag{far}")) - F.lit(1.0))
-        d = F.when(F.col("_rn") > far, F.col("ret") - weighted_return(weight, F.col("ret")))
+        d = F.when(F.col("_rn") > far, F.col("ret") - lag_pair_return(near, far))
         tag = f"_{near}_{far}"
         aggs += [F.count(d).alias(f"n{tag}"), F.avg(d).alias(f"m{tag}"), F.stddev_samp(d).alias(f"s{tag}")]
     moments = base.groupBy(*keys).agg(*aggs)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.arithmetic import compound
 from pricewise.operators import bars as bar_ops
-from pricewise.operators import comparison, metrics, momentum, ranking, resampling
+from pricewise.operators import comparison, metrics, momentum, ranking, resampling, walk_forward
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import read_annual_prices, read_monthly_prices
 from pricewise.sources.workspace import fresh_dir, write_table
@@ -143,6 +143,20 @@ def lag_grid_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return comparison.lag_grid_t_tests(simple_returns(monthly_bars(spark, base_dir), KEYS), KEYS)
 
 
+def walk_forward_study(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each year of every series traded with the lag pair that did best on its earlier history.
+
+    Writes the traded years, which it returns, and the paired t-test of
+    buy-and-hold minus momentum over all traded months.
+    """
+    out_dir = out_dir or fresh_dir(spark, "walk_forward_study")
+    returns = simple_returns(monthly_bars(spark, base_dir), KEYS)
+    years = write_table(walk_forward.traded_years(returns, KEYS), f"{out_dir}/years")
+    months = walk_forward.traded_months(returns, years, KEYS)
+    write_table(comparison.paired_t_test(months, KEYS, "ret", "strategy_ret"), f"{out_dir}/t_test")
+    return years
+
+
 def rolling_volatility(spark: SparkSession, base_dir: str, window: int = 12) -> DataFrame:
     """Trailing 12-month compounded return and annualised volatility per series and month."""
     return metrics.rolling_metrics(monthly_returns(spark, base_dir), KEYS, window)

@@ -9,7 +9,7 @@ from pricewise.plans import panels, period_prices, quotes
 
 WRITES = {"period_price_ingest", "panel_comparison", "panel_returns_ingest", "quote_ingest", "month_end_bars",
           "panel_wide_export", "period_price_study", "daily_quote_study", "panel_study", "bootstrap_sharpe_gap",
-          "winner_loser_study"}
+          "winner_loser_study", "walk_forward_study"}
 
 
 def _jobs():
