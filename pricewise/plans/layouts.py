@@ -20,6 +20,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.operators.bars import last_price_bars, month_start
 from pricewise.sources import csv_layouts as csv
 from pricewise.sources.workspace import run_concurrently
 
@@ -55,6 +56,15 @@ def read_text_layouts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def named_file_bars(spark: SparkSession, folder: str, names: DataFrame, layout: str) -> DataFrame:
+    """Month-end bars ``series, period, price`` of plain price files, each its own series; see ``read_named_files``.
+
+    Lines with a blank price or an impossible date are dropped, repeats count once.
+    """
+    prices = csv.read_named_files(spark, folder, names, layout).where("ts IS NOT NULL AND price IS NOT NULL")
+    return last_price_bars(prices, ["series"], month_start("ts"), ts="ts").select("series", "period", "price")
+
+
 def _check(name: str, written: int, read: int) -> None:
     if written != read:
         raise LayoutMismatchError(f"{name}: wrote {written} rows, read back {read}")

@@ -74,6 +74,21 @@ def read_period_csv(spark: SparkSession, path: str, key: str = "series_code", na
     return raw.select(_named(raw, key, name), month_from_label(strip_spaces("Date")).alias("period"), lenient_double("Price").alias("price"))
 
 
+# ------------------------------------------------------- many plain price files
+
+def read_named_files(spark: SparkSession, folder: str, names: DataFrame, layout: str) -> DataFrame:
+    """``series, ts, price`` of plain price files that lie flat in one folder and do not name their series.
+
+    ``names`` (``file, series``) gives the series of each file; others are left
+    out.  ``layout`` is 'daily' or 'monthly' for all of them.  All files are
+    read in one scan, however many there are.
+    """
+    date = {"daily": _date("date"), "monthly": month_from_label(strip_spaces("date"))}[layout]
+    raw = spark.read.schema(_text_schema(["date", "price"])).option("header", True).csv(folder)
+    lines = raw.select(F.col("_metadata.file_name").alias("file"), date.alias("ts"), lenient_double("price").alias("price"))
+    return lines.join(names.select("file", "series"), "file").select("series", "ts", "price")
+
+
 # ------------------------------------------------------------ constituent list
 
 def write_constituents_csv(tidy: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.stats import t_critical
 from pricewise.operators import metrics
+from pricewise.plans import layouts
 from pricewise.sources import csv_layouts
 from pricewise.streaming import partitions
 
@@ -76,3 +77,11 @@ def test_a_merge_opens_only_the_partitions_it_touches(spark, tmp_path):
     assert sorted(r["v"] for r in some.collect()) == [0, 3, 4]
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "Join" not in plan and "Exchange" not in plan
+
+
+def test_plain_files_of_one_folder_take_the_names_given(spark, tmp_path):
+    for file, price in (("1.csv", "1.5"), ("2.csv", "2.5"), ("3.csv", "9")):
+        (tmp_path / file).write_text(f"Date,Price\n2021-01,{price}\n2021-13,1\n2021-02,\n2021-01,{price}\n")
+    names = spark.createDataFrame([("1.csv", "A b"), ("2.csv", "a B ")], "file string, series string")
+    bars = layouts.named_file_bars(spark, str(tmp_path), names, "monthly").collect()
+    assert {tuple(r) for r in bars} == {("A b", dt.date(2021, 1, 1), 1.5), ("a B ", dt.date(2021, 1, 1), 2.5)} and len(bars) == 2
