@@ -2,13 +2,15 @@
 
 Every word belongs to a class.  The model predicts the class of the next word
 from the class before it, and the word from its class.  Classes come from
-exchange clustering, which moves word groups between classes as long as the
-text becomes more likely.  A word group is one of the most frequent words or all
-other words with the same ending, so words never seen have a class too.
+exchange clustering, which moves words between classes as long as the text
+becomes more likely.  Each frequent word is moved on its own; rarer words are
+moved together with all others of the same ending, so words never seen have a
+class too.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -16,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,12 +28,15 @@ from pricewise.sources.workspace import fresh_dir, write_table
 
 #: Stands for the end of a text; no word can contain it.
 END = b"\n"
-#: Word groups: the end of text and frequent words, then endings by hash.
-SINGLE_WORDS, ENDINGS, ENDING_BYTES = 256, 256, 3
-GROUPS = SINGLE_WORDS + ENDINGS
+#: Rarer words are grouped by so many last bytes.
+ENDING_BYTES = 3
 #: Words that make up at least this share of all tokens are sent to every task, so there are at most 250,000.
 FREQUENT_SHARE, FREQUENT_BYTES = 1 / 250_000, 64
 COUNTER_WORDS = 300_000
+#: Tokens whose pairs a task counts at once, pairs packed together, and word groups that a task moves between classes.
+PAIR_TOKENS, PACKED_PAIRS, GROUPS_PER_TASK = 4_000_000, 250_000, 2000
+#: Fewer word groups move at once after a turn that gains less than this for each token, down to the least share.
+LEAST_GAIN, LEAST_SHARE = 0.005, 1 / 32
 UNSEEN = 0.1
 
 
@@ -39,10 +45,6 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-def ending_group(word: bytes) -> int:
-    return SINGLE_WORDS + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over a binary column ``text``, the end of each text counted as a word."""
 
@@ -64,92 +66,217 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary(dict):
-    """Index of each frequent word, -1 for others; with the word groups and counts by index."""
+    """Index of each frequent word, -1 for others.
+
+    Word groups are numbered alike: first the frequent words, then one group for
+    all endings that are not listed, then the listed endings of rarer words.
+    """
 
-    def __init__(self, frequent: list[tuple[bytes, int]]):
+    def __init__(self, frequent: list[tuple[bytes, int]], endings: list[bytes]):
         ranked = sorted(frequent, key=lambda x: (x[0] != END, -x[1], x[0]))
         super().__init__((word, i) for i, (word, _) in enumerate(ranked))
-        self.groups = np.array([i if i < SINGLE_WORDS else ending_group(word) for i, (word, _) in enumerate(ranked)], "i8")
         self.counts = np.array([n for _, n in ranked], "i8")
+        self.endings = {ending: i for i, ending in enumerate(sorted(endings), len(ranked) + 1)}
+        self.groups = len(ranked) + 1 + len(endings)
 
     def __missing__(self, word: bytes) -> int:
         return -1
 
     def __reduce__(self):
-        return Vocabulary, ([(word, int(self.counts[i])) for word, i in self.items()],)
+        return Vocabulary, ([(word, int(self.counts[i])) for word, i in self.items()], list(self.endings))
 
     def look_up(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Indices of all tokens of a text, their groups, and the words that are not frequent."""
         words = [*words_of(text), END]
         index = np.fromiter(map(self.__getitem__, words), "i8", len(words))
         rare = [words[i] for i in np.flatnonzero(index < 0).tolist()]
-        groups = self.groups[index]
-        groups[index < 0] = [ending_group(word) for word in rare]
+        groups = index.copy()
+        groups[index < 0] = [self.endings.get(word[-ENDING_BYTES:], len(self)) for word in rare]
         return index, groups, rare
 
 
-def group_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each word group follows each other one; texts start after an end."""
+def _packed(group: np.ndarray, neighbour: np.ndarray, n: np.ndarray) -> bytes:
+    """Three columns of numbers, equal bytes of each side by side, compressed."""
+    table = np.stack([group, neighbour, n]).astype("<i8")
+    return zlib.compress(table.view("u1").reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
+    for batch in batches:
+        for part, precedes, pairs in zip(*batch.columns):
+            table = np.frombuffer(zlib.decompress(pairs.as_py()), "u1").reshape(3, 8, -1).transpose(0, 2, 1)
+            yield part.as_py(), precedes.as_py(), np.ascontiguousarray(table).view("<i8")[:, :, 0]
+
+
+def _parts(spark: SparkSession, groups: int) -> int:
+    """Parts into which the word groups are dealt: more for more words, and for more text."""
+    return min(groups, max(math.ceil(groups / GROUPS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def group_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often each word group follows each other one; texts start after an end.
+
+    Rows have ``part, precedes, pairs``: the packed ``group, neighbour, n`` of
+    the groups of one part, for neighbours that follow or precede.  All rows of a
+    part are in one partition.
+    """
+    groups, parts = vocabulary.groups, _parts(texts.sparkSession, vocabulary.groups)
+    schema = "part int, precedes boolean, pairs binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(GROUPS * GROUPS, "i8")
+        waiting, tokens = [], 0
         for batch in batches:
             for text in batch.column(0):
-                groups = vocabulary.look_up(text.as_py())[1]
-                np.add.at(total, np.concatenate([[0], groups[:-1]]) * GROUPS + groups, 1)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(total[pairs], pa.int64())], ["pair", "n"])
+                found = vocabulary.look_up(text.as_py())[1]
+                waiting.append(np.concatenate([[0], found[:-1]]) * groups + found)
+                tokens += len(found)
+                if tokens > PAIR_TOKENS:
+                    yield packed(waiting)
+                    waiting, tokens = [], 0
+        if waiting:
+            yield packed(waiting)
+
+    def packed(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+        first, second = np.divmod(pairs, groups)
+        rows = []
+        for precedes, group, neighbour in ((False, first, second), (True, second, first)):
+            order = np.argsort(group % parts, kind="stable")
+            ends = np.searchsorted((group % parts)[order], np.arange(parts + 1))
+            chosen = ((part, order[ends[part] : ends[part + 1]]) for part in range(parts))
+            rows += [(part, precedes, _packed(group[at], neighbour[at], n[at])) for part, at in chosen if len(at)]
+        return listed(rows)
+
+    def listed(rows: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
+        kinds = [pa.int32(), pa.bool_(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["part", "precedes", "pairs"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[int, bool], list[np.ndarray]] = {}
+        for part, precedes, table in _unpacked(batches):
+            found.setdefault((part, precedes), []).append(table)
+        for (part, precedes), tables in found.items():
+            group, neighbour, n = np.concatenate(tables, axis=1).astype("i8")
+            pairs, at = np.unique(group * groups + neighbour, return_inverse=True)
+            summed = np.bincount(at, n).astype("i8")
+            for i in range(0, len(pairs), PACKED_PAIRS):
+                some = slice(i, i + PACKED_PAIRS)
+                yield listed([(part, precedes, _packed(*np.divmod(pairs[some], groups), summed[some]))])
+
+    return texts.mapInArrow(count, schema).repartition(parts, "part").mapInArrow(merge, schema)
+
+
+def class_pairs(pairs: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes)
+        for _, _, (group, neighbour, n) in _unpacked(batches):
+            total += np.bincount(class_of[group] * classes + class_of[neighbour], n, classes * classes)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found].astype("i8"), pa.int64())], ["pair", "n"])
+
+    between = np.zeros(classes * classes)
+    counted = pairs.where("not precedes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    for row in counted.collect():
+        between[row["pair"]] = row["n"]
+    return between.reshape(classes, classes)
 
-    matrix = np.zeros(GROUPS * GROUPS)
-    for row in texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
-        matrix[row["pair"]] = row["n"]
-    return matrix.reshape(GROUPS, GROUPS)
 
+def _terms(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
 
-def _information(pairs: np.ndarray) -> float:
+
+def _information(between: np.ndarray) -> float:
     """Log-likelihood of class pairs, but for a part that no exchange changes."""
-    terms = lambda n: float(np.sum(n * np.log(np.maximum(n, 1))))
-    return terms(pairs) - terms(pairs.sum(0)) - terms(pairs.sum(1))
+    return float(_terms(between).sum() - _terms(between.sum(0)).sum() - _terms(between.sum(1)).sum())
+
 
+def best_class(after: np.ndarray, before: np.ndarray, own: float, old: int, between: np.ndarray) -> int:
+    """The class in which a word group makes the text most likely, all others staying where they are.
 
-def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
-    """The class of each word group.  The first group, the end of text, keeps class 0 to itself."""
-    of = np.arange(len(pairs)) % (classes - 1) + 1
+    ``after`` and ``before`` count the classes of its neighbours, ``own`` how
+    often it follows itself.  Class 0 is closed.
+    """
+    after, before = after.copy(), before.copy()
+    after[old] -= own
+    before[old] -= own
+    gain = np.zeros(len(between))
+    for mine, other, table in ((after, before, between), (before, after, between.T)):
+        near = np.flatnonzero(mine)
+        rest = table[:, near]  # without the group itself
+        rest[old] -= mine[near]
+        if mine[old]:
+            at = np.searchsorted(near, old)
+            rest[:, at] -= other
+            rest[old, at] -= own
+        gain += (_terms(rest + mine[near]) - _terms(rest)).sum(1)
+        size, n = table.sum(1), mine.sum() + own
+        size[old] -= n
+        gain -= _terms(size + n) - _terms(size)
+    inner = between.diagonal().copy()
+    inner[old] -= after[old] + before[old] + own
+    gain += _terms(inner + after + before + own) + _terms(inner) - _terms(inner + after) - _terms(inner + before)
+    gain[0] = -np.inf
+    best = int(gain.argmax())
+    return best if gain[best] > gain[old] + 1e-6 else old
+
+
+def moved_groups(pairs: DataFrame, class_of: np.ndarray, between: np.ndarray, movable: np.ndarray) -> DataFrame:
+    """``group, class`` of the movable word groups that fit another class better."""
+    classes, parts = len(between), _parts(pairs.sparkSession, len(class_of))
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near: dict[int, np.ndarray] = {}
+        own = np.zeros(len(class_of))
+        for part, precedes, (group, neighbour, n) in _unpacked(batches):
+            size = len(range(part, len(class_of), parts))
+            table = near.setdefault(part, np.zeros((2, size * classes)))
+            table[int(precedes)] += np.bincount(group // parts * classes + class_of[neighbour], n, size * classes)
+            if not precedes:
+                same = group == neighbour
+                np.add.at(own, group[same], n[same])
+        moves = []
+        for part, table in near.items():
+            after, before = table.reshape(2, -1, classes)
+            for i, group in enumerate(range(part, len(class_of), parts)):
+                if movable[group] and after[i].any():
+                    best = best_class(after[i], before[i], own[group], class_of[group], between)
+                    if best != class_of[group]:
+                        moves.append((group, best))
+        if moves:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int32()) for x in zip(*moves)], ["group", "class"])
+
+    return pairs.mapInArrow(move, "group int, class int")
+
+
+def exchange_classes(pairs: DataFrame, groups: int, classes: int, turns: int = 24) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word group, and how often each class follows each other one.
+
+    The first group, the end of text, keeps class 0 to itself.  In each turn a
+    random share of the groups moves at once.  Moves that are good one by one can
+    be bad together, so a turn that makes the text less likely is undone, and
+    smaller shares move from then on.
+    """
+    of = np.arange(groups) % (classes - 1) + 1
     of[0] = 0
-    member = np.eye(classes)[of]
-    between = member.T @ pairs @ member
-    for _ in range(sweeps):
-        moved = 0
-        for group in np.argsort(-pairs.sum(0), kind="stable"):
-            if group == 0 or not pairs[:, group].any():
-                continue
-            own = pairs[group, group]
-            after, before = pairs[group] @ member, pairs[:, group] @ member
-
-            def shift(to: int, sign: int) -> np.ndarray:
-                change = np.zeros_like(between)
-                change[to] += sign * after
-                change[:, to] += sign * before
-                return change
-
-            old = of[group]
-            after[old] -= own
-            before[old] -= own
-            rest = between - shift(old, 1)
-            rest[old, old] -= own
-            best, chosen = -np.inf, old
-            for to in range(1, classes):
-                tried = rest + shift(to, 1)
-                tried[to, to] += own
-                value = _information(tried)
-                if value > best + 1e-6:
-                    best, chosen, kept = value, to, tried
-            moved += chosen != old
-            of[group], between = chosen, kept
-            member[group] = np.eye(classes)[chosen]
-        if not moved:
-            break
-    return of
+    between = class_pairs(pairs, of, classes)
+    value, share, rng = _information(between), 0.5, np.random.default_rng(0)
+    for _ in range(turns):
+        movable = rng.random(groups) < share
+        movable[0] = False
+        moves = moved_groups(pairs, of, between, movable).collect()
+        tried = of.copy()
+        tried[[r["group"] for r in moves]] = [r["class"] for r in moves]
+        then = class_pairs(pairs, tried, classes) if moves else between
+        gain = _information(then) - value
+        if gain > 0:
+            of, between, value = tried, then, value + gain
+        if gain <= LEAST_GAIN * between.sum():
+            share /= 2
+            if share < LEAST_SHARE:
+                break
+    return of, between
 
 
 @dataclass
@@ -164,31 +291,33 @@ class ClassModel:
     step: np.ndarray  # log10 P(class | class before) less the log10 size of the class
 
 
-def train(texts: DataFrame, classes: int = 24) -> ClassModel:
-    """Count and cluster the words of ``texts``, a table with one binary column ``text``."""
+def train(texts: DataFrame, classes: int | None = None) -> ClassModel:
+    """Count and cluster the words of ``texts``, a table with one binary column ``text``.
+
+    Unless given, the number of classes is the square root of that of the word groups.
+    """
     spark = texts.sparkSession
     counts = write_table(count_words(texts), fresh_dir(spark, "word-counts"))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("word").alias("words")).first()
-    frequent = (F.col("n") >= totals["n"] * FREQUENT_SHARE) & (F.octet_length("word") <= FREQUENT_BYTES)
+    least = totals["n"] * FREQUENT_SHARE
+    frequent = (F.col("n") >= least) & (F.octet_length("word") <= FREQUENT_BYTES)
     chosen = counts.where(frequent | (F.col("word") == F.lit(END))).collect()
-    vocabulary = Vocabulary([(bytes(r["word"]), r["n"]) for r in chosen] or [(END, 0)])
-    pairs = group_pairs(texts, vocabulary)
-    class_of = exchange_classes(pairs, classes)
-
-    ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS + SINGLE_WORDS
-    distinct = np.zeros(GROUPS)
-    for row in counts.groupBy(ending.alias("group")).count().collect():
-        distinct[row["group"]] = row["count"]
-    for word, i in vocabulary.items():
-        if i < SINGLE_WORDS and vocabulary.counts[i]:
-            distinct[ending_group(word)] -= 1
-            distinct[i] += 1
-
-    member = np.eye(classes)[class_of]
-    between = member.T @ pairs @ member
-    sizes = between.sum(0) + UNSEEN * (distinct @ member + 1)
-    follow = (between + 0.5) / (between.sum(1, keepdims=True) + 0.5 * classes)
     rare = counts.where(~frequent & (F.col("word") != F.lit(END)))
+    ending = F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")
+    endings = rare.groupBy(ending).agg(F.sum("n").alias("n"), F.count("word").alias("words")).where(F.col("n") >= least).collect()
+    vocabulary = Vocabulary([(bytes(r["word"]), r["n"]) for r in chosen] or [(END, 0)], [bytes(r["ending"]) for r in endings])
+    classes = classes or max(4, math.isqrt(vocabulary.groups))
+
+    pairs = group_pairs(texts, vocabulary).persist(StorageLevel.DISK_ONLY)
+    class_of, between = exchange_classes(pairs, vocabulary.groups, classes)
+    pairs.unpersist()
+
+    distinct = np.ones(vocabulary.groups)
+    for row in endings:
+        distinct[vocabulary.endings[bytes(row["ending"])]] = row["words"]
+    distinct[len(vocabulary)] = totals["words"] - len(chosen) - sum(r["words"] for r in endings)
+    sizes = between.sum(0) + UNSEEN * (np.bincount(class_of, distinct, classes) + 1)
+    follow = (between + 0.5) / (between.sum(1, keepdims=True) + 0.5 * classes)
     return ClassModel(vocabulary, rare, totals["n"], totals["words"], class_of, np.log10(follow) - np.log10(sizes))
 
 

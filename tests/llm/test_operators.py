@@ -203,6 +203,16 @@ def test_class_model_counts_exactly_and_beats_single_words(spark):
             assert r["score"] > base + 5
 
 
+def test_every_frequent_word_gets_the_class_of_its_neighbours(spark):
+    # Two made-up languages of 500 words each that share all endings and never mix within a text.
+    vocabulary = [[f"{start}{i}ta" for i in range(500)] for start in "bd"]
+    rng = random.Random(3)
+    texts = [(" ".join(rng.choices(vocabulary[i % 2], k=100)),) for i in range(400)]
+    model = class_model.train(spark.createDataFrame(texts, "text string").selectExpr("cast(text as binary) text"), classes=5)
+    classes = [Counter(int(model.class_of[model.vocabulary[w.encode()]]) for w in words) for words in vocabulary]
+    assert sum(min(classes[0][c], classes[1][c]) for c in range(5)) <= 10
+
+
 def test_samples_are_bounded_and_skip_missing_values(spark):
     docs = spark.createDataFrame([(i, None if i == 3 else "x" * i) for i in range(40)], "doc_id int, text string")
     labels = spark.createDataFrame([(i, None if i == 4 else i % 2) for i in range(40)], "doc_id int, label int")
