@@ -2,7 +2,8 @@
 
 A spot signature is the chain of content words that follows a very common word.
 Such chains come from running prose rather than from menus or headings, so the
-set of them tells whether two documents carry the same article.  Sets are
+set of them tells whether two documents carry the same article.  Lists, code and
+languages without such words have chains from every word of a long stretch.  Sets are
 compared by Jaccard similarity; documents whose sets differ too much in size
 are never compared.
 """
@@ -23,6 +24,8 @@ ANCHORS = (
     "le la les et des que un est "
     "de el los en y las por"
 ).split()
+#: So many words in a row without an anchor make a long stretch.
+STRETCH_WORDS = 8
 
 
 def with_signatures(
@@ -31,15 +34,18 @@ def with_signatures(
     """Adds the sorted distinct 32-bit hashes of the spot signatures of a text as column ``name``.
 
     A run of anchors counts once, and anchors inside a chain are skipped.  A
-    text without any chain has one signature of all its words, so that every
-    text can be compared; a null text counts as empty.
+    chain also starts at each word that begins a long stretch without anchors;
+    that depends on the next words only, so an edit leaves the other chains as
+    they are.  A short text without any chain has one signature of all its words,
+    so that every text can be compared; a null text counts as empty.
     """
     marked, chains = f"{name}: marked words", f"{name}: chains"
     chain = rf"\| (?=((?:(?:\| )?+[^ |]++ ){{{chain_words}}}))"
+    stretch = rf"(?<= )(?=((?:[^ |]++ ){{{chain_words}}})(?:[^ |]++ ){{{max(0, STRETCH_WORDS - chain_words)}}})[^ |]++ "
     hashed = lambda words: F.xxhash64(F.replace(words, F.lit("| "), F.lit(""))).bitwiseAND(F.lit(0xFFFFFFFF))
     return (
         docs.withColumn(marked, F.regexp_replace(F.concat(F.lit(" "), spaced_words(F.coalesce(quoted(text_col), F.lit("")))), rf"(?<= )(?:(?:{'|'.join(anchors)}) )++", "| "))
-        .withColumn(chains, F.regexp_extract_all(F.col(marked), F.lit(chain), F.lit(1)))
+        .withColumn(chains, F.concat(*[F.regexp_extract_all(F.col(marked), F.lit(p), F.lit(1)) for p in (chain, stretch)]))
         .withColumn(chains, F.when(F.size(chains) > 0, F.col(chains)).otherwise(F.array(marked)))
         .withColumn(name, F.array_sort(F.array_distinct(F.transform(chains, hashed))))
         .drop(marked, chains)

@@ -166,6 +166,14 @@ def test_similar_documents_equal_all_pairs_compared(spark):
     assert {(r["a"], r["b"]) for r in pairs.collect()} == want and len(want) >= 6
 
 
+def test_texts_without_very_common_words_stay_alike_when_edited(spark):
+    words = [f"слово{i}" for i in range(40)]
+    texts = [words, words[:20] + ["новое"] + words[21:], words[:20] + [f"item{i}" for i in range(20)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    whole, changed, half = [frozenset(r["signatures"]) for r in spot_signatures.with_signatures(docs).orderBy("doc_id").collect()]
+    assert plain.jaccard(whole, changed) > 0.8 and plain.jaccard(whole, half) > 0.3
+
+
 def test_toxicity_recognises_new_forms_of_an_insult():
     rng = random.Random(1)
     make = lambda i, bad: prose(i, 60) + (" grumpf" + rng.choice(["el", "ig", "ov", "ast", "une", "or"]) if bad else "") + " " + prose(i + 5000, 20)
