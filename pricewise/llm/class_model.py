@@ -35,8 +35,8 @@ FREQUENT_SHARE, FREQUENT_BYTES = 1 / 250_000, 64
 COUNTER_WORDS = 300_000
 #: Tokens whose pairs a task counts at once, pairs packed together, and word groups that a task moves between classes.
 PAIR_TOKENS, PACKED_PAIRS, GROUPS_PER_TASK = 4_000_000, 250_000, 2000
-#: Fewer word groups move at once after a turn that gains less than this for each token, down to the least share.
-LEAST_GAIN, LEAST_SHARE = 0.005, 1 / 32
+#: Clustering ends after so many turns in a row that gain less than this for each token; the least share of groups that move at once.
+IDLE_TURNS, LEAST_GAIN, LEAST_SHARE = 8, 0.0005, 1 / 32
 UNSEEN = 0.1
 
 
@@ -250,7 +250,7 @@ def moved_groups(pairs: DataFrame, class_of: np.ndarray, between: np.ndarray, mo
     return pairs.mapInArrow(move, "group int, class int")
 
 
-def exchange_classes(pairs: DataFrame, groups: int, classes: int, turns: int = 24) -> tuple[np.ndarray, np.ndarray]:
+def exchange_classes(pairs: DataFrame, groups: int, classes: int, turns: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word group, and how often each class follows each other one.
 
     The first group, the end of text, keeps class 0 to itself.  In each turn a
@@ -261,7 +261,7 @@ def exchange_classes(pairs: DataFrame, groups: int, classes: int, turns: int = 2
     of = np.arange(groups) % (classes - 1) + 1
     of[0] = 0
     between = class_pairs(pairs, of, classes)
-    value, share, rng = _information(between), 0.5, np.random.default_rng(0)
+    value, share, idle, rng = _information(between), 0.5, 0, np.random.default_rng(0)
     for _ in range(turns):
         movable = rng.random(groups) < share
         movable[0] = False
@@ -272,10 +272,11 @@ def exchange_classes(pairs: DataFrame, groups: int, classes: int, turns: int = 2
         gain = _information(then) - value
         if gain > 0:
             of, between, value = tried, then, value + gain
-        if gain <= LEAST_GAIN * between.sum():
-            share /= 2
-            if share < LEAST_SHARE:
-                break
+        if gain < 0:
+            share = max(share / 2, LEAST_SHARE)
+        idle = 0 if gain > LEAST_GAIN * between.sum() else idle + 1
+        if idle == IDLE_TURNS:
+            break
     return of, between
 
 
