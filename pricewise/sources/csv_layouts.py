@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise.functions.text import lenient_double, month_from_label, strip_spaces
-from pricewise.sources.workspace import fresh_dir, write_table
+from pricewise.sources.workspace import FILES_PER_PARTITION, fresh_dir, write_table
 
 
 def _text_schema(names: list[str]) -> T.StructType:
@@ -95,7 +95,7 @@ def write_constituents_csv(tidy: DataFrame, path: str) -> None:
     """``;``-separated list per panel; the ordinal column has an empty header cell."""
     tidy.select(
         "panel_code", F.col("ordinal").cast("string").alias(""), "name", "ticker", "sector"
-    ).repartition("panel_code").write.mode("overwrite").partitionBy("panel_code").option("header", True).option("sep", ";").csv(path)
+    ).repartition("panel_code", F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_PARTITION))).write.mode("overwrite").partitionBy("panel_code").option("header", True).option("sep", ";").csv(path)
 
 
 def read_constituents_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -66,3 +66,17 @@ def test_lags_are_chosen_on_earlier_years_only(spark, data_dir, tmp_path):
         assert tuple(r)[2:] == pytest.approx(want[r["series_code"], r["year"]], rel=1e-9, abs=1e-12)
     tested = spark.read.parquet(str(tmp_path / "out" / "t_test")).collect()
     assert {r["series_code"]: r["n"] for r in tested} == {c: sum(w[2] for (s, _), w in want.items() if s == c) for c, _ in want}
+
+
+def test_a_panels_constituents_are_written_by_several_tasks(spark, tmp_path):
+    from pricewise.sources import csv_layouts
+
+    rows = [("P", i, f"name {i}", f"T{i}", "s") for i in range(200)]
+    tidy = spark.createDataFrame(rows, "panel_code string, ordinal int, name string, ticker string, sector string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_layouts.write_constituents_csv(tidy, str(tmp_path / "list"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "list" / "panel_code=P").glob("part-*"))) > 1
+    assert sorted(map(tuple, csv_layouts.read_constituents_csv(spark, str(tmp_path / "list")).collect())) == sorted(rows)
