@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import class_model, decontamination, line_dedup, packing, personal_data, quality, simhash, toxicity, web_archive
+from pricewise.llm import class_model, decontamination, line_dedup, packing, personal_data, quality, secret_scan, simhash, toxicity, web_archive
 from pricewise.llm.labelled import fold, labelled_sample
 from pricewise.sources.workspace import fresh_dir
 
@@ -98,6 +98,20 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: counts and digest of the general kinds, and all spans as text."""
+    docs = table(spark, base_dir, "documents")
+    general = [rule.kind for rule in secret_scan.GENERAL]
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in general],
+        F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(general))), 256).alias("base_sha256"),
+        joined(F.col("found")).alias("spans"),
+    )
+
+
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of each document, lines dropped because other documents have them, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(table(spark, base_dir, "documents"))
