@@ -103,10 +103,11 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     general = [rule.kind for rule in secret_scan.GENERAL]
     found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    of_kind = lambda kind: F.filter("found", lambda s: s["kind"] == kind)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in general],
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in general],
         F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(general))), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )
