@@ -55,6 +55,7 @@ def month_end_bars(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Month-end bars of clean quotes, written partitioned by month and returned from storage."""
     out_dir = out_dir or fresh_dir(spark, "month_end_bars")
     bars = quote_bars(spark, base_dir).select("symbol", "period", "price", "last_obs_ts", "n_obs")
+    bars = write_table(bars, fresh_dir(spark, "bars"))  # small next to the feed, and counted before it is dealt to files
     return write_table(bars, f"{out_dir}/bars", partition_by=["period"], spread_by="symbol")
 
 

@@ -12,8 +12,11 @@ names containing ``-`` or ``.`` survive as data.
 
 from __future__ import annotations
 
+import csv
 import posixpath
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise.functions.text import lenient_double, month_from_label, strip_spaces
-from pricewise.sources.workspace import FILES_PER_PARTITION, fresh_dir, write_table
+from pricewise.sources.workspace import by_folder, fresh_dir, run_concurrently, write_table
 
 
 def _text_schema(names: list[str]) -> T.StructType:
@@ -42,13 +45,17 @@ def _panel_folder(root: str, panel: str) -> str:
     return posixpath.join(root, quote(panel, safe=""))
 
 
+def _write_csv(lines: DataFrame, path: str, key: str, sep: str = ",") -> None:
+    """Files with a header line in one folder for each value of ``key``."""
+    lines.write.mode("overwrite").partitionBy(key).csv(path, header=True, sep=sep)
+
+
 # ---------------------------------------------------------------- daily prices
 
 def write_daily_csv(bars: DataFrame, path: str, key: str = "symbol") -> None:
     """One folder per series with ``observation_date,VALUE`` files; NULL prices stay blank."""
-    bars.select(
-        key, F.date_format("period", "yyyy-MM-dd").alias("observation_date"), F.col("price").cast("string").alias("VALUE")
-    ).repartition(key, F.left("observation_date", F.lit(4))).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    lines = bars.select(key, F.date_format("period", "yyyy-MM-dd").alias("observation_date"), F.col("price").cast("string").alias("VALUE"))
+    _write_csv(by_folder(lines, [key], "observation_date"), path, key)
 
 
 def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol", name: str | None = None) -> DataFrame:
@@ -63,9 +70,8 @@ def read_daily_csv(spark: SparkSession, path: str, key: str = "symbol", name: st
 
 def write_period_csv(prices: DataFrame, path: str, key: str = "series_code") -> None:
     """One folder per series with ``Date,Price`` files and ``yyyy-MM`` dates."""
-    prices.select(key, F.col("period_label").alias("Date"), F.col("price").cast("string").alias("Price")).repartition(
-        key, F.left("Date", F.lit(3))
-    ).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    lines = prices.select(key, F.col("period_label").alias("Date"), F.col("price").cast("string").alias("Price"))
+    _write_csv(by_folder(lines, [key], "Date"), path, key)
 
 
 def read_period_csv(spark: SparkSession, path: str, key: str = "series_code", name: str | None = None) -> DataFrame:
@@ -93,9 +99,8 @@ def read_named_files(spark: SparkSession, folder: str, names: DataFrame, layout:
 
 def write_constituents_csv(tidy: DataFrame, path: str) -> None:
     """``;``-separated list per panel; the ordinal column has an empty header cell."""
-    tidy.select(
-        "panel_code", F.col("ordinal").cast("string").alias(""), "name", "ticker", "sector"
-    ).repartition("panel_code", F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_PARTITION))).write.mode("overwrite").partitionBy("panel_code").option("header", True).option("sep", ";").csv(path)
+    dealt = by_folder(tidy.select("panel_code", "ordinal", "name", "ticker", "sector"), ["panel_code"], "ticker")
+    _write_csv(dealt.withColumnRenamed("ordinal", ""), path, "panel_code", sep=";")
 
 
 def read_constituents_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -225,10 +230,20 @@ def write_wide_csv(long_returns: DataFrame, path: str) -> dict[str, list[str]]:
     return layout
 
 
+def _header(spark: SparkSession, path: str) -> str | None:
+    """The first line of a wide file or of a folder of them."""
+    line = spark.read.text(path).first()
+    return line and line["value"]
+
+
+def _names(header: str | None) -> list[str]:
+    """Member names in a header line: every cell after the date."""
+    return next(csv.reader([header], escapechar="\\"))[1:] if header else []
+
+
 def wide_csv_members(spark: SparkSession, path: str) -> list[str]:
     """Member names from the header line of a wide file: every column after the date."""
-    header = spark.read.option("header", False).csv(path).first()
-    return [] if header is None else [name or "" for name in header[1:]]
+    return _names(_header(spark, path))
 
 
 def read_wide_csv_file(spark: SparkSession, path: str, panel: str) -> DataFrame:
@@ -236,35 +251,35 @@ def read_wide_csv_file(spark: SparkSession, path: str, panel: str) -> DataFrame:
 
     The member columns come from the file's own header, so any panel layout is read.
     """
-    return read_wide_csv(spark, path, {panel: wide_csv_members(spark, path)}, folders={panel: path})
+    return _read_wide(spark, {panel: path})
+
+
+def read_wide_csv(spark: SparkSession, path: str, panels: Iterable[str]) -> DataFrame:
+    """The wide CSV folders of some panels under ``path`` as ``panel_code, period, member, ret``."""
+    return _read_wide(spark, {panel: _panel_folder(path, panel) for panel in panels})
 
 
-def read_wide_csv(
-    spark: SparkSession, path: str, layout: dict[str, list[str]], folders: dict[str, str] | None = None
-) -> DataFrame:
-    """Read the wide CSV panels back and unpivot them to ``panel_code, period, member, ret``.
+def _read_wide(spark: SparkSession, places: dict[str, str]) -> DataFrame:
+    """Panels by file or folder.
 
-    Cells are unpivoted as text and parsed once in the long form, so the plan
-    stays one expression wide however many members a panel has.
+    A line stays one text until it is split into an array, so the plan is as
+    small for a panel of many thousand members.  Cells are dates and numbers,
+    quoted or not: commas only separate them.
     """
-    frames = []
-    for panel, members in layout.items():
-        raw = (
-            spark.read.schema(_text_schema(["Date", *_places(len(members))]))
-            .option("header", True)
-            .option("nullValue", "NA")
-            .csv((folders or {}).get(panel) or _panel_folder(path, panel))
-        )
-        cells = _cells(raw, panel, members)
+    headers = run_concurrently(*[partial(_header, spark, path) for path in places.values()])
+    frames = [spark.createDataFrame([], "panel_code string, period date, member string, ret double")]
+    for (panel, path), header in zip(places.items(), headers):
+        if header is None:
+            continue
+        lines = spark.read.text(path).where(F.col("value") != F.lit(header))
+        cells = lines.select(F.split(F.replace("value", F.lit('"'), F.lit("")), ",").alias("cells"))
+        members = F.split(F.lit("\n".join(_names(header))), "\n")
+        values = cells.select(F.get("cells", F.lit(0)).alias("period"), "cells", F.posexplode(members).alias("at", "member"))
+        ret = F.get("cells", F.col("at") + 1)
         frames.append(
-            cells.select(
-                "panel_code",
-                _date("period").alias("period"),
-                "member",
-                lenient_double("ret").alias("ret"),
-            )
+            values.select(F.lit(panel).alias("panel_code"), _date("period").alias("period"), "member", ret.alias("ret")).withColumn("ret", lenient_double("ret"))
         )
-    return _union_all(frames)
+    return _union_all(frames[1:] or frames)
 
 
 def panel_folders(spark: SparkSession, path: str) -> dict[str, str]:
@@ -286,9 +301,4 @@ def read_wide_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     Panels are the sub-folders and each panel's members come from its own
     header line, so no layout needs to be known in advance.
     """
-    folders = panel_folders(spark, path)
-    layout = {panel: wide_csv_members(spark, folder) for panel, folder in sorted(folders.items())}
-    if not layout:
-        schema = "panel_code string, period date, member string, ret double"
-        return spark.createDataFrame([], schema)
-    return read_wide_csv(spark, path, layout, folders=folders)
+    return _read_wide(spark, dict(sorted(panel_folders(spark, path).items())))

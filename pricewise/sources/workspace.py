@@ -12,13 +12,15 @@ import posixpath
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Files that a clustered table gets for each partition value at most.
-FILES_PER_PARTITION = 4
+#: Rows of one partition value that are written to one file.
+ROWS_PER_FILE = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +39,26 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(checkpoint_root(spark), "pricewise-runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def by_folder(df: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Rows dealt to tasks so that each value of ``keys`` is written to as few files as its size allows.
+
+    A value with few rows gets one file; one with many gets a file for every
+    ``ROWS_PER_FILE`` of them, dealt by the hash of ``spread_by``.  The rows are
+    counted first, so ``df`` should be a stored table.
+    """
+    files = F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).cast("int")
+    # At most one row for every ROWS_PER_FILE rows of the table.
+    large = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(files.alias("_files")).where("_files > 1")
+    # An explicit count keeps adaptive execution from folding the small
+    # partitions into one task that would write every folder alone.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    if large.isEmpty():
+        return df.repartition(tasks, *keys)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    part = F.pmod(F.xxhash64(spread_by), F.coalesce("_files", F.lit(1)))
+    return df.join(F.broadcast(large), same, "left").repartition(tasks, *keys, part).select(*df.columns)
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, spread_by: str | None = None
 ) -> DataFrame:
@@ -44,15 +66,9 @@ def write_table(
 
     Reading the written table back cuts the lineage: later steps start from
     durable files, so a lost executor never recomputes the upstream work.
-    ``spread_by`` names a column by whose hash the rows of each partition value
-    are dealt over a few tasks: few files, and no task with a whole partition.
+    ``spread_by`` deals the rows of each partition value as ``by_folder`` does.
     """
-    source = df
-    if partition_by and spread_by:
-        # An explicit count keeps adaptive execution from folding the small
-        # partitions into one task that would write every folder alone.
-        part = F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_PARTITION))
-        source = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by, part)
+    source = by_folder(df, partition_by, spread_by) if partition_by and spread_by else df
     writer = source.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,9 +1,13 @@
 """The tables that jobs leave behind hold what the single jobs return, also after a second run."""
 
+import datetime
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricewise.plans import panels, period_prices, quotes
+from pricewise.sources import csv_layouts, workspace
 from tests.compare import mismatches
 
 STUDIES = {
@@ -68,15 +72,28 @@ def test_lags_are_chosen_on_earlier_years_only(spark, data_dir, tmp_path):
     assert {r["series_code"]: r["n"] for r in tested} == {c: sum(w[2] for (s, _), w in want.items() if s == c) for c, _ in want}
 
 
-def test_a_panels_constituents_are_written_by_several_tasks(spark, tmp_path):
-    from pricewise.sources import csv_layouts
-
-    rows = [("P", i, f"name {i}", f"T{i}", "s") for i in range(200)]
+@pytest.mark.parametrize("rows_per_file", [1_000_000, 50])
+def test_files_follow_the_size_of_their_folder(spark, tmp_path, monkeypatch, rows_per_file):
+    monkeypatch.setattr(workspace, "ROWS_PER_FILE", rows_per_file)
+    rows = [(p, i, f"name {i}", f"T{i}", "s") for p, n in (("large", 200), ("small", 40)) for i in range(n)]
     tidy = spark.createDataFrame(rows, "panel_code string, ordinal int, name string, ticker string, sector string")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        csv_layouts.write_constituents_csv(tidy, str(tmp_path / "list"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(list((tmp_path / "list" / "panel_code=P").glob("part-*"))) > 1
+    csv_layouts.write_constituents_csv(tidy, str(tmp_path / "list"))
+    bars = tidy.select(F.col("panel_code").alias("symbol"), F.date_add(F.lit("2020-01-01").cast("date"), F.col("ordinal")).alias("period"), F.lit(1.0).alias("price"))
+    csv_layouts.write_daily_csv(bars, str(tmp_path / "daily"))
+    workspace.write_table(tidy, str(tmp_path / "table"), ["panel_code"], spread_by="ticker")
+    for folder in ("list/panel_code", "daily/symbol", "table/panel_code"):
+        large, small = [len(list(tmp_path.glob(f"{folder}={p}/part-*"))) for p in ("large", "small")]
+        assert small == 1 and (large == 1 if rows_per_file > 200 else 1 < large <= 4), folder
     assert sorted(map(tuple, csv_layouts.read_constituents_csv(spark, str(tmp_path / "list")).collect())) == sorted(rows)
+    assert csv_layouts.read_daily_csv(spark, str(tmp_path / "daily")).where("price = 1").count() == 240
+
+
+def test_very_wide_panels_are_read_whole(spark, tmp_path):
+    members = [f"M{i}" for i in range(25_000)]
+    line = lambda day, shift: ",".join([f"2021-01-{day}", *["NA" if i % 10 == 9 else str(i + shift) for i in range(len(members))]])
+    (tmp_path / "P").mkdir()
+    (tmp_path / "P" / "part.csv").write_text("\n".join([",".join(["Date", *members]), line(30, 0), line(31, 0.5)]) + "\n")
+    back = csv_layouts.read_wide_csv_folder(spark, str(tmp_path)).toPandas().set_index(["period", "member"]).ret
+    for day, shift in ((30, 0), (31, 0.5)):
+        values = back[datetime.date(2021, 1, day)].reindex(members)
+        assert len(back) == 50_000 and all(np.isnan(v) if i % 10 == 9 else v == i + shift for i, v in enumerate(values))
