@@ -119,7 +119,8 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``word, near, near_n`` of all pairs in the rows of ``_blocks``, both ways round."""
     for batch in batches:
         waiting: dict[tuple[int, bool], list] = {}
-        for size, tail, words in zip(*[column.to_pylist() for column in batch.columns]):
+        for row in zip(*batch.columns):
+            size, tail, words = [value.as_py() for value in row]
             blocks = waiting.setdefault((size, tail), [])
             blocks.append(words)
             if sum(map(len, blocks)) > INDEXED:
