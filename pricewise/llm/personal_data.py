@@ -4,14 +4,19 @@ Patterns propose spans of four kinds.  Labelers that look at the format, at
 number rules, at lists of known names and prefixes and at the words around a
 span vote on each.  Expectation-maximisation estimates from their agreement how
 reliable each labeler is, and the resulting probabilities train the classifier
-that decides.  Spans that fit a kind's strict rules are always kept.
+that decides from a span's own shape, length and words before it.  Spans that
+fit a kind's strict rules are always kept, and those that break its rule on
+digits never are.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +57,8 @@ KNOWN = {
     "phone": r"^\+?(?:1|7|2[07]|3[0-469]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
 }
 LABELERS = ["format", "number", "known", "context", "alone"]
+#: What the classifier sees of a span, each as one of so many values.
+FEATURES = {"shape": 64, "length": 16, "word": 64}
 
 
 def _matches(text: Column, kind: str, strict: bool) -> tuple[Column, Column]:
@@ -114,10 +121,11 @@ def _by_kind(value: Column, patterns: dict[str, str]) -> Column:
 def with_votes(spans: DataFrame) -> DataFrame:
     """Adds one column for each labeler: 1 for personal data, 0 against, null for no opinion; and ``base``."""
     rule = _number_rule()
-    known = F.when(F.col("kind") == "card", _digits()).otherwise(F.col("value"))
+    # Numbers without a plus have no country code to look up.
+    known = F.when(F.col("kind") == "card", _digits()).when((F.col("kind") != "phone") | F.col("strict"), F.col("value"))
     glued = F.col("before").rlike(r"[A-Za-z0-9=/_#]$") | F.col("after").rlike(r"^[A-Za-z0-9=/_#]")
     votes = {
-        "format": F.col("strict"),
+        "format": F.when(F.col("strict"), True),
         "number": rule,
         "known": _by_kind(known, KNOWN),
         "context": F.when(_by_kind(F.col("before"), {k: rf"\b(?:{words})" for k, words in CONTEXT.items()}), True),
@@ -126,6 +134,15 @@ def with_votes(spans: DataFrame) -> DataFrame:
     return spans.withColumns({name: vote.cast("int") for name, vote in votes.items()} | {"base": F.col("strict") & F.coalesce(rule, F.lit(True))})
 
 
+def with_features(spans: DataFrame) -> DataFrame:
+    """Adds the values of ``FEATURES``: hashes of the span's outline and of the word before it, and its length."""
+    outline = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "a"), "[0-9]+", "0")
+    word = F.regexp_extract("before", "([a-z]+)[^a-z]*$", 1)
+    hashed = lambda text, name: (F.crc32(text.cast("binary")) % FEATURES[name]).cast("int")
+    length = F.least(F.floor(F.char_length("value") / 3), F.lit(FEATURES["length"] - 1)).cast("int")
+    return spans.withColumns({"shape": hashed(outline, "shape"), "length": length, "word": hashed(word, "word")})
+
+
 def estimate_reliability(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 50) -> dict[tuple[int | None, ...], float]:
     """Probability of personal data for each pattern of votes, by expectation-maximisation.
 
@@ -153,19 +170,24 @@ def estimate_reliability(patterns: list[tuple[tuple[int | None, ...], int]], rou
     return truth
 
 
-def train_classifier(examples: list[tuple[tuple[int | None, ...], int, float]], steps: int = 400) -> list[float]:
-    """Logistic weights: a bias, then one for each labeler's yes and no, from (votes, count, probability)."""
-    total = sum(n for _, n, _ in examples) or 1
-    weights = [0.0] * (1 + 2 * len(LABELERS))
-    rows = [([0] + [1 + 2 * i + (not v) for i, v in enumerate(votes) if v is not None], n / total, p) for votes, n, p in examples]
-    for _ in range(steps):
-        slope = [0.001 * w for w in weights]
-        for active, share, p in rows:
-            error = 1 / (1 + math.exp(-sum(weights[a] for a in active))) - p
-            for a in active:
-                slope[a] += share * error
-        weights = [w - 2.0 * s for w, s in zip(weights, slope)]
-    return weights
+def train_classifier(examples: list[tuple[tuple[int, ...], int, float]], steps: int = 400) -> dict[str, list[float]]:
+    """Logistic weights of each value of each feature, from (values, count, mean probability)."""
+    sizes = list(FEATURES.values())
+    weights = np.zeros(sum(sizes))
+    if examples:
+        values, counts, truth = map(np.array, zip(*examples))
+        active, share = values + np.cumsum([0, *sizes[:-1]]), counts / counts.sum()
+        for _ in range(steps):
+            error = share * (1 / (1 + np.exp(-weights[active].sum(1))) - truth)
+            weights -= 4.0 * (np.bincount(active.ravel(), np.repeat(error, len(sizes)), len(weights)) + 0.0001 * weights)
+    return dict(zip(FEATURES, (part.tolist() for part in np.split(weights, np.cumsum(sizes)[:-1]))))
+
+
+def _without_inner(spans: DataFrame) -> DataFrame:
+    """Spans but for those that lie within another of their kind; base spans stay."""
+    order = Window.partitionBy("id", "kind").orderBy("start", F.desc("end"), F.desc("base"))
+    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("end")
+    return spans.withColumn("inner", F.coalesce(covered, F.lit(False))).where("base or not inner").drop("inner")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,18 +197,27 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     whatever the classifier says.  Null texts and rows without an id have none;
     repeated rows give their spans once.
     """
-    spans = write_table(with_votes(candidate_spans(docs, id_col, text_col)).drop("value", "before", "after"), fresh_dir(docs.sparkSession, "spans"))
+    spans = with_features(with_votes(candidate_spans(docs, id_col, text_col))).drop("value", "before", "after")
+    spans = write_table(spans, fresh_dir(docs.sparkSession, "spans"))
     # At most three to the power of the number of labelers for each kind.
     counted = spans.groupBy("kind", *LABELERS).count().collect()
     patterns = defaultdict(list)
     for row in counted:
         patterns[row["kind"]].append((tuple(row[name] for name in LABELERS), row["count"]))
+    if not patterns:
+        return spans.select("id", "kind", "start", "end", "base")
+
+    named = lambda kind, votes: ",".join([kind, *["-" if v is None else str(v) for v in votes]])
+    truth = {named(kind, votes): p for kind, seen in patterns.items() for votes, p in estimate_reliability(sorted(seen, key=str)).items()}
+    votes = F.concat_ws(",", "kind", *[F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in LABELERS])
+    probability = F.element_at(F.create_map(*[F.lit(x) for pair in truth.items() for x in pair]), votes)
+    # At most one row for each kind and combination of feature values.
+    seen = spans.groupBy("kind", *FEATURES).agg(F.count(F.lit(1)).alias("n"), F.avg(probability).alias("p")).collect()
+
     accepted = F.lit(False)
-    for kind, votes in patterns.items():
-        truth = estimate_reliability(sorted(votes, key=str))
-        weights = train_classifier([(v, n, truth[v]) for v, n in votes])
-        score = F.lit(weights[0])
-        for i, name in enumerate(LABELERS):
-            score += F.when(F.col(name) == 1, weights[1 + 2 * i]).when(F.col(name) == 0, weights[2 + 2 * i]).otherwise(0.0)
+    for kind in patterns:
+        weights = train_classifier([(tuple(r[name] for name in FEATURES), r["n"], r["p"]) for r in seen if r["kind"] == kind])
+        score = reduce(add, [F.get(F.lit(weights[name]), F.col(name)) for name in FEATURES])
         accepted = F.when(F.col("kind") == kind, score > 0).otherwise(accepted)
-    return spans.where(F.col("base") | accepted).select("id", "kind", "start", "end", "base")
+    allowed = F.coalesce(F.col("number") == 1, F.lit(True))
+    return _without_inner(spans.where(F.col("base") | accepted & allowed).select("id", "kind", "start", "end", "base"))

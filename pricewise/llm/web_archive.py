@@ -86,8 +86,8 @@ def write_archive(
 
 
 def header_field(header: str, name: str) -> Column:
-    """Value of a header field, null where it is missing."""
-    return F.nullif(F.regexp_extract(header, rf"(?m)^{name}: ([^\r\n]*)", 1), F.lit(""))
+    """Value of a header field, null where it is missing.  Only a line feed ends a line."""
+    return F.nullif(F.regexp_extract(header, rf"(?md)^{name}: ([^\r\n]*)", 1), F.lit(""))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

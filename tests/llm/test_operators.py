@@ -129,6 +129,27 @@ def test_strict_personal_data_is_always_found(docs, rows):
         assert sorted(strict) == sorted(plain.strict_personal_data(text)), text
 
 
+def test_added_spans_are_personal_data_and_nothing_else_is(spark):
+    # Made-up contacts among numbers that look a little like cards, phones or addresses.
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    texts, want = [], []
+    for i in range(400):
+        local = f"({rng.randint(200, 999)}) 555-{digits(4)}" if i % 4 == 0 else None
+        hidden = f"{prose(i, 1)}.{digits(2)} (at) example (dot) com" if i % 4 == 1 else None
+        plain_ones = [f"+49 {rng.randint(200, 999)} 555-{digits(4)}", f"a{i}@example.org", f"8.8.{i % 250}.4"][i % 3]
+        noise = [f"{digits(4)}-{digits(2)}-{digits(2)}", digits(rng.choice([5, 8, 12])), f"{digits(2)}.{digits(2)}", f"1.{digits(3)}.999.1"]
+        pieces = [prose(i, 5), plain_ones, prose(i + 1, 3), *rng.sample(noise, 2), "call or write to", local or hidden or "nobody", prose(i + 2, 3)]
+        texts.append((i, " ; ".join(pieces)))
+        want.append({("phone", local), ("email", hidden)} - {("phone", None), ("email", None)})
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    spans = personal_data.find_personal_data(docs).collect()
+    added = {i: {(r["kind"], texts[i][1][r["start"] : r["end"]]) for r in spans if r["id"] == i and not r["base"]} for i, _ in texts}
+    assert added == dict(enumerate(want))
+    for i, text in texts:
+        assert sorted((r["kind"], r["start"], r["end"]) for r in spans if r["id"] == i and r["base"]) == sorted(plain.strict_personal_data(text))
+
+
 def test_labelers_that_agree_are_trusted():
     truth = personal_data.estimate_reliability([((1, 1, 1), 50), ((0, 0, 1), 40), ((0, 0, 0), 40), ((1, 1, 0), 30)])
     assert truth[1, 1, 0] > 0.9 and truth[0, 0, 1] < 0.1
@@ -152,6 +173,17 @@ def test_archive_gives_every_record_back(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "archive" / "payloads")).count() == 3
 
 
+def test_archive_addresses_may_hold_header_text(spark, tmp_path):
+    # Made-up addresses with characters that some readers take for line ends.
+    breaks = ["\u2028", "\u2029", "\u0085", "\x0b", "\x0c"]
+    field = "WARC-Refers-To: <urn:capture:77>", "WARC-Payload-Digest: sha256:00", "WARC-Record-ID: <urn:capture:9>", "WARC-Type: revisit"
+    pages = [(i, f"http://a/{b}{f}{b}x", f"page {i}") for i, (b, f) in enumerate((b, f) for b in breaks for f in field)]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id int, url string, html string"), str(tmp_path / "archive"))
+    got = web_archive.read_archive(spark, str(tmp_path / "archive")).collect()
+    assert sorted((int(r["record_id"]), r["url"], bytes(r["payload"]).decode()) for r in got) == pages
+    assert all((r["record_type"], r["refers_to"], r["payload_digest"]) == ("response", None, plain.sha(r["payload"])) for r in got)
+
+
 def test_similar_documents_equal_all_pairs_compared(spark):
     texts = [prose(i, 200) for i in range(6)]
     texts += [t.rsplit(" ", k)[0] for t in texts for k in (4, 30)] + ["", None, texts[0]]
