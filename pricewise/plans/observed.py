@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import asof, observed_falls, point_in_time
+from pricewise.operators import asof, observed_falls, outliers, point_in_time
+from pricewise.operators.bars import month_end_bars
 from pricewise.operators.quotes import clean_observations, last_clean_prices
 from pricewise.plans.quotes import HOT_INDEX, quote_positions
 from pricewise.sources.tables import read_quotes
@@ -34,3 +35,16 @@ def observed_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worst fall of each symbol over all its observations, with its times, beside the one that month ends show."""
     clean = clean_observations(read_quotes(spark, base_dir)).select("symbol", "obs_ts", "price")
     return observed_falls.worst_falls(write_table(clean, fresh_dir(spark, "observations")))
+
+
+def suspect_quotes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean prices far out of line with those around them, and whether each would set a month-end bar.
+
+    Writes the month-end bars made without them to ``bars``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "suspect-quotes")
+    clean = write_table(clean_observations(read_quotes(spark, base_dir)).select("symbol", "obs_ts", "price"), f"{out_dir}/observations")
+    judged = write_table(outliers.with_expected(clean).withColumn("suspect", outliers.is_suspect()), f"{out_dir}/judged")
+    write_table(month_end_bars(judged.where("not suspect")), f"{out_dir}/bars")
+    reason = F.when(F.col("price") > F.col("expected"), "high").otherwise("low")
+    return judged.where("suspect").select("symbol", "obs_ts", "price", "expected", reason.alias("reason"), F.col("ends_month").alias("sets_bar"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.arithmetic import compound
 from pricewise.operators import bars as bar_ops
-from pricewise.operators import comparison, metrics, momentum, ranking, resampling, walk_forward
+from pricewise.operators import comparison, metrics, momentum, period_performance, ranking, resampling, walk_forward
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import read_annual_prices, read_monthly_prices
 from pricewise.sources.workspace import fresh_dir, write_table
@@ -213,3 +213,17 @@ def period_price_study(spark: SparkSession, base_dir: str, out_dir: str | None =
     from pricewise.plans.studies import run_period_price_study
 
     return run_period_price_study(spark, base_dir, out_dir)
+
+
+def performance_by_period(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Return, volatility and Sharpe ratio of both strategies for every quarter, year and whole history.
+
+    Stores small summaries under ``summaries``: first those of all complete
+    years, then those of the latest months, which extend them.
+    """
+    out_dir = out_dir or fresh_dir(spark, "performance")
+    positions = write_table(price_momentum_positions(spark, base_dir), f"{out_dir}/positions")
+    latest = positions.agg(F.trunc(F.max("period"), "year")).first()[0]
+    for label, months in (("history", F.col("period") < latest), ("latest", F.col("period") >= latest)):
+        period_performance.add_months(positions.where(months), KEYS, f"{out_dir}/summaries", label)
+    return period_performance.performance(period_performance.stored_summaries(spark, KEYS, f"{out_dir}/summaries"), KEYS)

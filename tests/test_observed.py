@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pricewise.operators import outliers
 from pricewise.plans import observed, quotes as quote_jobs
 from pricewise.sources.tables import QUOTES_SCHEMA, read_quotes
 
@@ -135,3 +136,22 @@ def test_worst_falls_equal_a_plain_walk_through_all_prices(spark, base):
             want[symbol] = len(observations), *worst(observations), worst(ends)[0] if len(ends) > 1 else None
     got = {r.symbol: tuple(r)[1:] for r in observed.observed_drawdown(spark, base).collect()}
     assert got == want and len(want) > 2
+
+
+@pytest.mark.parametrize("stretch", [outliers.STRETCH, 7])
+def test_suspects_are_judged_by_their_neighbours(spark, base, tmp_path, monkeypatch, stretch):
+    monkeypatch.setattr(outliers, "STRETCH", stretch)
+    want, bars = {}, {}
+    for symbol, observations in clean(read_quotes(spark, base).collect()).items():
+        ends = {(at.year, at.month): at for at, _ in observations}
+        for i, (at, price) in enumerate(observations):
+            around = [p for _, p in observations[max(0, i - 5) : i + 6]]
+            expected = float(np.median(around))
+            spread = float(np.median([abs(p - expected) for p in around]))
+            if abs(price - expected) > 4.4478 * spread and abs(math.log(price / expected)) > 0.05:
+                want[symbol, at] = price, expected, "high" if price > expected else "low", ends[at.year, at.month] == at
+            else:
+                bars[symbol, dt.date(at.year, at.month, 1)] = price
+    got = {(r.symbol, r.obs_ts): tuple(r)[2:] for r in observed.suspect_quotes(spark, base, str(tmp_path / "out")).collect()}
+    assert got == want and len(want) > 0
+    assert {(r.symbol, r.period): r.price for r in spark.read.parquet(str(tmp_path / "out" / "bars")).collect()} == bars
