@@ -1,4 +1,4 @@
-"""Student's t distribution as JVM-side column expressions.
+"""Student's t and the normal distribution as JVM-side column expressions.
 
 Spark has no t distribution function, but Apache Commons Math ships with it.
 The two-sided p-value of ``t`` with ``df`` degrees of freedom is the regularised
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pricewise.functions.arithmetic import as_col
 
 _BETA = "org.apache.commons.math3.special.Beta"
+_ERF = "org.apache.commons.math3.special.Erf"
 _BISECTION_STEPS = 60
 
 
@@ -32,6 +33,11 @@ def t_two_sided_p(t: str | Column, df: str | Column) -> Column:
     return F.when(tc.isNotNull() & (dfc >= 1), _regularized_beta(x, dfc / F.lit(2.0), F.lit(0.5)))
 
 
+def normal_two_sided_p(z: str | Column) -> Column:
+    """Two-sided p-value of a standard normal statistic."""
+    return F.try_reflect(F.lit(_ERF), F.lit("erfc"), F.abs(as_col(z)) / F.lit(math.sqrt(2.0))).cast("double")
+
+
 def t_critical(df: str | Column, confidence: float = 0.95) -> Column:
     """Two-sided critical value: ``q`` with ``P(|T| > q) = 1 - confidence``."""
     dfc = as_col(df).cast("double")

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.operators.comparison import paired_t_test
 from pricewise.operators.multiple_tests import with_q_values
+from pricewise.operators.rank_test import signed_rank_test
 from pricewise.plans import panels, period_prices, quotes
 from pricewise.sources.workspace import fresh_dir, write_table
 
@@ -36,3 +38,21 @@ def cross_market_verdict(spark: SparkSession, base_dir: str, out_dir: str | None
     judged = with_q_values(write_table(tests, out_dir or fresh_dir(spark, "cross_market_tests")))
     winner = F.when(F.col("q_value") >= FALSE_DISCOVERIES, "none").when(F.col("mean_diff") > 0, "buy_and_hold").otherwise("momentum")
     return judged.withColumn("winner", F.when(F.col("q_value").isNotNull(), winner))
+
+
+def rank_test_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A signed-rank test beside the t-test for each series of all markets.
+
+    Shows whether a verdict on momentum rests on the assumption of normally
+    distributed returns.
+    """
+    markets = {
+        "prices": (period_prices.strategy_comparison, "series_code"),
+        "quotes": (quotes.quote_strategy_comparison, "symbol"),
+        "panels": (panels.panel_comparison_rows, "panel_code"),
+    }
+    rows = [job(spark, base_dir).select(F.lit(market).alias("market"), F.col(key).alias("series"), "ret_bh", "ret_mom") for market, (job, key) in markets.items()]
+    pairs = write_table(reduce(DataFrame.unionByName, rows), fresh_dir(spark, "paired-returns"))
+    keys = ["market", "series"]
+    t_tests = paired_t_test(pairs, keys, "ret_bh", "ret_mom").select(*keys, F.col("p_value").alias("t_p_value"))
+    return signed_rank_test(pairs, keys, "ret_bh", "ret_mom").join(t_tests, keys)
