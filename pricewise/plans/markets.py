@@ -1,4 +1,4 @@
-"""Jobs over all markets together: price series, quoted symbols and equal-weight panels."""
+"""Jobs over all markets together, and studies of when momentum works."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricewise.operators.comparison import paired_t_test
 from pricewise.operators.multiple_tests import with_q_values
 from pricewise.operators.rank_test import signed_rank_test
+from pricewise.operators.regimes import stretches
 from pricewise.plans import panels, period_prices, quotes
 from pricewise.sources.workspace import fresh_dir, write_table
 
@@ -56,3 +57,8 @@ def rank_test_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = ["market", "series"]
     t_tests = paired_t_test(pairs, keys, "ret_bh", "ret_mom").select(*keys, F.col("p_value").alias("t_p_value"))
     return signed_rank_test(pairs, keys, "ret_bh", "ret_mom").join(t_tests, keys)
+
+
+def volatility_regime_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calm and turbulent stretches of each price series, and what holding and momentum earned in them."""
+    return stretches(period_prices.price_momentum_positions(spark, base_dir), "series_code")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import comparison, constituents as cons_ops, cross_section, metrics, momentum
+from pricewise.operators import comparison, constituents as cons_ops, cross_section, metrics, momentum, risk_weights
 from pricewise.operators import returns as ret_ops
 from pricewise.sources.tables import read_constituents, read_member_returns
 from pricewise.sources.workspace import fresh_dir, write_table
@@ -231,6 +231,23 @@ def winner_loser_study(spark: SparkSession, base_dir: str, out_dir: str | None =
     return monthly
 
 
+def risk_weighted_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly return of each panel with calm members weighted more, beside the plain mean of the same members.
+
+    Writes each member's volatility after every month, the monthly returns, which
+    it returns, the yearly metrics of both indices, and the t-test of equal minus
+    risk weighting.
+    """
+    out_dir = out_dir or fresh_dir(spark, "risk_weighted_index")
+    members = risk_weights.recent_variance(usable_returns(spark, base_dir), MEMBER_KEYS)
+    members = write_table(members.withColumn("volatility", F.sqrt(12.0 * F.col("variance"))), f"{out_dir}/member_volatility")
+    monthly = write_table(risk_weights.risk_weighted_index(members, KEYS), f"{out_dir}/monthly")
+    strategies = {"risk_weighted": "ret_risk", "equal_weight": "ret_equal"}
+    write_table(metrics.annual_metrics_by_strategy(monthly, KEYS, strategies=strategies), f"{out_dir}/annual")
+    write_table(comparison.paired_t_test(monthly, KEYS, "ret_equal", "ret_risk"), f"{out_dir}/t_test")
+    return monthly
+
+
 def panel_wide_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each panel as a month-by-member wide table; return the long rows read back from them."""
     from pricewise.sources.csv_layouts import export_wide_panels
