@@ -54,10 +54,8 @@ def latest_version(priced: DataFrame, keys: list[str]) -> DataFrame:
 def clean_observations(quotes: DataFrame) -> DataFrame:
     """One row per ``(symbol, obs_ts)`` with at least one valid price: the latest valid version.
 
-    Invalid rows are skipped inside the aggregate rather than filtered first,
-    so the price text is parsed after any exchange that spreads a narrow scan,
-    in parallel; they still combine map-side, so only keys with no valid row
-    at all reach the shuffle as empty groups.
+    Invalid rows are skipped inside the aggregate, which combines map-side, so
+    only keys with no valid row at all reach the shuffle as empty groups.
     """
     carried = [c for c in ("quote_id", "symbol", "obs_ts", "received_at", "source") if c in quotes.columns]
     priced = quotes.select(*carried, parsed_price("price_text").alias("price"))
