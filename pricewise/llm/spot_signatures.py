@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.text import quoted, spaced_words
+from pricewise.sources.workspace import fresh_dir, write_table
 
 #: Very common words of English, German, French and Spanish.
 ANCHORS = (
@@ -82,23 +83,25 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     document.  Candidates share one of their first signatures and a length class:
     two sets this similar must agree within their first ``(1 - threshold)`` parts.
     """
+    spark = docs.sparkSession
     texts = docs.where(quoted(id_col).isNotNull()).select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
-    sets = with_signatures(texts).drop("text")
-    groups = sets.groupBy("signatures").agg(F.min("id").alias("representative"))
+    sets = write_table(with_signatures(texts).drop("text"), fresh_dir(spark, "signatures"))
+    groups = write_table(sets.groupBy("signatures").agg(F.min("id").alias("representative")), fresh_dir(spark, "signature-sets"))
     members = sets.join(groups, "signatures").select(F.col("id").alias(id_col), "representative")
     size = F.size("signatures")
     prefix = F.slice("signatures", 1, size - F.ceil(size * threshold).cast("int") + 1)
-    keyed = groups.select("representative", "signatures", _length_class(size, threshold).alias("class"), F.explode(prefix).alias("key"))
+    # Only ids, sizes and keys are joined; whole sets are fetched once for each pair that is left.
+    keyed = groups.select("representative", size.alias("size"), _length_class(size, threshold).alias("class"), F.explode(prefix).alias("key"))
     wider = keyed.withColumn("class", F.explode(F.array(F.col("class"), F.col("class") + 1)))
     a, b = wider.alias("a"), keyed.alias("b")
-    smaller = (F.size("a.signatures") < F.size("b.signatures")) | (
-        (F.size("a.signatures") == F.size("b.signatures")) & (F.col("a.representative") < F.col("b.representative"))
-    )
-    close = likeness(F.col("a.signatures"), F.col("b.signatures"), threshold)
-    pairs = (
-        a.join(b, (F.col("a.class") == F.col("b.class")) & (F.col("a.key") == F.col("b.key")) & smaller)
-        .select(F.least("a.representative", "b.representative").alias("a"), F.greatest("a.representative", "b.representative").alias("b"), close.alias("likeness"))
-        .where(F.col("likeness") > 0)
+    smaller = F.struct("a.size", "a.representative") < F.struct("b.size", "b.representative")
+    as_large = F.col("a.size") >= F.col("b.size") * threshold
+    candidates = (
+        a.join(b, (F.col("a.class") == F.col("b.class")) & (F.col("a.key") == F.col("b.key")) & smaller & as_large)
+        .select(F.least("a.representative", "b.representative").alias("a"), F.greatest("a.representative", "b.representative").alias("b"))
         .distinct()
     )
+    of = lambda end: groups.select(F.col("representative").alias(end), F.col("signatures").alias(f"{end}_set"))
+    close = likeness(F.col("a_set"), F.col("b_set"), threshold)
+    pairs = candidates.join(of("a"), "a").join(of("b"), "b").select("a", "b", close.alias("likeness")).where("likeness > 0")
     return pairs, members
