@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import comparison, constituents as cons_ops, cross_section, metrics, momentum, risk_weights
+from pricewise.operators import comparison, constituents as cons_ops, cross_section, metrics, momentum, risk_sources, risk_weights
 from pricewise.operators import returns as ret_ops
 from pricewise.sources.tables import read_constituents, read_member_returns
 from pricewise.sources.workspace import fresh_dir, write_table
@@ -248,6 +248,19 @@ def risk_weighted_index(spark: SparkSession, base_dir: str, out_dir: str | None
     return monthly
 
 
+def index_risk_sources(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each member's share in the variance of its panel's equal-weight index; the shares of a panel add up to 1.
+
+    Writes the members, and ``diversification``: each index's volatility beside
+    the mean volatility of its members.
+    """
+    out_dir = out_dir or fresh_dir(spark, "index_risk_sources")
+    members = write_table(risk_sources.risk_shares(usable_returns(spark, base_dir), KEYS), f"{out_dir}/members")
+    spread = members.groupBy(*KEYS).agg(F.first("index_volatility").alias("index_volatility"), F.avg("volatility").alias("mean_member_volatility"))
+    write_table(spread, f"{out_dir}/diversification")
+    return members.drop("index_volatility")
+
+
 def panel_wide_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each panel as a month-by-member wide table; return the long rows read back from them."""
     from pricewise.sources.csv_layouts import export_wide_panels

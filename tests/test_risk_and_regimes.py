@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pricewise.operators.regimes import best_cuts
-from pricewise.plans import markets, panels, period_prices
+from pricewise.plans import markets, panels, period_prices, quotes
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -76,3 +76,44 @@ def test_stretches_cover_every_series(spark, data_dir):
         assert len(found) == len(want)
         for r, w in zip(found, want):
             assert tuple(r) == tuple(pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in w)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_risk_shares_are_covariances_with_the_index(spark, data_dir, tmp_path, dataset):
+    base = f"{data_dir}/{dataset}"
+    wide = panels.usable_returns(spark, base).toPandas().astype({"ret": float})
+    got = {(r["panel_code"], r["member"]): tuple(r)[2:] for r in panels.index_risk_sources(spark, base, str(tmp_path / "out")).collect()}
+    seen = 0
+    for panel, rows in wide.groupby("panel_code"):
+        returns = rows.pivot(index="period", columns="member", values="ret").dropna(how="all").dropna(axis=1, how="all")
+        index, parts = returns.mean(axis=1), returns.div(returns.count(axis=1), axis=0).fillna(0.0)
+        for member in returns:
+            want = returns[member].count(), returns[member].std() * math.sqrt(12), parts[member].cov(index) / index.var()
+            assert got[panel, member] == tuple(None if np.isnan(v) else pytest.approx(v, rel=1e-8, abs=1e-12) for v in want)
+        assert sum(got[panel, member][2] for member in returns) == pytest.approx(1)
+        seen += returns.shape[1]
+    assert len(got) == seen and spark.read.parquet(str(tmp_path / "out" / "diversification")).count() == wide.panel_code.nunique()
+
+
+def test_the_portfolio_shares_equally_among_all_series(spark, data_dir, tmp_path):
+    base, months = f"{data_dir}/sf0.001", defaultdict(list)
+    for job, key in ((period_prices.price_momentum_positions, "series_code"), (quotes.return_ratio_positions, "symbol"), (panels.panel_momentum_positions, "panel_code")):
+        series = defaultdict(list)
+        for r in job(spark, base).orderBy("period").collect():
+            series[r[key]].append(r)
+        for rows in series.values():
+            for r in rows[13:]:
+                if r["ret"] is not None:
+                    months[r["period"].replace(day=1)].append((r["ret"], r["strategy_ret"], r["weight"]))
+    got = markets.momentum_portfolio(spark, base, str(tmp_path / "out")).orderBy("period").collect()
+    assert [r["period"] for r in got] == sorted(months)
+    equity, peak = np.ones(2), np.zeros(2)
+    for r in got:
+        values = np.array(months[r["period"]])
+        mean = values[:, :2].mean(axis=0)
+        equity = equity * (1 + mean)
+        peak = np.maximum(peak, equity)
+        assert (r["n_series"], r["n_invested"]) == (len(values), values[:, 2].sum())
+        assert tuple(r)[3:] == pytest.approx((*mean, *equity, *(equity / peak - 1)), rel=1e-9, abs=1e-12)
+    for table, rows in (("annual", 2 * len({p.year for p in months})), ("t_test", 1), ("long_equity", 2 * len(months))):
+        assert spark.read.parquet(str(tmp_path / "out" / table)).count() == rows
