@@ -241,11 +241,6 @@ def _names(header: str | None) -> list[str]:
     return next(csv.reader([header], escapechar="\\"))[1:] if header else []
 
 
-def wide_csv_members(spark: SparkSession, path: str) -> list[str]:
-    """Member names from the header line of a wide file: every column after the date."""
-    return _names(_header(spark, path))
-
-
 def read_wide_csv_file(spark: SparkSession, path: str, panel: str) -> DataFrame:
     """One wide return file, ``Date`` then a column per member, as ``panel_code, period, member, ret``.
 
