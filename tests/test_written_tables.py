@@ -97,3 +97,22 @@ def test_very_wide_panels_are_read_whole(spark, tmp_path):
     for day, shift in ((30, 0), (31, 0.5)):
         values = back[datetime.date(2021, 1, day)].reindex(members)
         assert len(back) == 50_000 and all(np.isnan(v) if i % 10 == 9 else v == i + shift for i, v in enumerate(values))
+
+
+def test_winners_and_losers_leave_their_yearly_figures_and_test(spark, data_dir, tmp_path):
+    out = str(tmp_path / "out")
+    monthly = panels.winner_loser_study(spark, f"{data_dir}/sf0.001", out).toPandas()
+    read = lambda name: spark.read.parquet(f"{out}/{name}").collect()
+    annual = {(r["panel_code"], r["strategy"], r["year"]): r["annual_return"] for r in read("annual")}
+    monthly["year"] = [p.year for p in monthly.period]
+    for strategy, column in (("winners", "winner_ret"), ("losers", "loser_ret"), ("index", "index_ret")):
+        for (panel, year), rows in monthly.groupby(["panel_code", "year"]):
+            want = None if rows[column].isna().any() else pytest.approx((1 + rows[column]).prod() - 1, rel=1e-9)
+            assert annual.pop((panel, strategy, year)) == want
+    assert not annual
+    for r in read("t_test"):
+        rows = monthly[monthly.panel_code == r["panel_code"]]
+        d = (rows.index_ret - rows.winner_ret).dropna()
+        assert (r["n"], r["t_stat"]) == (len(d), pytest.approx(d.mean() / (d.std() / np.sqrt(len(d))), rel=1e-9))
+    chosen = read("winners_and_losers")
+    assert chosen and all(r["winner"] or r["loser"] for r in chosen)
