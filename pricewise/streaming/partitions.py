@@ -20,7 +20,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def within(columns: list[str], touched: list[tuple]) -> Column:
+    """Whether a row belongs to one of the touched partitions."""
+    firsts: dict[tuple, list] = {}
+    for first, *rest in touched:
+        firsts.setdefault(tuple(rest), []).append(first)
+    wanted = F.lit(False)
+    for rest, values in firsts.items():
+        here = F.col(columns[0]).isin(values)
+        for column, value in zip(columns[1:], rest):
+            here &= F.col(column) == F.lit(value)
+        wanted |= here
+    return wanted
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: T.StructType, columns: list[str], touched: list[tuple]
 ) -> DataFrame:
@@ -55,17 +69,7 @@ def read_partitions(
     """
     if not touched or not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    firsts: dict[tuple, list] = {}
-    for first, *rest in touched:
-        firsts.setdefault(tuple(rest), []).append(first)
-    wanted = F.lit(False)
-    for rest, values in firsts.items():
-        here = F.col(columns[0]).isin(values)
-        for column, value in zip(columns[1:], rest):
-            here &= F.col(column) == F.lit(value)
-        wanted |= here
-    return table.where(wanted)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(within(columns, touched))
 
 
 def touched_values(df: DataFrame, columns: list[str]) -> list[tuple]:

@@ -8,15 +8,15 @@ table      partitioned by          content of a touched partition
 ========== ======================= ===========================================
 quarantine month, symbol bucket    rejected rows, one per ``quote_id``
 observations month, symbol bucket  latest valid version per ``(symbol, obs_ts)``
-bars       symbol bucket           month-end bars, those of touched months recomputed
+bars       year, symbol bucket     month-end bars, those of touched months recomputed
 latest     symbol bucket           latest clean price per symbol
 returns    symbol bucket           monthly returns of the bucket's symbols
 alerts     symbol bucket           momentum entries and exits of those symbols
 ========== ======================= ===========================================
 
 There is no lateness cut-off: a row months late reopens its month, but only the
-``(month, bucket)`` partitions of the symbols it belongs to are rewritten.  The
-observation merge is a ``max_by`` reduction, so arrival order, batch sizes and
+``(month, bucket)`` partitions of the symbols it belongs to are rewritten, and
+the bars of that year and bucket.  The observation merge is a ``max_by`` reduction, so arrival order, batch sizes and
 replays do not change the result; every other table is recomputed for the
 touched partitions from the one above it.  After the whole feed has been read,
 each table equals the batch job over the same rows.
@@ -36,7 +36,7 @@ from pricewise.operators import quotes as quote_ops
 from pricewise.operators.momentum import momentum_positions, position_changes
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import QUOTES_SCHEMA
-from pricewise.streaming.partitions import read_partitions, replace_partitions, table_exists, touched_values
+from pricewise.streaming.partitions import read_partitions, replace_partitions, table_exists, touched_values, within
 
 # Symbol hash buckets of the bars and the per-symbol tables (latest, returns, alerts):
 # the unit they are read and rewritten in.
@@ -79,10 +79,12 @@ BAR_SCHEMA = T.StructType(
         T.StructField("last_obs_ts", T.TimestampNTZType()),
         T.StructField("n_obs", T.LongType()),
         T.StructField("period", T.DateType()),
+        T.StructField("year", T.IntegerType()),
         T.StructField("bucket", T.IntegerType()),
     ]
 )
 MONTH_PARTS = ["month", "bucket"]
+YEAR_PARTS = ["year", "bucket"]
 BUCKET_PARTS = ["bucket"]
 
 
@@ -140,8 +142,10 @@ class QuoteTables:
             if "observations" in self.tables:
                 self._merge_observations(raw, touched, batch_id)
             if "bars" in self.tables:
-                buckets = touched_values(raw.select(symbol_bucket(buckets=self.buckets).alias("b")), ["b"])
-                self._merge_bars(touched, buckets, batch_id)
+                here = {"year": F.year("obs_ts"), "bucket": symbol_bucket(buckets=self.buckets)}
+                years = touched_values(raw.withColumns(here), YEAR_PARTS)
+                self._merge_bars(touched, years, batch_id)
+                buckets = sorted({(bucket,) for _, bucket in years})
                 for name in ("latest", "returns", "alerts"):
                     if name in self.tables:
                         self._rebuild_bucketed(name, buckets, batch_id)
@@ -177,19 +181,22 @@ class QuoteTables:
     def _bars_of(self, buckets: list) -> DataFrame:
         return read_partitions(self.spark, self.path("bars"), BAR_SCHEMA, BUCKET_PARTS, buckets)
 
-    def _merge_bars(self, touched: list, buckets: list, batch_id: int) -> None:
-        """Bars of the touched months, from observations, replace those the touched buckets held."""
+    def _merge_bars(self, touched: list, years: list, batch_id: int) -> None:
+        """Bars of the touched months, from observations, replace those that the touched years held."""
 
         def build() -> DataFrame:
             obs = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, MONTH_PARTS, touched)
-            here = symbol_bucket(buckets=self.buckets).isin([b for (b,) in buckets])
-            fresh = bar_ops.month_end_bars(obs.where(here)).withColumn("bucket", symbol_bucket(buckets=self.buckets))
-            both = self._bars_of(buckets).withColumn("_fresh", F.lit(0)).unionByName(fresh.withColumn("_fresh", F.lit(1)))
+            placed = obs.withColumns({"year": F.year("obs_ts"), "bucket": symbol_bucket(buckets=self.buckets)})
+            fresh = bar_ops.month_end_bars(placed.where(within(YEAR_PARTS, years))).withColumns(
+                {"year": F.year("period"), "bucket": symbol_bucket(buckets=self.buckets), "_fresh": F.lit(1)}
+            )
+            held = read_partitions(self.spark, self.path("bars"), BAR_SCHEMA, YEAR_PARTS, years)
+            both = held.withColumn("_fresh", F.lit(0)).unionByName(fresh)
             rest = [c for c in BAR_SCHEMA.fieldNames() if c not in ("symbol", "period")]
             newest = both.groupBy("symbol", "period").agg(F.max_by(F.struct(*rest), "_fresh").alias("_b"))
             return newest.select("symbol", "period", "_b.*").select(*BAR_SCHEMA.fieldNames())
 
-        replace_partitions(self.spark, self.path("bars"), BUCKET_PARTS, batch_id, build)
+        replace_partitions(self.spark, self.path("bars"), YEAR_PARTS, batch_id, build)
 
     def _rebuild_bucketed(self, name: str, buckets: list, batch_id: int) -> None:
         def build() -> DataFrame:

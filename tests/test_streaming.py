@@ -13,7 +13,7 @@ from pricewise.operators import quotes as quote_ops
 from pricewise.operators.momentum import momentum_positions, position_changes
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import QUOTES_SCHEMA
-from pricewise.streaming.quotes import QuoteTables, quote_stream, run_quote_stream
+from pricewise.streaming.quotes import QuoteTables, quote_stream, run_quote_stream, symbol_bucket
 from tests.compare import mismatches
 
 
@@ -78,6 +78,25 @@ def test_late_correction_changes_its_month(spark, tmp_path):
     assert feb["price"] == 11.5 and feb["n_obs"] == 1
 
 
+def test_late_row_rewrites_one_year_of_one_bucket_of_bars(spark, tmp_path):
+    tables = QuoteTables(spark, str(tmp_path / "tables"), ("bars",))
+    years = [(100 + y, symbol, ts(y, 5, 29), "10", ts(y, 5, 29, 17), "feed_a") for y in range(2015, 2020) for symbol in ("AAA", "BBB")]
+    # Each symbol's quote in a year of its own must not touch the other symbol's bars of that year.
+    late = [(1, "AAA", ts(2016, 7, 29), "11", ts(2020, 1, 2), "manual"), (2, "BBB", ts(2018, 7, 31), "12", ts(2020, 1, 2), "manual")]
+    tables.apply_batch(frame(spark, years), 0)
+    files = lambda: {p for p in (tmp_path / "tables" / "bars").rglob("year=*/bucket=*/*.parquet")}
+    before = files()
+    tables.apply_batch(frame(spark, late), 1)
+    places = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string").select("symbol", symbol_bucket().alias("b")).collect()
+    bucket = {r["symbol"]: r["b"] for r in places}
+    assert len(set(bucket.values())) == 2
+    rewritten = {(p.parts[-3], p.parts[-2]) for p in before ^ files()}
+    assert rewritten == {("year=2016", f"bucket={bucket['AAA']}"), ("year=2018", f"bucket={bucket['BBB']}")}
+    want = bar_ops.month_end_bars(quote_ops.clean_observations(frame(spark, years + late)))
+    columns = ["symbol", "period", "price", "last_obs_ts", "n_obs"]
+    assert mismatches(tables.read("bars").toPandas(), want.select(*columns).toPandas()) == []
+
+
 def test_stream_stopped_and_restarted_loses_and_repeats_nothing(spark, tmp_path):
     landing, out, checkpoint = str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "checkpoint")
     want = batch_answer(spark, ROWS)
