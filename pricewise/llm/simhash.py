@@ -1,10 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint condenses a text to 64 bits, so that texts sharing most word
-shingles differ in few bits.  Each fingerprint's Hamming distances to a set of
-fixed reference fingerprints are tabulated once.  Two fingerprints at most
-``d`` bits apart cannot differ by more than ``d`` in any of those distances, so
-most pairs fall on comparing the tables and only the survivors are verified.
+shingles differ in few bits.  Each fingerprint's Hamming distances to 64 fixed
+reference fingerprints are tabulated once.  Two fingerprints at most ``d`` bits
+apart cannot differ by more than ``d`` in any of those distances, so pairs fall
+on comparing the tables and only the survivors are verified.
+
+Any two references differ in exactly half of the bits.  That makes the squared
+differences of two rows of the table average to the number of differing bits, so
+pairs more than ``d * d`` bits apart never survive.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from pricewise.sources.workspace import fresh_dir, write_table
 
 HASH_SEED = 42
 BLOCK_OF_SHINGLES = 1 << 16
-REFERENCES = 8
+#: Bit ``j`` of reference ``i`` tells whether ``i`` and ``j`` share an odd number of binary ones.
+REFERENCES = [sum(((i & j).bit_count() & 1) << j for j in range(64)) for i in range(64)]
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -67,21 +72,27 @@ def _agreeing_blocks(max_bits: int) -> list[int]:
     return [_signed(a | b) for a, b in combinations(blocks, 2)]
 
 
+def reference_distances(value: Column) -> Column:
+    """Hamming distances of a fingerprint to all references."""
+    return F.array(*[F.bit_count(value.bitwiseXOR(F.lit(_signed(r)))).cast("byte") for r in REFERENCES])
+
+
+def may_be_close(a: Column, b: Column, max_bits: int) -> Column:
+    """Whether two rows of distances differ by at most ``max_bits`` everywhere; stops at the first that doesn't."""
+    places = F.array(*[F.lit(i) for i in range(len(REFERENCES))])
+    return F.forall(places, lambda i: F.abs(a[i] - b[i]) <= max_bits)
+
+
 def close_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """``a, b``: every pair of distinct values of ``fingerprint`` at most ``max_bits`` apart, once or more."""
-    references = [_signed(xxhash.xxh64_intdigest(b"reference %d" % i)) for i in range(REFERENCES)]
     value = F.col("fingerprint")
-    table = fingerprints.select("fingerprint").distinct().select(
-        "fingerprint", *[F.bit_count(value.bitwiseXOR(F.lit(r))).cast("byte").alias(f"d{i}") for i, r in enumerate(references)]
-    )
+    table = fingerprints.select("fingerprint").distinct().withColumn("distances", reference_distances(value))
     keys = [F.struct(F.lit(i).alias("mask"), value.bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(_agreeing_blocks(max_bits))]
-    keyed = table.withColumn("key", F.explode(F.array(*keys))).select("*", "key.*").drop("key")
+    keyed = table.withColumn("key", F.explode(F.array(*keys))).select("fingerprint", "distances", "key.*")
     a, b = keyed.alias("a"), keyed.alias("b")
-    near_everywhere = [F.abs(F.col(f"a.d{i}") - F.col(f"b.d{i}")) <= max_bits for i in range(REFERENCES)]
     condition = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.bits") == F.col("b.bits"))
     condition &= F.col("a.fingerprint") < F.col("b.fingerprint")
-    for near in near_everywhere:
-        condition &= near
+    condition &= may_be_close(F.col("a.distances"), F.col("b.distances"), max_bits)
     condition &= F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
     return a.join(b, condition).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 

@@ -88,6 +88,18 @@ def test_close_pairs_miss_none(spark):
     assert got == {frozenset((values[i], values[j])) for i, j in plain.word_pairs(len(values)) if 0 < (values[i] ^ values[j]).bit_count() <= 3}
 
 
+def test_distances_to_references_discard_nearly_all_far_pairs(spark):
+    rng = random.Random(6)
+    start = [rng.getrandbits(64) for _ in range(40)]
+    pairs = [(v, v ^ sum(1 << b for b in rng.sample(range(64), k))) for v in start for k in range(1, 33)]
+    frame = spark.createDataFrame([tuple(map(simhash._signed, p)) for p in pairs], "a long, b long")
+    near = simhash.may_be_close(*[simhash.reference_distances(frame[c]) for c in "ab"], 3)
+    left = Counter((r["a"] ^ r["b"]) % 2**64 for r in frame.where(near).collect())
+    bits = Counter(k.bit_count() for k in left.elements())
+    assert all(bits[k] == len(start) for k in (1, 2, 3)) and max(bits) <= 9
+    assert sum(bits.values()) < len(pairs) / 4
+
+
 def test_packing_keeps_every_token_without_gaps(docs, rows):
     want = plain.token_pieces(rows, Tokenizer.from_file(TOKENIZER), 256)
     got = packing.pack_documents(docs, TOKENIZER, max_tokens=256, keep_ids=True).collect()
