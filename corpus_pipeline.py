@@ -29,13 +29,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, each shared line kept only in the first one that has it."""
+    """All documents, each shared line kept only in the first one that has it; ``n_chars``, if there, follows."""
     kept = line_dedup.drop_repeated_lines(docs).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat an id are one document and stay together; rows without an
+    id belong to no group and stay.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
     copies = groups.where(F.col("component") != F.col("doc_id")).select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
