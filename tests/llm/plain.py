@@ -127,6 +127,44 @@ def packing_faults(rows, size):
     return faults + [s for s, n in filled.items() if n > size]
 
 
+def spot_signatures(text, anchors, stretch=8):
+    """Hashes of the two words after each run of anchors, and of those that begin a long stretch without any."""
+    marked = []
+    for word in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER)):
+        if word not in anchors:
+            marked.append(word)
+        elif marked[-1:] != ["|"]:
+            marked.append("|")
+    chains = []
+    for i, word in enumerate(marked):
+        content, near = [w for w in marked[i : i + 4] if w != "|"][:2], marked[i : i + stretch]
+        if (word == "|" and len(content) == 2) or (len(near) == stretch and "|" not in near):
+            chains.append("".join(w + " " for w in content))
+    chains = chains or [" " + "".join(w + " " for w in marked if w != "|")]
+    return {xxhash.xxh64_intdigest(c.encode(), 42) & 0xFFFFFFFF for c in chains}
+
+
+def toxicity_activation(words, model, buckets_of):
+    """The network applied window by window to a whole text, zeros after its end."""
+    vectors = [model.embedding[buckets_of(w)].mean(0) for w in words]
+    vectors += [np.zeros(model.embedding.shape[1])] * (max(map(len, model.filters)) - 1)
+    pooled = []
+    for bank in model.filters:
+        windows = [sum(vectors[at + j] @ part for j, part in enumerate(bank)) for at in range(len(vectors) - len(bank) + 1)]
+        pooled.append(np.max(windows, axis=0))
+    return float(np.maximum(np.concatenate(pooled), 0) @ model.output + model.bias)
+
+
+def class_steps(texts, class_of, classes, unseen=0.1):
+    """log10 of P(class | class before) / size of the class, from texts given as lists of words."""
+    pairs, words = Counter(), {w for t in texts for w in t}
+    for text in texts:
+        pairs.update(zip([0, *[class_of[w] for w in text[:-1]]], [class_of[w] for w in text]))
+    first = [sum(pairs[c, d] for d in range(classes)) for c in range(classes)]
+    size = [sum(pairs[d, c] for d in range(classes)) + unseen * (sum(class_of[w] == c for w in words) + 1) for c in range(classes)]
+    return [[np.log10((pairs[c, d] + 0.5) / (first[c] + 0.5 * classes) / size[d]) for d in range(classes)] for c in range(classes)]
+
+
 def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 1.0
 

@@ -210,6 +210,12 @@ def test_similar_documents_equal_all_pairs_compared(spark):
     assert {(r["a"], r["b"]) for r in pairs.collect()} == want and len(want) >= 6
 
 
+def test_spot_signatures_equal_the_plain_ones(docs, rows):
+    got = {r["doc_id"]: r["signatures"] for r in spot_signatures.with_signatures(docs).collect()}
+    for i, text in rows:
+        assert got[i] == sorted(plain.spot_signatures(text, spot_signatures.ANCHORS))
+
+
 def test_texts_without_very_common_words_stay_alike_when_edited(spark):
     words = [f"слово{i}" for i in range(40)]
     texts = [words, words[:20] + ["новое"] + words[21:], words[:20] + [f"item{i}" for i in range(20)]]
@@ -218,13 +224,18 @@ def test_texts_without_very_common_words_stay_alike_when_edited(spark):
     assert plain.jaccard(whole, changed) > 0.8 and plain.jaccard(whole, half) > 0.3
 
 
-def test_toxicity_recognises_new_forms_of_an_insult():
+def test_toxicity_recognises_new_forms_of_an_insult(monkeypatch):
     rng = random.Random(1)
     make = lambda i, bad: prose(i, 60) + (" grumpf" + rng.choice(["el", "ig", "ov", "ast", "une", "or"]) if bad else "") + " " + prose(i + 5000, 20)
     model = toxicity.train([(make(i, i % 3 == 0), int(i % 3 == 0)) for i in range(600)])
     scored = [(model.score(prose(9000 + i, 80) + (" grumpfulus" if i % 2 else "")), i % 2) for i in range(100)]
     assert sum((s >= 0.7) == bool(y) for s, y in scored) >= 95
     assert 0 <= model.score("") <= 1
+    for text in (prose(1, 7), prose(2, 49), prose(3, 50), prose(4, 51), prose(5, 230) + " grumpfel"):
+        want = plain.toxicity_activation(toxicity.WORD.findall(text), model, toxicity.word_buckets)
+        for block in (50, 20_000):  # long texts are read in blocks, which must not show
+            monkeypatch.setattr(toxicity, "BLOCK", block)
+            assert model.activation(text)[0] == pytest.approx(want, abs=1e-3)
 
 
 def test_quality_tells_junk_from_prose():
@@ -246,11 +257,17 @@ def test_class_model_counts_exactly_and_beats_single_words(spark):
     counts = Counter(w for t in texts[:100] for w in [*t.split(), "\n"])
     total, distinct = sum(counts.values()), len(counts)
     assert (model.tokens, model.words) == (total, distinct)
+    class_of = {w: int(model.class_of[model.vocabulary[w.encode()]]) for w in counts}
+    steps = plain.class_steps([[*t.split(), "\n"] for t in texts[:100]], class_of, 4)
     for r in class_model.score(docs, model).collect():
         words = [*dict([*enumerate(texts), (500, ""), (501, "bata unknown")])[r["doc_id"]].split(), "\n"]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
         assert (r["n_tokens"], r["n_known"]) == (len(words), sum(counts[w] > 0 for w in words))
         assert r["base_score"] == pytest.approx(base)
+        if r["doc_id"] != 501:
+            before = [0, *[class_of[w] for w in words[:-1]]]
+            want = sum(math.log10(counts[w] + 0.1) + steps[c][class_of[w]] for c, w in zip(before, words))
+            assert r["score"] == pytest.approx(want)
         if 100 <= r["doc_id"] < 120:
             assert r["score"] > base + 5
 

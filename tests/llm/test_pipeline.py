@@ -4,6 +4,12 @@ import corpus_pipeline
 from tests.llm.test_operators import PASSAGE, prose
 
 
+def test_an_empty_table_without_other_columns_passes_every_stage(spark, tmp_path):
+    for name, schema in (("labels", "doc_id long, toxic int"), ("benchmark", "item_id long, text string"), ("documents", "doc_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     notice = "A notice that several documents carry."
     docs = [(i, prose(i, 80) + (" grumpf" if i % 3 == 0 else ""), "en", "a", 1) for i in range(300)]
