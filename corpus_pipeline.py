@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm import decontamination, line_dedup, packing, simhash, toxicity
-from pricewise.llm.labelled import fold, labelled_sample
+from pricewise.llm.labelled import fold
 from pricewise.llm.queries import table
 from pricewise.sources.workspace import fresh_dir, write_table
 
@@ -24,7 +24,7 @@ TOXIC_FROM = 0.7
 def remove_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents scored below the threshold by a classifier trained on two thirds of the labels."""
     labels = table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1)
-    model = toxicity.train(labelled_sample(docs, labels, "toxic"))
+    model = toxicity.train_on_labels(docs, labels, "toxic")
     return docs.where(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
 
 

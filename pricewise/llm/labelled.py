@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for training classifiers."""
+"""Labelled documents for training classifiers: all of them, or a bounded sample."""
 
 from __future__ import annotations
 
@@ -30,3 +30,21 @@ def labelled_sample(
     found = short.join(F.broadcast(chosen), key == F.col("key")).select("order", quoted(text_col).alias("text"), "label")
     single = found.groupBy("order").agg(F.min(F.struct("text", "label")).alias("row"))
     return [(r["row"]["text"], r["row"]["label"]) for r in sorted(single.collect(), key=lambda r: r["order"])]
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label_col: str, texts_a_task: int, most_tasks: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``order, text, label`` of every document labelled 0 or 1, in an order that does not depend on the label.
+
+    Null texts and null labels are left out, and an id gives one text however
+    often it is repeated.  Tasks get about ``texts_a_task`` rows each, more if
+    there would be over ``most_tasks`` of them.
+    """
+    key, label = quoted(id_col), quoted(label_col).cast("int")
+    known = labels.where(key.isNotNull() & label.isin(0, 1)).select(key.alias("key"), label.alias("label")).distinct()
+    tasks = min(most_tasks, 1 + known.count() // texts_a_task)
+    found = docs.where(quoted(text_col).isNotNull()).join(known, key == F.col("key"))
+    rows = found.select(F.xxhash64(F.col("key").cast("string")).alias("order"), quoted(text_col).alias("text"), "label")
+    single = rows.repartition(tasks, "order").groupBy("order").agg(F.min(F.struct("text", "label")).alias("row"))
+    return single.select("order", "row.text", "row.label").sortWithinPartitions("order")

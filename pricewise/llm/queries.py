@@ -35,7 +35,7 @@ def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic each document is, by a model trained on two thirds of the labels."""
     docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1)
-    return _scored(docs, toxicity.toxicity(F.col("text"), toxicity.train(labelled_sample(docs, labels, "toxic"))), 0.7)
+    return _scored(docs, toxicity.toxicity(F.col("text"), toxicity.train_on_labels(docs, labels, "toxic")), 0.7)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

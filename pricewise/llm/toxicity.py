@@ -3,7 +3,8 @@
 Words are embedded by hashing them and their beginnings, so inflected and
 unseen forms of a known insult are recognised.  Filters over one, two and three
 neighbouring words are pooled by their maximum, which makes one insult count in
-a text of any length.  The network is trained with numpy on the driver.
+a text of any length.  Every labelled text is learned from: tasks train on their
+share of the texts from common weights, which are averaged after each pass.
 """
 
 from __future__ import annotations
@@ -13,17 +14,25 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.labelled import labelled_texts
+
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 18, 8, 8, (1, 2, 3)
 #: Lengths of the word beginnings that are hashed besides the word.
 BEGINNINGS = (4, 5, 6, 7)
 STORED_WORDS, BLOCK = 150_000, 20_000
+#: Texts learned from before weights are averaged (more on large tables), and most tasks that train at once.
+TEXTS_A_TASK, TRAINING_TASKS = 2000, 256
+#: Small tables are read up to ``MOST_PASSES`` times, until this many texts were learned from.
+TEXTS_TO_LEARN, MOST_PASSES = 27_000, 6
 
 #: Frequent words by which a text's language is guessed; a text with none counts as "other".
 LANGUAGE_WORDS = {
@@ -42,6 +51,23 @@ def word_buckets(word: str) -> list[int]:
     return [zlib.crc32(part.encode()) % BUCKETS for part in parts]
 
 
+@lru_cache(STORED_WORDS)
+def _packed_buckets(word: str) -> bytes:
+    return np.array(word_buckets(word), "i4").tobytes()
+
+
+def text_buckets(text: str) -> np.ndarray:
+    """The buckets of each word of a text; a text without words has one empty word."""
+    width = 1 + len(BEGINNINGS)
+    packed = b"".join(map(_packed_buckets, WORD.findall(text.lower())))
+    return np.frombuffer(packed, "i4").reshape(-1, width) if packed else np.zeros((1, width), "i4")
+
+
+def class_weights(totals: np.ndarray) -> np.ndarray:
+    """Weights by which both labels count the same."""
+    return totals.sum() / (2 * np.maximum(1, totals))
+
+
 class ToxicityModel:
     """Network weights, and the thresholds by language that map a text's activation to a score."""
 
@@ -52,6 +78,7 @@ class ToxicityModel:
         self.output = np.full(FILTERS * len(WIDTHS), 0.1, "f4")
         self.bias = -1.0
         self.thresholds = np.zeros(len(LANGUAGES))
+        self.squares = np.full(BUCKETS, 1e-2)
         self._forget()
 
     def _forget(self) -> None:
@@ -66,28 +93,46 @@ class ToxicityModel:
         self.__dict__.update(state)
         self._forget()
 
-    def fit(self, texts: list[str], labels: list[int], rounds: int = 6, rate: float = 0.05) -> None:
-        buckets = [np.array([word_buckets(w) for w in WORD.findall(t.lower())] or [[0] * (1 + len(BEGINNINGS))]) for t in texts]
-        self._start_from_odds(buckets, np.array(labels))
-        order = np.random.default_rng(11)
-        squares = np.full(BUCKETS, 1e-2)
-        weight = len(labels) / (2 * np.maximum(1, np.bincount(labels, minlength=2)))
+    def fit(self, texts: list[str], labels: list[int], rounds: int = MOST_PASSES) -> None:
+        buckets, totals = [text_buckets(t) for t in texts], np.bincount(labels, minlength=2)
+        counts = np.zeros((2, BUCKETS))
+        for b, y in zip(buckets, labels):
+            counts[y][np.unique(b)] += 1
+        self.start_from_odds(counts, totals)
+        order, weight = np.random.default_rng(11), class_weights(totals)
         for _ in range(rounds):
             for i in order.permutation(len(texts)):
-                self._step(buckets[i], labels[i], weight[labels[i]], rate, squares)
+                self.step(buckets[i], labels[i], weight[labels[i]])
 
-    def _start_from_odds(self, buckets: list[np.ndarray], labels: np.ndarray) -> None:
-        """Let the first dimension tell how much more often a bucket occurs in toxic texts."""
-        counts, totals = np.zeros((2, BUCKETS)), np.bincount(labels, minlength=2) + 1.0
-        for b, y in zip(buckets, labels):
-            counts[y][np.unique(b)] += 1
+    def start_from_odds(self, counts: np.ndarray, totals: np.ndarray) -> None:
+        """Let the first dimension tell how much more often a bucket occurs in toxic texts.
+
+        ``counts`` holds the texts with each bucket and ``totals`` all texts, by label.
+        """
+        totals = totals + 1.0
         expected = 4 * totals / totals.sum()
         odds = np.log((counts[1] + expected[1]) / totals[1]) - np.log((counts[0] + expected[0]) / totals[0])
         self.embedding[:, 0] = odds
         for bank in self.filters:
             bank[:, 0, :] = 1.0 / len(bank)
+        self.squares = np.full(BUCKETS, 1e-2)
 
-    def _step(self, buckets: np.ndarray, label: int, weight: float, rate: float, squares: np.ndarray) -> None:
+    def weights(self) -> np.ndarray:
+        """All that is learned, in rows: one for each bucket with its sum of squared slopes, then the filters, output and bias."""
+        rest = np.concatenate([*[bank.ravel() for bank in self.filters], self.output, np.full(DIMENSIONS, self.bias)])
+        rows = np.vstack([self.embedding, rest.reshape(-1, DIMENSIONS)])
+        return np.column_stack([rows, np.concatenate([self.squares, np.zeros(len(rows) - BUCKETS)])])
+
+    def set_weights(self, rows: np.ndarray) -> None:
+        self.embedding, self.squares = rows[:BUCKETS, :DIMENSIONS].astype("f4"), rows[:BUCKETS, DIMENSIONS].copy()
+        *banks, self.output, bias = np.split(
+            rows[BUCKETS:, :DIMENSIONS].astype("f4").ravel(), np.cumsum([*[bank.size for bank in self.filters], self.output.size])
+        )
+        self.filters = [new.reshape(old.shape) for new, old in zip(banks, self.filters)]
+        self.bias = float(bias[0])
+
+    def step(self, buckets: np.ndarray, label: int, weight: float, rate: float = 0.05) -> None:
+        """Learn from one text."""
         words = self.embedding[buckets].mean(1)
         words = np.vstack([words, np.zeros((max(WIDTHS) - 1, DIMENSIONS), "f4")])
         pooled, best = [], []
@@ -111,8 +156,8 @@ class ToxicityModel:
         for at in np.unique(np.concatenate([b + j for k, b in enumerate(best) for j in range(WIDTHS[k])])):
             if at < len(buckets):
                 rows = buckets[at]
-                squares[rows] += float(slope[at] @ slope[at])
-                self.embedding[rows] -= (rate / np.sqrt(squares[rows]))[:, None] * slope[at] / buckets.shape[1]
+                self.squares[rows] += float(slope[at] @ slope[at])
+                self.embedding[rows] -= (rate / np.sqrt(self.squares[rows]))[:, None] * slope[at] / buckets.shape[1]
 
     def _row_of(self, words: list[str]) -> np.ndarray:
         """Rows of the words in the tables of filter projections, which are kept from text to text."""
@@ -154,13 +199,20 @@ class ToxicityModel:
         language = max(range(1, len(LANGUAGES)), key=lambda i: languages[i])
         return float(np.maximum(best.ravel(), 0) @ self.output + self.bias), language if languages[language] else 0
 
-    def calibrate(self, texts: list[str], labels: list[int], least: int = 10) -> None:
-        """Choose each language's threshold; languages with fewer than ``least`` toxic texts share one."""
-        scored = [(*self.activation(t), y) for t, y in zip(texts, labels)]
-        common = best_threshold([(a, y) for a, _, y in scored])
+    def graded(self, text: str) -> tuple[int, float]:
+        """Language and activation of a text, as finely as thresholds are told apart."""
+        activation, language = self.activation(text)
+        return language, round(activation, 2)
+
+    def calibrate(self, graded: dict[tuple[int, float, int], int], least: int = 10) -> None:
+        """Choose each language's threshold; languages with fewer than ``least`` toxic texts share one.
+
+        ``graded`` counts the texts of each language, activation and label.
+        """
+        common = best_threshold([(a, y, n) for (_, a, y), n in graded.items()])
         for i in range(len(LANGUAGES)):
-            own = [(a, y) for a, language, y in scored if language == i]
-            self.thresholds[i] = best_threshold(own) if sum(y for _, y in own) >= least else common
+            own = [(a, y, n) for (language, a, y), n in graded.items() if language == i]
+            self.thresholds[i] = best_threshold(own) if sum(y * n for _, y, n in own) >= least else common
 
     def score(self, text: str, at_threshold: float = 0.7) -> float:
         """0 to 1, and ``at_threshold`` exactly on the threshold of the text's language."""
@@ -169,33 +221,103 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def best_threshold(scored: list[tuple[float, int]], false_alarm: int = 4) -> float:
+def best_threshold(scored: list[tuple[float, int, int]], false_alarm: int = 4) -> float:
     """The value with the lowest cost of errors, in the middle of the widest best gap.
 
-    A clean text called toxic costs ``false_alarm`` times a missed one: clean
-    texts are far more common in a corpus than in the training sample.
+    ``scored`` holds activations and labels with their number of texts.  A clean
+    text called toxic costs ``false_alarm`` times a missed one: clean texts are
+    far more common in a corpus than among the labelled ones.
     """
-    values = sorted(scored)
+    saved: Counter[float] = Counter()
+    for a, y, n in scored:
+        saved[a] += n if y else -false_alarm * n
+    values = sorted(saved)
     if not values:
         return 0.0
-    cost = false_alarm * sum(1 - y for _, y in values)  # all called toxic
-    options = [(cost, 0.0, values[0][0] - 1)]
-    for (a, y), (b, _) in zip(values, [*values[1:], (values[-1][0] + 2, 0)]):
-        cost += 1 if y else -false_alarm
+    cost = false_alarm * sum(n for _, y, n in scored if not y)  # all called toxic
+    options = [(cost, 0.0, values[0] - 1)]
+    for a, b in zip(values, [*values[1:], values[-1] + 2]):
+        cost += saved[a]
         options.append((cost, a - b, (a + b) / 2))
     return min(options)[2]
 
 
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
-    """Train on three quarters of a labelled sample and calibrate on the rest."""
+    """Train on three quarters of a short list of labelled texts and calibrate on the rest."""
     model = ToxicityModel()
     fit, rest = [x for i, x in enumerate(sample) if i % 4], sample[::4]
     if len({y for _, y in fit}) == 2:
         model.fit([t for t, _ in fit], [y for _, y in fit])
-        model.calibrate([t for t, _ in rest], [y for _, y in rest])
+        model.calibrate(Counter((*model.graded(t), y) for t, y in rest))
     return model
 
 
+def _bucket_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many texts of each label have a bucket."""
+    counts = np.zeros((2, BUCKETS), "i8")
+    for rows in batches:
+        for text, label in zip(rows["text"], rows["label"]):
+            counts[label][np.unique(text_buckets(text))] += 1
+    found = np.flatnonzero(counts.any(0))
+    yield pd.DataFrame({"row": found, "clean": counts[0][found], "toxic": counts[1][found]})
+
+
+def _learned_together(texts: DataFrame, model: ToxicityModel, weight: np.ndarray) -> np.ndarray:
+    """Weights after one pass over all texts; each is the mean of the tasks that changed it."""
+    columns = [f"w{i}" for i in range(DIMENSIONS + 1)]
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = model.weights()
+        for rows in batches:
+            for text, label in zip(rows["text"], rows["label"]):
+                model.step(text_buckets(text), label, weight[label])
+        change = model.weights() - before
+        changed = np.flatnonzero(change.any(1))
+        yield pd.DataFrame(change[changed], columns=columns).assign(row=changed)
+
+    changes = texts.mapInPandas(learn, ", ".join(["row long", *[f"{c} double" for c in columns]]))
+    mean = changes.groupBy("row").agg(*[F.avg(c).alias(c) for c in columns]).toPandas()
+    weights = model.weights()
+    weights[mean["row"].to_numpy("i8")] += mean[columns].to_numpy("f8")
+    return weights
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame, label_col: str) -> ToxicityModel:
+    """Train on every document labelled 0 or 1; a quarter of them, by the hash of their id, sets the thresholds.
+
+    Only weights, counts of buckets and counts of activations reach the driver;
+    their size does not depend on the number of texts.
+    """
+    model = ToxicityModel()
+    labelled = labelled_texts(docs, labels, label_col, TEXTS_A_TASK, TRAINING_TASKS).persist(StorageLevel.DISK_ONLY)
+    try:
+        fit, rest = labelled.where("order % 4 != 0"), labelled.where("order % 4 = 0")
+        totals = np.zeros(2, "i8")
+        for row in fit.groupBy("label").count().collect():
+            totals[row["label"]] = row["count"]
+        if not totals.all():
+            return model
+        found = fit.mapInPandas(_bucket_counts, "row long, clean long, toxic long")
+        found = found.groupBy("row").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+        counts = np.zeros((2, BUCKETS))
+        counts[:, found["row"].to_numpy("i8")] = found[["clean", "toxic"]].to_numpy("f8").T
+        model.start_from_odds(counts, totals)
+        for _ in range(min(MOST_PASSES, max(2, math.ceil(TEXTS_TO_LEARN / int(totals.sum()))))):
+            model.set_weights(_learned_together(fit, model, class_weights(totals)))
+
+        def grade(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                graded = [model.graded(text) for text in rows["text"]]
+                yield pd.DataFrame(graded, columns=["language", "activation"]).assign(label=rows["label"].to_numpy())
+
+        graded = rest.mapInPandas(grade, "language int, activation double, label int")
+        counted = graded.groupBy("language", "activation", "label").count().collect()
+        model.calibrate({(r["language"], r["activation"], r["label"]): r["count"] for r in counted})
+        return model
+    finally:
+        labelled.unpersist()
+
+
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score of a text column; a null text counts as empty."""
 

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from pricewise.llm import class_model, decontamination, line_dedup, packing, personal_data, quality, simhash, spot_signatures, toxicity, web_archive
 from pricewise.llm.labelled import labelled_sample
+from pricewise.llm.queries import toxicity_scores
 from tests.llm import plain
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -238,6 +239,20 @@ def test_toxicity_recognises_new_forms_of_an_insult(monkeypatch):
             assert model.activation(text)[0] == pytest.approx(want, abs=1e-3)
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark, tmp_path):
+    # The insults are made up for the test, and each toxic text is as long as a book chapter.
+    text = lambda i: prose(i, 60) if i % 4 else f"{prose(i, 2000)} grumpf{i % 7} {prose(i + 5000, 3000)}"
+    spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id int, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    held_out = toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    assert len(held_out) > 100 and sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in held_out) >= 0.95 * len(held_out)
+
+
+def test_thresholds_weigh_every_text():
+    assert toxicity.best_threshold([(1.0, 0, 5), (2.0, 1, 1), (2.0, 0, 1), (4.0, 1, 30)]) == 3.0
+    assert toxicity.best_threshold([(1.0, 0, 5), (2.0, 1, 9), (2.0, 0, 1), (4.0, 1, 30)]) == 1.5
+
+
 def test_quality_tells_junk_from_prose():
     junk = lambda i: "$$$ | ".join(prose(i, 60).split())
     model = quality.train([(prose(i, 80), 1) if i % 3 else (junk(i), 0) for i in range(300)])
