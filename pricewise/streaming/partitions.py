@@ -110,8 +110,14 @@ def _mark_swapped(spark: SparkSession, stage: str) -> None:
 
 
 def _swap_in(spark: SparkSession, stage: str, table: str, columns: list[str]) -> None:
+    """Replace the partitions that a stage holds.
+
+    Its rows are first dealt by partition, large ones to several tasks: otherwise
+    every task would add a small file to every partition.
+    """
     (
         spark.read.parquet(stage)
+        .hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)

@@ -151,3 +151,13 @@ def test_crash_during_partition_swap_is_repaired_by_the_replay(spark, tmp_path,
     QuoteTables(spark, out).apply_batch(frame(spark, ROWS[:4]), 1)
     for name in ("observations", "quarantine", "bars", "returns", "alerts"):
         assert mismatches(tables.read(name).toPandas(), want[name]) == [], name
+
+
+def test_a_merge_writes_no_file_for_every_task_and_partition(spark, tmp_path):
+    from pricewise.streaming.partitions import replace_partitions
+
+    table = str(tmp_path / "table")
+    rows = spark.range(4000).selectExpr("id", "cast(id % 20 as int) AS bucket").repartition(8, "id")
+    replace_partitions(spark, table, ["bucket"], 0, lambda: rows)
+    assert len(list(tmp_path.glob("table/bucket=*/*.parquet"))) == 20
+    assert spark.read.parquet(table).where("id % 20 = bucket").count() == 4000
