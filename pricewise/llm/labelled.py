@@ -32,6 +32,23 @@ def labelled_sample(
     return [(r["row"]["text"], r["row"]["label"]) for r in sorted(single.collect(), key=lambda r: r["order"])]
 
 
+def with_likely_ids(docs: DataFrame, key: Column, known: DataFrame, count: int) -> DataFrame:
+    """The documents whose id may be one of the ``count`` keys of ``known``: all that are, and about one in nine others.
+
+    Every key sets one bit of a small table, eight bits for each key, so that
+    few texts are moved for a join that would drop them.
+    """
+
+    def place(column: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column.cast("string"))
+        return F.pmod(hashed, F.lit(1 + count // 8)), F.pmod(F.shiftrightunsigned(hashed, 40), F.lit(64)).cast("int")
+
+    word, bit = place(F.col("key"))
+    marks = known.select(word.alias("_word"), bit.alias("bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("_bits"))
+    word, bit = place(key)
+    return docs.join(F.broadcast(marks), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label_col: str, texts_a_task: int, most_tasks: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -43,8 +60,11 @@ def labelled_texts(
     """
     key, label = quoted(id_col), quoted(label_col).cast("int")
     known = labels.where(key.isNotNull() & label.isin(0, 1)).select(key.alias("key"), label.alias("label")).distinct()
-    tasks = min(most_tasks, 1 + known.count() // texts_a_task)
-    found = docs.where(quoted(text_col).isNotNull()).join(known, key == F.col("key"))
-    rows = found.select(F.xxhash64(F.col("key").cast("string")).alias("order"), quoted(text_col).alias("text"), "label")
-    single = rows.repartition(tasks, "order").groupBy("order").agg(F.min(F.struct("text", "label")).alias("row"))
-    return single.select("order", "row.text", "row.label").sortWithinPartitions("order")
+    count = known.count()
+    tasks = min(most_tasks, 1 + count // texts_a_task)
+    likely = with_likely_ids(docs.where(quoted(text_col).isNotNull()), key, known, count)
+    texts = likely.select(key.alias("key"), quoted(text_col).alias("text"))
+    # Texts meet their labels in the tasks that learn from them, so that they are moved only once.
+    both = texts.unionByName(known, allowMissingColumns=True).withColumn("order", F.xxhash64(F.col("key").cast("string")))
+    single = both.repartition(tasks, "order").groupBy("order", "key").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    return single.where("text IS NOT NULL AND label IS NOT NULL").select("order", "text", "label").sortWithinPartitions("order")

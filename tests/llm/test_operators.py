@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pricewise.llm import class_model, decontamination, line_dedup, packing, personal_data, quality, simhash, spot_signatures, toxicity, web_archive
-from pricewise.llm.labelled import labelled_sample
+from pricewise.llm.labelled import labelled_sample, labelled_texts, with_likely_ids
 from pricewise.llm.queries import toxicity_scores
 from tests.llm import plain
 
@@ -239,6 +239,18 @@ def test_toxicity_recognises_new_forms_of_an_insult(monkeypatch):
             assert model.activation(text)[0] == pytest.approx(want, abs=1e-3)
 
 
+def test_few_texts_without_a_label_are_moved_to_find_the_labelled_ones(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    docs = docs.union(spark.createDataFrame([(None, "no id"), (7, "a repeated id"), (14, None)], "doc_id long, text string"))
+    labels = spark.range(0, 7000, 7).selectExpr("id AS doc_id", "CASE WHEN id % 5 < 2 THEN id % 5 END AS toxic")
+    known = labels.where("toxic IS NOT NULL").selectExpr("doc_id AS key")
+    likely = {r["doc_id"] for r in with_likely_ids(docs, docs["doc_id"], known, known.count()).collect()}
+    wanted = {i for i in range(0, 7000, 7) if i % 5 < 2}
+    assert wanted <= likely and len(likely - wanted) < 4000
+    found = labelled_texts(docs, labels, "toxic", 100, 8)
+    assert sorted((r["text"], r["label"]) for r in found.collect()) == sorted((f"text {i}" if i != 7 else "a repeated id", i % 5) for i in wanted)
+
+
 def test_toxicity_is_learned_from_every_labelled_text(spark, tmp_path):
     # The insults are made up for the test, and each toxic text is as long as a book chapter.
     text = lambda i: prose(i, 60) if i % 4 else f"{prose(i, 2000)} grumpf{i % 7} {prose(i + 5000, 3000)}"
