@@ -72,12 +72,16 @@ def last_clean_prices(quotes: DataFrame, bucket: Column, bucket_name: str = "per
     latest version.  Each map task then sends at most one partial row per
     symbol and bucket, so the feed is never shuffled by observation.
     """
+    return last_prices(quotes, bucket, bucket_name).where(F.col("price").isNotNull())
+
+
+def last_prices(quotes: DataFrame, bucket: Column, bucket_name: str = "period") -> DataFrame:
+    """``last_clean_prices`` with a row, without a price, also for buckets whose quotes are all invalid."""
     priced = quotes.select("symbol", "obs_ts", "received_at", "quote_id", parsed_price("price_text").alias("price"))
     order = F.when(F.col("price").isNotNull(), F.struct("obs_ts", "received_at", "quote_id"))
     return (
         priced.groupBy("symbol", bucket.alias(bucket_name))
         .agg(F.max_by(F.struct("price", "obs_ts"), order).alias("_c"))
-        .where(F.col("_c").isNotNull())
         .select("symbol", bucket_name, F.col("_c.price").alias("price"), F.col("_c.obs_ts").alias("last_obs_ts"))
     )
 
