@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count, islice
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from pricewise.llm.labelled import labelled_texts
 
 WORD = re.compile(r"[^\W\d_]+")
+#: The same for texts of Latin-1 characters alone: a short list of letters is matched faster.
+LATIN_WORD = re.compile(f"[{''.join(c for c in map(chr, range(256)) if WORD.match(c))}]+")
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 18, 8, 8, (1, 2, 3)
 #: Lengths of the word beginnings that are hashed besides the word.
 BEGINNINGS = (4, 5, 6, 7)
@@ -45,22 +49,59 @@ LANGUAGES = ["other", *LANGUAGE_WORDS]
 _LANGUAGE_OF = {word: i for i, name in enumerate(LANGUAGES[1:], 1) for word in LANGUAGE_WORDS[name].split()}
 
 
+def text_words(text: str) -> list[str]:
+    """The words of a text in lower case."""
+    text = text.lower()
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORD.findall(text)
+    return LATIN_WORD.findall(text)
+
+
+def hashed_words(words: list[str]) -> np.ndarray:
+    """Hash buckets of words and their beginnings, a row for each word; short words repeat the whole."""
+    parts = ["\n".join(words), *["-\n".join([w[:n] for w in words]) + "-" for n in BEGINNINGS]]
+    hashes = np.fromiter(map(zlib.crc32, "\n".join(parts).encode().split(b"\n")), "i8", len(parts) * len(words))
+    return (hashes % BUCKETS).astype("i4").reshape(len(parts), -1).T
+
+
 def word_buckets(word: str) -> list[int]:
-    """Hash buckets of a word and its beginnings; short words repeat the whole."""
-    parts = [word, *[f"{word[:n]}-" for n in BEGINNINGS]]
-    return [zlib.crc32(part.encode()) % BUCKETS for part in parts]
+    return hashed_words([word])[0].tolist()
 
 
-@lru_cache(STORED_WORDS)
-def _packed_buckets(word: str) -> bytes:
-    return np.array(word_buckets(word), "i4").tobytes()
+class WordTable:
+    """An array row for each word met so far; starts anew when there are too many."""
+
+    def __init__(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.stored = np.zeros((0, 0))
+
+    def rows(self, words: list[str], made: Callable[[list[str]], np.ndarray]) -> np.ndarray:
+        """The rows of some words; ``made`` gives those of words not met before."""
+        if len(self.numbers) > STORED_WORDS:
+            self.__init__()
+        start = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, words), "i8", len(words))
+        end = len(self.numbers)
+        if end > start:
+            new = made(list(islice(reversed(self.numbers), end - start))[::-1])
+            if end > len(self.stored):
+                # Untouched rows take no memory, so there is room for many words from the start.
+                larger = np.zeros((max(end, STORED_WORDS + BLOCK), new.shape[1]), new.dtype)
+                larger[:start] = self.stored[:start] if start else 0
+                self.stored = larger
+            self.stored[start:end] = new
+        return self.stored.take(found, 0)
+
+
+_bucket_table = WordTable()
 
 
 def text_buckets(text: str) -> np.ndarray:
     """The buckets of each word of a text; a text without words has one empty word."""
-    width = 1 + len(BEGINNINGS)
-    packed = b"".join(map(_packed_buckets, WORD.findall(text.lower())))
-    return np.frombuffer(packed, "i4").reshape(-1, width) if packed else np.zeros((1, width), "i4")
+    words = text_words(text)
+    return _bucket_table.rows(words, hashed_words) if words else np.zeros((1, 1 + len(BEGINNINGS)), "i4")
 
 
 def class_weights(totals: np.ndarray) -> np.ndarray:
@@ -79,25 +120,20 @@ class ToxicityModel:
         self.bias = -1.0
         self.thresholds = np.zeros(len(LANGUAGES))
         self.squares = np.full(BUCKETS, 1e-2)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._rows: dict[str, int] = {}
-        self._projected = np.zeros((0, sum(WIDTHS), FILTERS), "f4")
-        self._language = np.zeros(0, "i8")
+        self._words = WordTable()
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
-        self._forget()
+        self._words = WordTable()
 
     def fit(self, texts: list[str], labels: list[int], rounds: int = MOST_PASSES) -> None:
         buckets, totals = [text_buckets(t) for t in texts], np.bincount(labels, minlength=2)
         counts = np.zeros((2, BUCKETS))
         for b, y in zip(buckets, labels):
-            counts[y][np.unique(b)] += 1
+            counts[y][b] += 1  # once for each text, however often it has the bucket
         self.start_from_odds(counts, totals)
         order, weight = np.random.default_rng(11), class_weights(totals)
         for _ in range(rounds):
@@ -133,14 +169,14 @@ class ToxicityModel:
 
     def step(self, buckets: np.ndarray, label: int, weight: float, rate: float = 0.05) -> None:
         """Learn from one text."""
-        words = self.embedding[buckets].mean(1)
+        words = self.embedding.take(buckets.T, 0).mean(0)
         words = np.vstack([words, np.zeros((max(WIDTHS) - 1, DIMENSIONS), "f4")])
         pooled, best = [], []
         for bank in self.filters:
             n = len(words) - len(bank) + 1
             act = sum(words[j : j + n] @ bank[j] for j in range(len(bank)))
             best.append(act.argmax(0))
-            pooled.append(act.max(0))
+            pooled.append(act[best[-1], np.arange(FILTERS)])
         hidden = np.concatenate(pooled)
         error = weight * (1 / (1 + math.exp(-max(-30.0, min(30.0, float(np.maximum(hidden, 0) @ self.output + self.bias))))) - label)
         back = error * self.output * (hidden > 0)
@@ -156,47 +192,38 @@ class ToxicityModel:
         for at in np.unique(np.concatenate([b + j for k, b in enumerate(best) for j in range(WIDTHS[k])])):
             if at < len(buckets):
                 rows = buckets[at]
-                self.squares[rows] += float(slope[at] @ slope[at])
-                self.embedding[rows] -= (rate / np.sqrt(self.squares[rows]))[:, None] * slope[at] / buckets.shape[1]
-
-    def _row_of(self, words: list[str]) -> np.ndarray:
-        """Rows of the words in the tables of filter projections, which are kept from text to text."""
-        rows = list(map(self._rows.get, words))
-        if None in rows:
-            if len(self._rows) > STORED_WORDS:
-                self._forget()
-            new = [w for w in dict.fromkeys(words) if w not in self._rows]
-            vectors = self.embedding[np.array([word_buckets(w) for w in new])].mean(1)
-            projected = np.stack([vectors @ part for bank in self.filters for part in bank], 1)
-            start, end = len(self._rows), len(self._rows) + len(new)
-            if end > len(self._projected):
-                size = max(end, 2 * len(self._projected), 1 << 14)
-                self._projected = np.concatenate([self._projected, np.zeros((size - len(self._projected), *projected.shape[1:]), "f4")])
-                self._language = np.concatenate([self._language, np.zeros(size - len(self._language), "i8")])
-            self._projected[start:end] = projected
-            self._language[start:end] = [_LANGUAGE_OF.get(w, 0) for w in new]
-            self._rows.update(zip(new, range(start, end)))
-            rows = list(map(self._rows.get, words))
-        return np.array(rows)
+                squares = self.squares[rows] + float(slope[at] @ slope[at])
+                self.squares[rows] = squares
+                self.embedding[rows] -= (rate / np.sqrt(squares))[:, None] * slope[at] / buckets.shape[1]
+
+    def _projections(self, words: list[str]) -> np.ndarray:
+        """What each part of each filter makes of a word, then the word's language; all zero for the empty word that pads a text."""
+        vectors = self.embedding.take(hashed_words(words).T, 0).mean(0)
+        projected = np.concatenate([vectors @ part for bank in self.filters for part in bank] + [np.zeros((len(words), 1), "f4")], 1)
+        projected[:, -1] = [_LANGUAGE_OF.get(w, 0) for w in words]
+        if "" in words:
+            projected[words.index("")] = 0
+        return projected
 
     def activation(self, text: str) -> tuple[float, int]:
         """Log-odds of a whole text before calibration, and its language."""
-        words = WORD.findall(text.lower())
+        words = text_words(text)
         best = np.full((len(WIDTHS), FILTERS), -np.inf)
-        languages: Counter[int] = Counter()
+        languages = np.zeros(len(LANGUAGES), "i8")
         reach = max(WIDTHS) - 1
-        for start in range(0, len(words), BLOCK):
-            rows = self._row_of(words[start : start + BLOCK + reach])
-            table = self._projected[rows]
-            if start + BLOCK + reach >= len(words):  # only the text's own end is padded
-                table = np.concatenate([table, np.zeros((reach, *table.shape[1:]), "f4")])
-            languages.update(dict(enumerate(np.bincount(self._language[rows[:BLOCK]], minlength=len(LANGUAGES)))))
+        if words:
+            words += [""] * reach  # only the text's own end is padded
+        for start in range(0, len(words) - reach, BLOCK):
+            # One line for each filter, so that sums and maxima run along the text.
+            table = np.ascontiguousarray(self._words.rows(words[start : start + BLOCK + reach], self._projections).T)
+            lines = table[:-1].reshape(-1, FILTERS, table.shape[1])
+            languages += np.bincount(table[-1, :BLOCK].astype("i8"), minlength=len(LANGUAGES))
             slot = 0
             for k, width in enumerate(WIDTHS):
-                n = len(table) - width + 1
-                best[k] = np.maximum(best[k], sum(table[j : j + n, slot + j] for j in range(width)).max(0))
+                n = table.shape[1] - width + 1
+                best[k] = np.maximum(best[k], reduce(add, [lines[slot + j, :, j : j + n] for j in range(width)]).max(1))
                 slot += width
-        language = max(range(1, len(LANGUAGES)), key=lambda i: languages[i])
+        language = 1 + int(languages[1:].argmax())
         return float(np.maximum(best.ravel(), 0) @ self.output + self.bias), language if languages[language] else 0
 
     def graded(self, text: str) -> tuple[int, float]:
@@ -257,7 +284,7 @@ def _bucket_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros((2, BUCKETS), "i8")
     for rows in batches:
         for text, label in zip(rows["text"], rows["label"]):
-            counts[label][np.unique(text_buckets(text))] += 1
+            counts[label][text_buckets(text)] += 1  # once for each text, however often it has the bucket
     found = np.flatnonzero(counts.any(0))
     yield pd.DataFrame({"row": found, "clean": counts[0][found], "toxic": counts[1][found]})
 

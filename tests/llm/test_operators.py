@@ -239,6 +239,21 @@ def test_toxicity_recognises_new_forms_of_an_insult(monkeypatch):
             assert model.activation(text)[0] == pytest.approx(want, abs=1e-3)
 
 
+def test_toxicity_looks_up_the_new_words_of_a_text_together(monkeypatch):
+    asked, hashed_words = [], toxicity.hashed_words
+    model = toxicity.ToxicityModel()
+    texts = ["Élan²_vital, élan 5x", "слово élan", "VITAL x İ", "слово"]
+    words = [toxicity.WORD.findall(t.lower()) for t in texts]
+    assert [toxicity.text_words(t) for t in texts] == words
+    want = [plain.toxicity_activation(w, model, toxicity.word_buckets) for w in words]
+    monkeypatch.setattr(toxicity, "hashed_words", lambda new: asked.append(new) or hashed_words(new))
+    assert [model.activation(t)[0] for t in texts] == pytest.approx(want, abs=1e-3)
+    assert asked == [["élan²", "vital", "élan", "x", ""], ["слово"], [w for w in words[2] if w not in ("vital", "x")]]
+    assert model.activation("") == model.activation("_ 5") == (model.bias, 0)
+    monkeypatch.setattr(toxicity, "STORED_WORDS", 3)
+    assert [model.activation(t)[0] for t in texts] == pytest.approx(want, abs=1e-3)
+
+
 def test_few_texts_without_a_label_are_moved_to_find_the_labelled_ones(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
     docs = docs.union(spark.createDataFrame([(None, "no id"), (7, "a repeated id"), (14, None)], "doc_id long, text string"))
