@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewise.sources.workspace import ROWS_PER_FILE
 
 #: Marks a stage left by a crashed run whose rows are all in the table by now.
 SWAPPED = "_SWAPPED"
@@ -72,11 +73,6 @@ def read_partitions(
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).where(within(columns, touched))
 
 
-def touched_values(df: DataFrame, columns: list[str]) -> list[tuple]:
-    """Distinct partition values of a batch: bounded by the partition count, not the rows."""
-    return [tuple(r) for r in df.select(*columns).distinct().collect()]
-
-
 def stage_path(table: str, batch_id: int) -> str:
     """A new place for the merged content of one batch, before it replaces the table's partitions."""
     return posixpath.join(table, "_staging", f"{batch_id}-{uuid.uuid4().hex}")
@@ -109,16 +105,23 @@ def _mark_swapped(spark: SparkSession, stage: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
 
 
+def _is_dealt(staged: DataFrame, columns: list[str]) -> bool:
+    """Whether the stage holds its partitions in at most twice as many files as their rows need."""
+    needed = F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE)
+    held = staged.groupBy(*columns).agg(F.count_distinct("_metadata.file_path").alias("files"), needed.alias("needed"))
+    return held.agg(F.sum("files") <= 2 * F.sum("needed")).first()[0] is not False
+
+
 def _swap_in(spark: SparkSession, stage: str, table: str, columns: list[str]) -> None:
     """Replace the partitions that a stage holds.
 
-    Its rows are first dealt by partition, large ones to several tasks: otherwise
-    every task would add a small file to every partition.
+    Rows that are not stored by partition are first dealt so, large ones to
+    several tasks: otherwise every task would add a small file to every partition.
     """
+    staged = spark.read.parquet(stage)
+    rows = staged if _is_dealt(staged, columns) else staged.hint("rebalance", *columns)
     (
-        spark.read.parquet(stage)
-        .hint("rebalance", *columns)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
         .parquet(table)

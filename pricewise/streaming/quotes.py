@@ -25,6 +25,8 @@ each table equals the batch job over the same rows.
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ from pricewise.operators import quotes as quote_ops
 from pricewise.operators.momentum import momentum_positions, position_changes
 from pricewise.operators.returns import simple_returns
 from pricewise.sources.tables import QUOTES_SCHEMA
-from pricewise.streaming.partitions import read_partitions, replace_partitions, table_exists, touched_values, within
+from pricewise.sources.workspace import ROWS_PER_FILE
+from pricewise.streaming.partitions import read_partitions, replace_partitions, table_exists
 
 # Symbol hash buckets of the bars and the per-symbol tables (latest, returns, alerts):
 # the unit they are read and rewritten in.
@@ -132,25 +135,26 @@ class QuoteTables:
         raw = batch.select(*QUOTES_SCHEMA.fieldNames()).withColumns(
             {"month": bar_ops.month_start("obs_ts"), "bucket": symbol_bucket(buckets=self.month_buckets)}
         )
-        raw = raw.persist()
-        try:
-            touched = touched_values(raw, MONTH_PARTS)
-            if not touched:
-                return
-            if "quarantine" in self.tables:
-                self._merge_quarantine(raw, touched, batch_id)
-            if "observations" in self.tables:
-                self._merge_observations(raw, touched, batch_id)
-            if "bars" in self.tables:
-                here = {"year": F.year("obs_ts"), "bucket": symbol_bucket(buckets=self.buckets)}
-                years = touched_values(raw.withColumns(here), YEAR_PARTS)
-                self._merge_bars(touched, years, batch_id)
-                buckets = sorted({(bucket,) for _, bucket in years})
-                for name in ("latest", "returns", "alerts"):
-                    if name in self.tables:
-                        self._rebuild_bucketed(name, buckets, batch_id)
-        finally:
-            raw.unpersist()
+        # The batch is read again for each table: that costs less than keeping a copy of a large one.
+        places = {"month": F.col("month"), "bucket": F.col("bucket"), "of_bars": symbol_bucket(buckets=self.buckets)}
+        counts = raw.groupBy(*[place.alias(name) for name, place in places.items()]).count().collect()
+        if not counts:
+            return
+        rows: Counter[tuple] = Counter()
+        for month, bucket, _, n in counts:
+            rows[month, bucket] += n
+        touched = list(rows)
+        if "quarantine" in self.tables:
+            self._merge_quarantine(raw, touched, batch_id)
+        if "observations" in self.tables:
+            self._merge_observations(raw, touched, ceil(max(rows.values()) / ROWS_PER_FILE), batch_id)
+        if "bars" in self.tables:
+            years = sorted({(month.year, of_bars) for month, _, of_bars, _ in counts})
+            self._merge_bars(touched, years, batch_id)
+            buckets = sorted({(bucket,) for _, bucket in years})
+            for name in ("latest", "returns", "alerts"):
+                if name in self.tables:
+                    self._rebuild_bucketed(name, buckets, batch_id)
 
     def _merge_quarantine(self, raw: DataFrame, touched: list, batch_id: int) -> None:
         def build() -> DataFrame:
@@ -164,17 +168,19 @@ class QuoteTables:
 
         replace_partitions(self.spark, self.path("quarantine"), MONTH_PARTS, batch_id, build)
 
-    def _merge_observations(self, raw: DataFrame, touched: list, batch_id: int) -> None:
+    def _merge_observations(self, raw: DataFrame, touched: list, files: int, batch_id: int) -> None:
+        """Rows are dealt once, by the partition they are stored in (each in ``files`` parts), and merged there."""
+
         def build() -> DataFrame:
             fresh = quote_ops.valid_quotes(raw).withColumns(
                 {"month": bar_ops.month_start("obs_ts"), "bucket": symbol_bucket(buckets=self.month_buckets)}
             )
             existing = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, MONTH_PARTS, touched)
             both = existing.unionByName(fresh.select(*OBSERVATION_SCHEMA.fieldNames()))
-            merged = quote_ops.latest_version(both, ["symbol", "obs_ts"])
-            return merged.withColumns(
-                {"month": bar_ops.month_start("obs_ts"), "bucket": symbol_bucket(buckets=self.month_buckets)}
-            ).select(*OBSERVATION_SCHEMA.fieldNames())
+            part = F.pmod(F.xxhash64("symbol", "obs_ts"), F.lit(files))
+            dealt = both.withColumn("_part", part).repartition(*MONTH_PARTS, "_part")
+            merged = quote_ops.latest_version(dealt, ["symbol", "obs_ts", *MONTH_PARTS, "_part"])
+            return merged.select(*OBSERVATION_SCHEMA.fieldNames())
 
         replace_partitions(self.spark, self.path("observations"), MONTH_PARTS, batch_id, build)
 
@@ -186,8 +192,10 @@ class QuoteTables:
 
         def build() -> DataFrame:
             obs = read_partitions(self.spark, self.path("observations"), OBSERVATION_SCHEMA, MONTH_PARTS, touched)
-            placed = obs.withColumns({"year": F.year("obs_ts"), "bucket": symbol_bucket(buckets=self.buckets)})
-            fresh = bar_ops.month_end_bars(placed.where(within(YEAR_PARTS, years))).withColumns(
+            # One number for year and bucket, so that the symbol is hashed once for each row.
+            place = F.year("obs_ts") * self.buckets + symbol_bucket(buckets=self.buckets)
+            here = place.isin([year * self.buckets + bucket for year, bucket in years])
+            fresh = bar_ops.month_end_bars(obs.where(here)).withColumns(
                 {"year": F.year("period"), "bucket": symbol_bucket(buckets=self.buckets), "_fresh": F.lit(1)}
             )
             held = read_partitions(self.spark, self.path("bars"), BAR_SCHEMA, YEAR_PARTS, years)

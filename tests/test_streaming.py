@@ -161,3 +161,31 @@ def test_a_merge_writes_no_file_for_every_task_and_partition(spark, tmp_path):
     replace_partitions(spark, table, ["bucket"], 0, lambda: rows)
     assert len(list(tmp_path.glob("table/bucket=*/*.parquet"))) == 20
     assert spark.read.parquet(table).where("id % 20 = bucket").count() == 4000
+
+
+def test_observations_are_sorted_once_and_moved_once_in_a_merge(spark, tmp_path, monkeypatch):
+    import pricewise.streaming.quotes as stream_quotes
+
+    plans = {}
+    original = stream_quotes.replace_partitions
+
+    def noted(spark_, table, columns, batch_id, build):
+        plans[table.rsplit("/", 1)[-1]] = build()._jdf.queryExecution().executedPlan().toString()
+        original(spark_, table, columns, batch_id, build)
+
+    monkeypatch.setattr(stream_quotes, "replace_partitions", noted)
+    tables = QuoteTables(spark, str(tmp_path / "tables"), ("observations",))
+    for batch_id, rows in enumerate([ROWS[4:], ROWS[:4]]):
+        tables.apply_batch(frame(spark, rows), batch_id)
+        assert plans["observations"].count("Exchange ") == 1
+        assert plans["observations"].count("Sort ") == 1
+    assert mismatches(tables.read("observations").toPandas(), batch_answer(spark, ROWS)["observations"]) == []
+
+
+def test_rows_staged_by_partition_are_not_moved_again(spark, tmp_path):
+    from pricewise.streaming.partitions import _is_dealt
+
+    rows = spark.range(4000).selectExpr("id", "cast(id % 20 as int) AS bucket")
+    for name, dealt in (("bucket", True), ("id", False)):
+        rows.repartition(8, name).write.parquet(str(tmp_path / name))
+        assert _is_dealt(spark.read.parquet(str(tmp_path / name)), ["bucket"]) is dealt
